@@ -59,9 +59,14 @@ def name_field(
     _check_delimiter(delimiter)
     if index < 1:
         raise ValueError("index must be 1 or more")
-    trimmed = F.rtrim(as_column(text), F.lit(delimiter))
-    before = F.substring_index(trimmed, delimiter, index)
-    has_field = F.octet_length(before) < F.octet_length(trimmed)
+    line = as_column(text)
+    # Trimming scans the whole line, so it only runs when there is something to trim.
+    trimmed = F.when(line.endswith(delimiter), F.rtrim(line, F.lit(delimiter))).otherwise(line)
+    if index == 1:
+        has_field = F.locate(delimiter, trimmed) > 0
+    else:
+        before = F.substring_index(trimmed, delimiter, index)
+        has_field = F.octet_length(before) < F.octet_length(trimmed)
     field = F.substring_index(F.substring_index(trimmed, delimiter, index + 1), delimiter, -1)
     return F.when(has_field, field)
 

@@ -32,14 +32,13 @@ def with_batch_end(
 def count_names(named: DataFrame, by: list[str] | None = None) -> DataFrame:
     """``total`` per name (and per the ``by`` columns) over the well-formed records.
 
-    Names compare exactly: case, blanks and the empty name all count separately.
+    Names compare exactly: case, blanks and the empty name all count separately. Malformed
+    records (null names) are folded into one group per key that counts zero and is then
+    left out; filtering them before the aggregate instead would make Spark extract every
+    name twice, once for the filter and once for the grouping.
     """
     keys = list(by or []) + ["name"]
-    return (
-        named.where(F.col("name").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("total"))
-    )
+    return named.groupBy(*keys).agg(F.count("name").alias("total")).where(F.col("total") > 0)
 
 
 def batch_counts(

@@ -11,9 +11,9 @@ Each job has a DuckDB query beside it that states what it returns; the tests com
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keytally.functions.batches import DEFAULT_INTERVAL, interval_micros
+from keytally.functions.batches import stamp_text as stamp_column
 from keytally.functions.json import HTML_SAFE_ESCAPES
 from keytally.operators import backlog, counts, messages, preview, records
 from keytally.operators.batch_step import active_cameras, apply_batch_step
@@ -177,7 +177,7 @@ SUBSCRIBED_TOPIC_COUNTS_SQL = _batch_counts_sql(_US_30S, "AND topic IN ('gate-si
 def exactly_once_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-second batch counts with redelivered copies of a record counted once."""
     named = _named(spark, tables_dir)
-    distinct = counts.drop_redelivered(named.where(F.col("name").isNotNull()), keep=["timestamp", "name"])
+    distinct = counts.drop_redelivered(named, keep=["timestamp", "name"])
     return counts.batch_counts(distinct, DEFAULT_INTERVAL)
 
 
@@ -238,9 +238,9 @@ WHERE rn <= 10
 
 
 def _preview(spark: SparkSession, tables_dir: str, interval: str) -> DataFrame:
-    per_batch = counts.batch_counts(_named(spark, tables_dir), interval, keep_batch_end=True)
-    top = preview.top_per_batch(per_batch, ["batch_end"])
-    return top.select("date_time", "name", "total")
+    keyed = counts.with_batch_end(_named(spark, tables_dir), interval)
+    top = preview.top_per_batch(counts.count_names(keyed, by=["batch_end"]), ["batch_end"])
+    return top.select(stamp_column("batch_end").alias("date_time"), "name", "total")
 
 
 def count_and_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
