@@ -7,10 +7,10 @@ therefore holds the records whose rank among the partition's distinct offsets li
 ``[i * cap, (i + 1) * cap)``; redelivered copies share their original's offset and rank.
 
 Ranking a partition with one window over the whole partition would put a hot partition in a
-single task. Instead offsets are grouped into fixed-width buckets (at most ``bucket_width``
-distinct offsets each, so every window is bounded), ranks are taken within a bucket, and
-each bucket's starting rank is a prefix sum over the per-bucket sizes, a table with one row
-per non-empty bucket.
+single task. Instead offsets are grouped into fixed-width buckets (at most
+``2**bucket_bits`` distinct offsets each, so every window is bounded), ranks are taken within
+a bucket, and each bucket's starting rank is a prefix sum over the per-bucket sizes, a table
+with one row per non-empty bucket.
 """
 
 from __future__ import annotations
@@ -29,17 +29,25 @@ DEFAULT_BUCKET_BITS = 20
 PARTITION_KEY = ["topic", "partition"]
 
 
-def offset_ranks(positions: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+def offset_ranks(
+    positions: DataFrame,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    offsets: DataFrame | None = None,
+) -> DataFrame:
     """Add ``rank``: the number of distinct smaller offsets in the row's topic partition.
 
     ``positions`` must hold ``topic``, ``partition`` and ``offset``; rows that share all
-    three share a rank. Other columns are kept.
+    three share a rank. Other columns are kept. Bucket sizes are counted from ``offsets``
+    (``topic, partition, offset`` of the same records; ``positions`` itself when not given),
+    so a caller can size buckets from a narrow scan of three columns instead of computing
+    the wide input twice.
     """
-    bucketed = positions.withColumn("_bucket", F.shiftright(F.col("offset"), bucket_bits))
-    in_bucket = Window.partitionBy(*PARTITION_KEY, "_bucket").orderBy("offset")
-    ranked = bucketed.withColumn("_local", F.dense_rank().over(in_bucket) - 1)
-
-    sizes = ranked.groupBy(*PARTITION_KEY, "_bucket").agg((F.max("_local") + 1).alias("_size"))
+    source = positions if offsets is None else offsets
+    sizes = (
+        source.select(*PARTITION_KEY, F.shiftright(F.col("offset"), bucket_bits).alias("_bucket"), "offset")
+        .groupBy(*PARTITION_KEY, "_bucket")
+        .agg(F.count_distinct("offset").alias("_size"))
+    )
     earlier = (
         Window.partitionBy(*PARTITION_KEY)
         .orderBy("_bucket")
@@ -48,6 +56,10 @@ def offset_ranks(positions: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -
     starts = sizes.select(
         *PARTITION_KEY, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")
     )
+
+    bucketed = positions.withColumn("_bucket", F.shiftright(F.col("offset"), bucket_bits))
+    in_bucket = Window.partitionBy(*PARTITION_KEY, "_bucket").orderBy("offset")
+    ranked = bucketed.withColumn("_local", F.dense_rank().over(in_bucket) - 1)
     joined = ranked.join(starts, on=[*PARTITION_KEY, "_bucket"], how="inner")
     return joined.withColumn("rank", F.col("_start") + F.col("_local")).drop("_bucket", "_local", "_start")
 
@@ -70,7 +82,7 @@ def capped_batch_counts(
     if batch_cap < 1:
         raise ValueError("the batch cap must be at least 1")
     folded = named.groupBy(*PARTITION_KEY, "offset", "name").agg(F.count(F.lit(1)).alias("copies"))
-    ranked = offset_ranks(folded, bucket_bits)
+    ranked = offset_ranks(folded, bucket_bits, offsets=named.select(*PARTITION_KEY, "offset"))
     batched = ranked.where(F.col("name").isNotNull()).select(
         F.floor(F.col("rank") / F.lit(batch_cap)).cast("long").alias("batch_index"), "name", "copies"
     )
