@@ -93,12 +93,13 @@ def malformed_by_partition(named: DataFrame, text_col: str = "text") -> DataFram
 
 
 def drop_redelivered(df: DataFrame, keep: list[str], identity: list[str] | None = None) -> DataFrame:
-    """Collapse redelivered copies of a record to one row.
+    """Collapse redelivered copies of a record to one row of ``identity + keep`` columns.
 
-    Copies share ``identity`` (topic, partition and offset by default). Only the ``keep``
-    columns travel through the shuffle, and the partial aggregate before it already folds
-    copies that meet in one map task, so a record with very many copies stays cheap.
+    Copies share ``identity`` (topic, partition and offset by default) and are equal in
+    every column, so a keys-only ``distinct`` over the projection removes them. It runs as
+    a hash aggregate with a partial step before the shuffle: only the narrow projected
+    columns travel, and a record with very many copies costs one row per map task.
     """
     ids = list(identity or POSITION)
     cols = ids + [c for c in keep if c not in ids]
-    return df.select(*cols).dropDuplicates(ids)
+    return df.select(*cols).distinct()

@@ -176,9 +176,10 @@ SUBSCRIBED_TOPIC_COUNTS_SQL = _batch_counts_sql(_US_30S, "AND topic IN ('gate-si
 
 def exactly_once_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-second batch counts with redelivered copies of a record counted once."""
-    named = _named(spark, tables_dir)
-    distinct = counts.drop_redelivered(named, keep=["timestamp", "name"])
-    return counts.batch_counts(distinct, DEFAULT_INTERVAL)
+    keyed = counts.with_batch_end(_named(spark, tables_dir), DEFAULT_INTERVAL)
+    distinct = counts.drop_redelivered(keyed, keep=["batch_end", "name"])
+    per_batch = counts.count_names(distinct, by=["batch_end"])
+    return per_batch.select("name", "total", stamp_column("batch_end").alias("date_time"))
 
 
 EXACTLY_ONCE_BATCH_COUNTS_SQL = f"""
