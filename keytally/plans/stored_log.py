@@ -360,3 +360,11 @@ def custom_batch_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A caller's per-batch step run on every 30-second batch; here, active cameras per topic."""
     return apply_batch_step(read_topic_records(spark, tables_dir), active_cameras, DEFAULT_INTERVAL)
 
+
+CUSTOM_BATCH_STEP_SQL = f"""
+SELECT date_time, topic, count(*) AS records, count(DISTINCT key) AS cameras
+FROM (SELECT topic, {decode_utf8('key')} AS key,
+             {stamp_text(batch_end_us('"timestamp"', _US_30S))} AS date_time
+      FROM topic_records)
+GROUP BY date_time, topic
+"""
