@@ -103,3 +103,20 @@ def drop_redelivered(df: DataFrame, keep: list[str], identity: list[str] | None
     ids = list(identity or POSITION)
     cols = ids + [c for c in keep if c not in ids]
     return df.select(*cols).distinct()
+
+
+def redelivered_by_partition(records: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """Per topic and partition: rows stored, distinct records, and redelivered copies.
+
+    ``copies`` is the number of rows beyond the first of each record, the amount by which
+    counting every delivery overstates counting every record once. Records are first folded
+    to one row each with their delivery count (a partial aggregate), then summed per
+    partition.
+    """
+    ids = list(identity or POSITION)
+    per_record = records.groupBy(*ids).agg(F.count(F.lit(1)).alias("_deliveries"))
+    return per_record.groupBy("topic", "partition").agg(
+        F.sum("_deliveries").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        (F.sum("_deliveries") - F.count(F.lit(1))).alias("copies"),
+    )

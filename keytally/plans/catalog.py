@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "exactly_once_batch_counts": stored_log.exactly_once_batch_counts,
     "batch_drop_metrics": stored_log.batch_drop_metrics,
     "malformed_by_partition": stored_log.malformed_by_partition,
+    "redelivered_copies": stored_log.redelivered_copies,
     "count_and_preview": stored_log.count_and_preview,
     "batch_preview_daily": stored_log.batch_preview_daily,
     "count_messages_json": stored_log.count_messages_json,

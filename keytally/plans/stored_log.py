@@ -219,6 +219,18 @@ SELECT topic, "partition", count(*) AS records,
 FROM named GROUP BY topic, "partition"
 """
 
+def redelivered_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: rows, distinct records and redelivered copies in the stored log."""
+    return counts.redelivered_by_partition(read_topic_records(spark, tables_dir))
+
+
+REDELIVERED_COPIES_SQL = """
+SELECT topic, "partition", sum(n)::BIGINT AS records, count(*) AS distinct_records,
+       (sum(n) - count(*))::BIGINT AS copies
+FROM (SELECT topic, "partition", "offset", count(*) AS n FROM topic_records GROUP BY ALL)
+GROUP BY topic, "partition"
+"""
+
 # --- previews -------------------------------------------------------------------------------
 
 
