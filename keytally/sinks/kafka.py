@@ -23,6 +23,22 @@ def sink_options(
     return options
 
 
+def optional_sink_options(
+    brokers: str | Iterable[str],
+    topic: str | None,
+    username: str | None = None,
+    password: str | None = None,
+) -> dict[str, str] | None:
+    """Sink options, or None when the output topic is missing or blank.
+
+    The count job then previews its counts and publishes nothing, as the service does when
+    it is started without an output topic.
+    """
+    if topic is None or not topic.strip():
+        return None
+    return sink_options(brokers, topic, username, password)
+
+
 def publish(messages: DataFrame, options: dict[str, str]) -> None:
     """Send ``key, value`` rows as messages; a null key sends a message without a key.
 

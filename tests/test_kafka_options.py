@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keytally.sinks.kafka import sink_options
+from keytally.sinks.kafka import optional_sink_options, sink_options
 from keytally.sources import kafka
 
 
@@ -39,6 +39,12 @@ def test_sink_needs_a_topic():
         sink_options("b:1", " ")
 
 
+def test_a_blank_output_topic_publishes_nothing():
+    assert optional_sink_options("b:1", None) is None
+    assert optional_sink_options("b:1", "   ") is None
+    assert optional_sink_options("b:1", "counts")["topic"] == "counts"
+
+
 def test_missing_connector_gives_a_clear_error(spark):
     try:
         kafka.read_topic_stream(spark, kafka.source_options("localhost:1", ["gate"]))
