@@ -16,7 +16,7 @@ from keytally.functions.batches import DEFAULT_INTERVAL, interval_micros
 from keytally.functions.batches import stamp_text as stamp_column
 from keytally.functions.json import HTML_SAFE_ESCAPES
 from keytally.operators import backlog, counts, messages, preview, records
-from keytally.operators.batch_step import active_cameras, apply_batch_step
+from keytally.operators.batch_step import BatchStep, active_cameras, apply_batch_step
 from keytally.plans.duckdb_sql import (
     NAMED_RECORDS_CTE,
     batch_end_us,
@@ -368,9 +368,9 @@ GROUP BY batch_index, name
 """
 
 
-def custom_batch_step(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A caller's per-batch step run on every 30-second batch; here, active cameras per topic."""
-    return apply_batch_step(read_topic_records(spark, tables_dir), active_cameras, DEFAULT_INTERVAL)
+def custom_batch_step(spark: SparkSession, tables_dir: str, step: BatchStep = active_cameras) -> DataFrame:
+    """A caller's step run on every 30-second batch; by default, active cameras per topic."""
+    return apply_batch_step(read_topic_records(spark, tables_dir), step, DEFAULT_INTERVAL)
 
 
 CUSTOM_BATCH_STEP_SQL = f"""

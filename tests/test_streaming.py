@@ -204,3 +204,26 @@ def test_restart_counts_from_stored_positions_then_commits(spark, tmp_path):
     again = run_restart(spark, all_records, root, "g", f"{tmp_path}/out2", commit_time=T0 + dt.timedelta(hours=2))
     assert again.count() == 0
     assert position_table.versions(spark, root) == [1, 2, 3]
+
+
+def test_stop_gracefully_waits_for_the_running_batch(spark, tmp_path):
+    source, out = f"{tmp_path}/records", f"{tmp_path}/out"
+    _write_records(source, 0, ["t,A", "t,B"])
+    stream = record_file_stream(spark, source)
+    query = jobs.start_tail_job(stream, f"{tmp_path}/ckpt", output_folder=out, interval=1)
+    query.processAllAvailable()
+    assert jobs.stop_gracefully(query, timeout_seconds=30) is True
+    assert not query.isActive
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["kafka: t,A", "kafka: t,B"]
+
+
+def test_custom_step_on_a_stored_log_groups_by_batch(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from keytally.plans.stored_log import custom_batch_step
+
+    def records_per_batch(batch):
+        return batch.groupBy("date_time").agg(F.count(F.lit(1)).alias("n"))
+
+    result = custom_batch_step(spark, f"{data_root}/sf0.001", step=records_per_batch)
+    assert result.agg(F.sum("n")).first()[0] == spark.read.parquet(f"{data_root}/sf0.001/topic_records.parquet").count()
