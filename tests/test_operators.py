@@ -163,3 +163,13 @@ def test_redelivered_copies_count_once(spark):
     assert counts.batch_counts(once).collect()[0].total == 3
     assert counts.batch_counts(named).collect()[0].total == 5
     assert once.where(F.col("name").isNull()).count() == 0
+
+
+def test_quarantine_table_holds_the_malformed_records(spark, tmp_path):
+    from keytally.sinks.quarantine import write_quarantine
+
+    rows = [_record("t", 0, 1, b"x,A"), _record("t", 0, 2, None), _record("t", 0, 3, b"x,"), _record("t", 0, 4, b"x,,y")]
+    path = f"{tmp_path}/quarantine"
+    assert write_quarantine(spark.createDataFrame(rows, RECORD_SCHEMA), path) == 2
+    got = sorted((r.offset, r.value, r.reason) for r in spark.read.parquet(path).collect())
+    assert got == [(2, None, "null_value"), (3, "x,", "missing_field")]
