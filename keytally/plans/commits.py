@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.operators import counts, positions, records
-from keytally.plans.duckdb_sql import NAMED_RECORDS_CTE
+from keytally.plans import duckdb_sql as sql
 from keytally.sources.tables import read_offset_commits, read_topic_records
 
 # Consumer group of the counting service.
@@ -58,7 +58,7 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = CO
 
 RESUME_FROM_COMMITS_SQL = f"""
 WITH {_POSITIONS_CTE.strip()},
-{NAMED_RECORDS_CTE.strip()}
+{sql.NAMED_RECORDS_CTE.strip()}
 SELECT n.name, count(*) AS total
 FROM named n JOIN positions p
   ON p.group_id = '{COUNT_GROUP}' AND p.topic = n.topic AND p."partition" = n."partition"

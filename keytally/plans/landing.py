@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.operators import landing
-from keytally.plans.duckdb_sql import count_json, name_field, stamp_text
+from keytally.plans import duckdb_sql as sql
 from keytally.sources.tables import read_landed_files, read_landed_lines
 
 
@@ -32,7 +32,7 @@ batches AS (
 _FILE_COUNTS_CTE = f"""{_FILE_BATCHES_CTE.strip()},
 counted AS (
   SELECT b.batch_id, b.modified, l.name, count(*) AS total
-  FROM (SELECT path, {name_field('line')} AS name FROM landed_lines) l
+  FROM (SELECT path, {sql.name_field('line')} AS name FROM landed_lines) l
   JOIN batches b USING (path)
   WHERE l.name IS NOT NULL
   GROUP BY b.batch_id, b.modified, l.name
@@ -55,7 +55,7 @@ def file_stream_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 FILE_STREAM_PUBLISH_SQL = f"""
 WITH {_FILE_COUNTS_CTE}
 SELECT batch_id, name, total,
-       {count_json('name', 'total', stamp_text('epoch_us(modified)'))} AS value
+       {sql.count_json('name', 'total', sql.stamp_text('epoch_us(modified)'))} AS value
 FROM counted
 """
 
@@ -69,7 +69,7 @@ FILE_MALFORMED_LINES_SQL = f"""
 WITH {_FILE_BATCHES_CTE.strip()},
 stats AS (
   SELECT path, count(*) AS lines,
-         sum(CASE WHEN {name_field('line')} IS NULL THEN 1 ELSE 0 END)::BIGINT AS malformed
+         sum(CASE WHEN {sql.name_field('line')} IS NULL THEN 1 ELSE 0 END)::BIGINT AS malformed
   FROM landed_lines GROUP BY path
 )
 SELECT b.batch_id, b.path, coalesce(s.lines, 0)::BIGINT AS lines,

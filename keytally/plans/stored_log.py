@@ -12,18 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keytally.functions.batches import DEFAULT_INTERVAL, interval_micros
-from keytally.functions.batches import stamp_text as stamp_column
+from keytally.functions.batches import DEFAULT_INTERVAL, interval_micros, stamp_text
 from keytally.functions.json import HTML_SAFE_ESCAPES
 from keytally.operators import backlog, counts, messages, preview, records
 from keytally.operators.batch_step import BatchStep, active_cameras, apply_batch_step
-from keytally.plans.duckdb_sql import (
-    NAMED_RECORDS_CTE,
-    batch_end_us,
-    count_json,
-    decode_utf8,
-    stamp_text,
-)
+from keytally.plans import duckdb_sql as sql
 from keytally.sources.tables import read_topic_records
 
 HOUR = "1 hour"
@@ -50,7 +43,7 @@ def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DECODE_RECORDS_SQL = f"""
-SELECT topic, "partition", "offset", {decode_utf8('key')} AS key, {decode_utf8('value')} AS value
+SELECT topic, "partition", "offset", {sql.decode_utf8('key')} AS key, {sql.decode_utf8('value')} AS value
 FROM topic_records
 """
 
@@ -60,7 +53,7 @@ def record_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.record_values(read_topic_records(spark, tables_dir))
 
 
-RECORD_VALUES_SQL = f"SELECT {decode_utf8('value')} AS value FROM topic_records"
+RECORD_VALUES_SQL = f"SELECT {sql.decode_utf8('value')} AS value FROM topic_records"
 
 
 def extract_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +62,7 @@ def extract_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 EXTRACT_NAMES_SQL = f"""
-WITH {NAMED_RECORDS_CTE.strip()}
+WITH {sql.NAMED_RECORDS_CTE.strip()}
 SELECT topic, "partition", "offset", name FROM named WHERE name IS NOT NULL
 """
 
@@ -80,7 +73,7 @@ def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 QUARANTINE_MALFORMED_SQL = f"""
-WITH {NAMED_RECORDS_CTE.strip()}
+WITH {sql.NAMED_RECORDS_CTE.strip()}
 SELECT topic, "partition", "offset", text AS value,
        CASE WHEN text IS NULL THEN 'null_value' ELSE 'missing_field' END AS reason
 FROM named WHERE name IS NULL
@@ -94,7 +87,7 @@ def non_empty_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NON_EMPTY_MESSAGES_SQL = f"""
 SELECT topic, "partition", "offset", value
-FROM (SELECT topic, "partition", "offset", {decode_utf8('value')} AS value FROM topic_records)
+FROM (SELECT topic, "partition", "offset", {sql.decode_utf8('value')} AS value FROM topic_records)
 WHERE value <> ''
 """
 
@@ -105,10 +98,10 @@ def invalid_utf8_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 INVALID_UTF8_RECORDS_SQL = f"""
-SELECT topic, "partition", "offset", 'key' AS field, {decode_utf8('key')} AS text
+SELECT topic, "partition", "offset", 'key' AS field, {sql.decode_utf8('key')} AS text
 FROM topic_records WHERE key IS NOT NULL AND try(decode(key)) IS NULL
 UNION ALL
-SELECT topic, "partition", "offset", 'value' AS field, {decode_utf8('value')} AS text
+SELECT topic, "partition", "offset", 'value' AS field, {sql.decode_utf8('value')} AS text
 FROM topic_records WHERE value IS NOT NULL AND try(decode(value)) IS NULL
 """
 
@@ -119,7 +112,7 @@ def tail_topic(spark: SparkSession, tables_dir: str, prefix: str = "kafka: ") ->
 
 
 TAIL_TOPIC_SQL = f"""
-SELECT topic, "partition", "offset", 'kafka: ' || coalesce({decode_utf8('value')}, 'null') AS line
+SELECT topic, "partition", "offset", 'kafka: ' || coalesce({sql.decode_utf8('value')}, 'null') AS line
 FROM topic_records
 """
 
@@ -132,16 +125,16 @@ def count_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COUNT_BY_NAME_SQL = f"""
-WITH {NAMED_RECORDS_CTE.strip()}
+WITH {sql.NAMED_RECORDS_CTE.strip()}
 SELECT name, count(*) AS total FROM named WHERE name IS NOT NULL GROUP BY name
 """
 
 
 def _batch_counts_sql(interval_us: int, where: str = "") -> str:
     return f"""
-WITH {NAMED_RECORDS_CTE.strip()}
-SELECT name, count(*) AS total, {stamp_text('batch_end')} AS date_time
-FROM (SELECT name, {batch_end_us('"timestamp"', interval_us)} AS batch_end FROM named
+WITH {sql.NAMED_RECORDS_CTE.strip()}
+SELECT name, count(*) AS total, {sql.stamp_text('batch_end')} AS date_time
+FROM (SELECT name, {sql.batch_end_us('"timestamp"', interval_us)} AS batch_end FROM named
       WHERE name IS NOT NULL {where})
 GROUP BY name, batch_end
 """
@@ -179,14 +172,14 @@ def exactly_once_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     keyed = counts.with_batch_end(_named(spark, tables_dir), DEFAULT_INTERVAL)
     distinct = counts.drop_redelivered(keyed, keep=["batch_end", "name"])
     per_batch = counts.count_names(distinct, by=["batch_end"])
-    return per_batch.select("name", "total", stamp_column("batch_end").alias("date_time"))
+    return per_batch.select("name", "total", stamp_text("batch_end").alias("date_time"))
 
 
 EXACTLY_ONCE_BATCH_COUNTS_SQL = f"""
-WITH {NAMED_RECORDS_CTE.strip()}
-SELECT name, count(*) AS total, {stamp_text('batch_end')} AS date_time
+WITH {sql.NAMED_RECORDS_CTE.strip()}
+SELECT name, count(*) AS total, {sql.stamp_text('batch_end')} AS date_time
 FROM (SELECT DISTINCT topic, "partition", "offset", name,
-             {batch_end_us('"timestamp"', _US_30S)} AS batch_end
+             {sql.batch_end_us('"timestamp"', _US_30S)} AS batch_end
       FROM named WHERE name IS NOT NULL)
 GROUP BY name, batch_end
 """
@@ -198,10 +191,10 @@ def batch_drop_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BATCH_DROP_METRICS_SQL = f"""
-WITH {NAMED_RECORDS_CTE.strip()}
-SELECT {stamp_text('batch_end')} AS date_time, count(*) AS records,
+WITH {sql.NAMED_RECORDS_CTE.strip()}
+SELECT {sql.stamp_text('batch_end')} AS date_time, count(*) AS records,
        sum(CASE WHEN name IS NULL THEN 1 ELSE 0 END)::BIGINT AS dropped
-FROM (SELECT name, {batch_end_us('"timestamp"', _US_30S)} AS batch_end FROM named)
+FROM (SELECT name, {sql.batch_end_us('"timestamp"', _US_30S)} AS batch_end FROM named)
 GROUP BY batch_end
 """
 
@@ -212,7 +205,7 @@ def malformed_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MALFORMED_BY_PARTITION_SQL = f"""
-WITH {NAMED_RECORDS_CTE.strip()}
+WITH {sql.NAMED_RECORDS_CTE.strip()}
 SELECT topic, "partition", count(*) AS records,
        sum(CASE WHEN name IS NULL THEN 1 ELSE 0 END)::BIGINT AS malformed,
        sum(CASE WHEN text IS NULL THEN 1 ELSE 0 END)::BIGINT AS null_values
@@ -236,14 +229,14 @@ GROUP BY topic, "partition"
 
 def _top_sql(interval_us: int) -> str:
     return f"""
-WITH {NAMED_RECORDS_CTE.strip()},
+WITH {sql.NAMED_RECORDS_CTE.strip()},
 counted AS (
   SELECT name, count(*) AS total, batch_end
-  FROM (SELECT name, {batch_end_us('"timestamp"', interval_us)} AS batch_end FROM named
+  FROM (SELECT name, {sql.batch_end_us('"timestamp"', interval_us)} AS batch_end FROM named
         WHERE name IS NOT NULL)
   GROUP BY name, batch_end
 )
-SELECT {stamp_text('batch_end')} AS date_time, name, total
+SELECT {sql.stamp_text('batch_end')} AS date_time, name, total
 FROM (SELECT *, row_number() OVER (PARTITION BY batch_end ORDER BY total DESC, name ASC) AS rn
       FROM counted)
 WHERE rn <= 10
@@ -253,7 +246,7 @@ WHERE rn <= 10
 def _preview(spark: SparkSession, tables_dir: str, interval: str) -> DataFrame:
     keyed = counts.with_batch_end(_named(spark, tables_dir), interval)
     top = preview.top_per_batch(counts.count_names(keyed, by=["batch_end"]), ["batch_end"])
-    return top.select(stamp_column("batch_end").alias("date_time"), "name", "total")
+    return top.select(stamp_text("batch_end").alias("date_time"), "name", "total")
 
 
 def count_and_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,7 +271,7 @@ def top_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TOP_NAMES_SQL = f"""
-WITH {NAMED_RECORDS_CTE.strip()}
+WITH {sql.NAMED_RECORDS_CTE.strip()}
 SELECT CAST(row_number() OVER (ORDER BY total DESC, name ASC) AS INTEGER) AS rank, name, total
 FROM (SELECT name, count(*) AS total FROM named WHERE name IS NOT NULL GROUP BY name)
 ORDER BY total DESC, name ASC
@@ -290,10 +283,10 @@ LIMIT 10
 
 def _messages_sql(select: str) -> str:
     return f"""
-WITH {NAMED_RECORDS_CTE.strip()},
+WITH {sql.NAMED_RECORDS_CTE.strip()},
 counted AS (
-  SELECT name, count(*) AS total, batch_end, {stamp_text('batch_end')} AS date_time
-  FROM (SELECT name, {batch_end_us('"timestamp"', _US_30S)} AS batch_end FROM named
+  SELECT name, count(*) AS total, batch_end, {sql.stamp_text('batch_end')} AS date_time
+  FROM (SELECT name, {sql.batch_end_us('"timestamp"', _US_30S)} AS batch_end FROM named
         WHERE name IS NOT NULL)
   GROUP BY name, batch_end
 )
@@ -308,7 +301,7 @@ def count_messages_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COUNT_MESSAGES_JSON_SQL = _messages_sql(
-    f"name, total, date_time, {count_json('name', 'total', 'date_time')} AS value"
+    f"name, total, date_time, {sql.count_json('name', 'total', 'date_time')} AS value"
 )
 
 
@@ -318,7 +311,7 @@ def html_safe_count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.with_message_body(per_batch, html_safe=True).select("name", "date_time", "value")
 
 
-_HTML_SAFE_VALUE = count_json("name", "total", "date_time")
+_HTML_SAFE_VALUE = sql.count_json("name", "total", "date_time")
 for _char, _escape in HTML_SAFE_ESCAPES:
     _literal = _char.replace("'", "''")
     _HTML_SAFE_VALUE = f"replace({_HTML_SAFE_VALUE}, '{_literal}', '{_escape}')"
@@ -333,7 +326,7 @@ def count_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COUNT_AND_PUBLISH_SQL = _messages_sql(
-    f"(batch_end // 1000)::VARCHAR AS key, {count_json('name', 'total', 'date_time')} AS value"
+    f"(batch_end // 1000)::VARCHAR AS key, {sql.count_json('name', 'total', 'date_time')} AS value"
 )
 
 
@@ -344,7 +337,7 @@ def keyless_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 KEYLESS_MESSAGES_SQL = _messages_sql(
-    f"NULL::VARCHAR AS key, {count_json('name', 'total', 'date_time')} AS value"
+    f"NULL::VARCHAR AS key, {sql.count_json('name', 'total', 'date_time')} AS value"
 )
 
 # --- intake cap and custom steps -------------------------------------------------------------
@@ -357,7 +350,7 @@ def capped_backlog_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CAPPED_BACKLOG_BATCHES_SQL = f"""
-WITH {NAMED_RECORDS_CTE.strip()}
+WITH {sql.NAMED_RECORDS_CTE.strip()}
 SELECT batch_index, name, count(*) AS total
 FROM (SELECT name,
              ((dense_rank() OVER (PARTITION BY topic, "partition" ORDER BY "offset")) - 1) // 3000
@@ -375,8 +368,8 @@ def custom_batch_step(spark: SparkSession, tables_dir: str, step: BatchStep = ac
 
 CUSTOM_BATCH_STEP_SQL = f"""
 SELECT date_time, topic, count(*) AS records, count(DISTINCT key) AS cameras
-FROM (SELECT topic, {decode_utf8('key')} AS key,
-             {stamp_text(batch_end_us('"timestamp"', _US_30S))} AS date_time
+FROM (SELECT topic, {sql.decode_utf8('key')} AS key,
+             {sql.stamp_text(sql.batch_end_us('"timestamp"', _US_30S))} AS date_time
       FROM topic_records)
 GROUP BY date_time, topic
 """
