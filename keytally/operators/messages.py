@@ -27,12 +27,20 @@ def keyed_messages(counts: DataFrame, batch_end_col: str = "batch_end", keyless:
     The key is the batch end in epoch milliseconds as decimal text, so every message of a
     batch shares it; ``keyless`` sends no key at all, which spreads a batch with many names
     over all partitions of the output topic instead of one.
+
+    A count body always starts with ``{"name":``, so none is empty and
+    :func:`skip_empty_messages` has nothing to remove here; leaving it out keeps Spark from
+    encoding every body twice, once for the test and once for the output.
     """
     body = count_message_json("name", "total", "date_time")
     key = F.lit(None).cast("string") if keyless else epoch_millis_text(batch_end_col)
-    return skip_empty_messages(counts.select(key.alias("key"), body.alias("value")))
+    return counts.select(key.alias("key"), body.alias("value"))
 
 
 def skip_empty_messages(messages: DataFrame) -> DataFrame:
-    """Leave out messages whose value is null or empty; nothing is sent for them."""
+    """Leave out messages whose value is null or empty; nothing is sent for them.
+
+    White space is not empty. Use it before publishing values that may be empty, such as
+    raw record values.
+    """
     return messages.where(F.col("value") != F.lit(""))
