@@ -80,10 +80,12 @@ def quarantine_malformed(
 def non_empty_messages(records: DataFrame) -> DataFrame:
     """Records whose decoded value may be sent as a message: neither null nor empty.
 
-    White space is not empty, and values without a name field still qualify.
+    White space is not empty, and values without a name field still qualify. Decoding
+    keeps null as null and never turns non-empty bytes into empty text (an invalid sequence
+    becomes U+FFFD), so the test runs on the byte length before anything is decoded.
     """
-    decoded = records.select(*POSITION, decode_utf8("value").alias("value"))
-    return decoded.where(F.col("value") != F.lit(""))
+    sendable = records.where(F.octet_length("value") > 0)
+    return sendable.select(*POSITION, decode_utf8("value").alias("value"))
 
 
 def invalid_utf8_records(records: DataFrame) -> DataFrame:
