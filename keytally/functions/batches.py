@@ -13,6 +13,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keytally.functions.columns import as_column
 
@@ -52,10 +53,26 @@ def interval_micros(interval: str | int | _dt.timedelta) -> int:
     return micros
 
 
-def batch_end_micros(ts: str | Column, interval: str | int | _dt.timedelta = DEFAULT_INTERVAL) -> Column:
+def epoch_micros(ts: str | Column, data_type: T.DataType | None = None) -> Column:
+    """Epoch microseconds of a timestamp column.
+
+    A ``TIMESTAMP_NTZ`` column (``data_type``) holds a wall clock with no zone; it is read as
+    UTC. A ``TIMESTAMP`` is an instant and needs no zone at all.
+    """
+    if isinstance(data_type, T.TimestampNTZType):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_diff("MICROSECOND", epoch, as_column(ts))
+    return F.unix_micros(as_column(ts))
+
+
+def batch_end_micros(
+    ts: str | Column,
+    interval: str | int | _dt.timedelta = DEFAULT_INTERVAL,
+    data_type: T.DataType | None = None,
+) -> Column:
     """Epoch microseconds of the end of the batch holding timestamp ``ts``."""
     size = interval_micros(interval)
-    micros = F.unix_micros(as_column(ts))
+    micros = epoch_micros(ts, data_type)
     return micros - F.pmod(micros, F.lit(size)) + F.lit(size)
 
 

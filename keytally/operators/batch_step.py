@@ -26,7 +26,7 @@ BatchStep = Callable[[DataFrame], DataFrame]
 
 def batch_input(records: DataFrame, interval: str | int | _dt.timedelta = DEFAULT_INTERVAL) -> DataFrame:
     """Decoded records of a stored log with the batch columns a step receives."""
-    end = batch_end_micros("timestamp", interval)
+    end = batch_end_micros("timestamp", interval, records.schema["timestamp"].dataType)
     return records.select(
         *POSITION,
         "timestamp",

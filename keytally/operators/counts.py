@@ -26,7 +26,7 @@ def with_batch_end(
     ts_col: str = "timestamp",
 ) -> DataFrame:
     """Add ``batch_end``: epoch microseconds of the end of the record's batch."""
-    return df.withColumn("batch_end", batch_end_micros(ts_col, interval))
+    return df.withColumn("batch_end", batch_end_micros(ts_col, interval, df.schema[ts_col].dataType))
 
 
 def count_names(named: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -53,7 +53,8 @@ def batch_counts(
     Counts restart in every batch and a batch without names gives no rows. The stamp is
     formatted after the aggregation, once per count rather than once per record.
     """
-    keyed = named.select(batch_end_micros(ts_col, interval).alias("batch_end"), "name")
+    end = batch_end_micros(ts_col, interval, named.schema[ts_col].dataType)
+    keyed = named.select(end.alias("batch_end"), "name")
     counts = count_names(keyed, by=["batch_end"])
     cols = ["name", "total", stamp_text("batch_end").alias("date_time")]
     if keep_batch_end:
@@ -68,7 +69,7 @@ def batch_drop_metrics(
 ) -> DataFrame:
     """Per batch holding records: how many were read and how many were malformed."""
     keyed = named.select(
-        batch_end_micros(ts_col, interval).alias("batch_end"),
+        batch_end_micros(ts_col, interval, named.schema[ts_col].dataType).alias("batch_end"),
         _flag(F.col("name").isNull()).alias("malformed"),
     )
     per_batch = keyed.groupBy("batch_end").agg(

@@ -63,6 +63,19 @@ def test_stamps_do_not_depend_on_session_zone(spark):
     assert stamps == {"2018-11-09 11:05:00"}
 
 
+def test_wall_clock_timestamps_are_read_as_utc(spark):
+    rows = [(dt.datetime(2018, 11, 9, 11, 4, 59), "t,Honda"), (dt.datetime(1969, 12, 31, 23, 59, 59), "t,Early")]
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, text string")
+    named = df.withColumn("name", F.substring_index("text", ",", -1))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = {(r.name, r.date_time) for r in counts.batch_counts(named).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {("Honda", "2018-11-09 11:05:00"), ("Early", "1970-01-01 00:00:00")}
+
+
 def test_interval_parsing():
     assert interval_micros("30 seconds") == 30_000_000
     assert interval_micros("1 hour") == 3_600_000_000
