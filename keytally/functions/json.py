@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from keytally.functions.columns import as_column
 
-# Characters that the HTML-safe encoding writes as escapes, with their escapes, as a
-# default-configured Gson writer emits them.
+# Characters that the HTML-safe encoding writes as escapes, with their escapes: the set a
+# Java JSON writer escapes when HTML escaping is on, spelled with lower-case hex.
 HTML_SAFE_ESCAPES = [
     ("<", "\\u003c"),
     (">", "\\u003e"),

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the DuckDB reference queries that test the plans.
+"""SQL fragments shared by the DuckDB queries that state what each job returns.
 
 DuckDB has no decoder that replaces invalid UTF-8, so ``DECODE_UTF8`` spells one out:
 the bytes are written as hex, cut into tokens that are either a well-formed UTF-8 sequence,
