@@ -26,6 +26,7 @@ from keytally.functions.text import DEFAULT_DELIMITER, DEFAULT_FIELD_INDEX, deco
 from keytally.operators.batch_step import BatchStep
 from keytally.operators.preview import DEFAULT_PREVIEW_SIZE
 from keytally.operators.records import ON_MALFORMED_FAIL, POSITION
+from keytally.sinks.positions import store_commits
 from keytally.sources.files import landing_text_stream
 from keytally.streaming.handlers import (
     BatchStepHandler,
@@ -74,6 +75,8 @@ def start_count_job(
     printer: Callable[[str], None] = print,
     available_now: bool = False,
     query_name: str | None = None,
+    delimiter: str = DEFAULT_DELIMITER,
+    index: int = DEFAULT_FIELD_INDEX,
 ) -> StreamingQuery:
     """Count names per batch, print each batch's preview, and publish every count.
 
@@ -92,7 +95,7 @@ def start_count_job(
         report=report or (lambda _: None),
         printer=printer,
     )
-    writer = count_input(records).writeStream.foreachBatch(handler)
+    writer = count_input(records, delimiter, index).writeStream.foreachBatch(handler)
     writer = writer.option("checkpointLocation", checkpoint_location)
     if query_name:
         writer = writer.queryName(query_name)
@@ -132,6 +135,8 @@ def start_file_count_job(
     report: Reporter | None = None,
     interval: str | int | _dt.timedelta | None = None,
     available_now: bool = False,
+    delimiter: str = DEFAULT_DELIMITER,
+    index: int = DEFAULT_FIELD_INDEX,
 ) -> StreamingQuery:
     """Count names per landed file, one file per batch, malformed lines dropped and reported.
 
@@ -139,7 +144,7 @@ def start_file_count_job(
     batch ran. Output goes to ``<output_folder>/batch_id=<n>``, rewritten on replay.
     """
     lines = landing_text_stream(spark, landing_folder, max_files_per_trigger=1)
-    names = _stamped(lines.select(name_field(F.col("line")).alias("name")))
+    names = _stamped(lines.select(name_field(F.col("line"), delimiter, index).alias("name")))
     handler = FileCountBatchHandler(output_folder, publish=publish, report=report or (lambda _: None))
     writer = names.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_location)
     return _trigger(writer, interval, available_now).start()
@@ -184,6 +189,28 @@ def start_batch_step_job(
     return _trigger(writer, interval, available_now).start()
 
 
+def start_positions_job(
+    commits: DataFrame,
+    positions_root: str,
+    checkpoint_location: str,
+    *,
+    interval: str | int | _dt.timedelta | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep a consumer-positions table current from a stream of offset commits.
+
+    Each micro-batch of commits is merged into a new version of the table under
+    ``positions_root`` (see :mod:`keytally.sinks.positions`). The merge keeps the latest
+    valid commit per group and partition, so a batch that runs again stores the same table.
+    """
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        store_commits(batch.sparkSession, positions_root, batch)
+
+    writer = commits.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_location)
+    return _trigger(writer, interval, available_now).start()
+
+
 def stop_gracefully(query: StreamingQuery, timeout_seconds: float = 30.0, poll_seconds: float = 0.2) -> bool:
     """Stop a query between batches, waiting up to ``timeout_seconds`` for the running one.
 

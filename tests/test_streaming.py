@@ -227,3 +227,28 @@ def test_custom_step_on_a_stored_log_groups_by_batch(spark, data_root):
 
     result = custom_batch_step(spark, f"{data_root}/sf0.001", step=records_per_batch)
     assert result.agg(F.sum("n")).first()[0] == spark.read.parquet(f"{data_root}/sf0.001/topic_records.parquet").count()
+
+
+def test_positions_job_merges_commit_files_as_they_arrive(spark, tmp_path):
+    from keytally.schema import OFFSET_COMMITS_SCHEMA
+
+    arrow = pa.schema(
+        [("group_id", pa.string()), ("topic", pa.string()), ("partition", pa.int32()),
+         ("committed_offset", pa.int64()), ("commit_time", pa.timestamp("us", tz="UTC")), ("metadata", pa.string())]
+    )
+    source, root = f"{tmp_path}/commits", f"{tmp_path}/positions"
+    os.makedirs(source)
+    arrivals = [
+        [("g", "gate", 0, 10, T0), ("g", "gate", 1, 5, T0)],
+        [("g", "gate", 0, 7, T0 + dt.timedelta(minutes=1)), ("g", "gate", 1, -1, T0 + dt.timedelta(minutes=2))],
+        [("g", "gate", 0, 3, T0 - dt.timedelta(minutes=1))],  # an older commit arriving late changes nothing
+    ]
+    for order, rows in enumerate(arrivals):
+        table = pa.table({name: [r[i] if i < 5 else None for r in rows] for i, name in enumerate(arrow.names)}, schema=arrow)
+        pq.write_table(table, f"{source}/part-{order}.parquet")
+        _touch(f"{source}/part-{order}.parquet", order)
+    stream = spark.readStream.schema(OFFSET_COMMITS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    jobs.start_positions_job(stream, root, f"{tmp_path}/ckpt", available_now=True).awaitTermination()
+    stored = position_table.read_positions(spark, root)
+    assert sorted((r.partition, r.committed_offset) for r in stored.collect()) == [(0, 7), (1, 5)]
+    assert position_table.versions(spark, root) == [1, 2, 3]
