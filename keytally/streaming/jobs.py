@@ -108,18 +108,24 @@ def start_tail_job(
     *,
     output_folder: str | None = None,
     prefix: str = "kafka: ",
+    with_position: bool = False,
     interval: str | int | _dt.timedelta = DEFAULT_INTERVAL,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Log every record as ``prefix + value``, to a text folder or, without one, the console.
+    """Log every record as ``prefix + value``, to a folder or, without one, the console.
 
-    The text folder sink records each finished batch in its own log, so a batch that runs
-    again after a failure is not written twice.
+    The folder holds text lines, or with ``with_position`` Parquet rows
+    ``topic, partition, offset, line``. The folder sink records each finished batch in its
+    own log, so a batch that runs again after a failure is not written twice.
     """
-    lines = records.select(log_line(decode_utf8("value"), prefix).alias("value"))
-    writer = lines.writeStream.option("checkpointLocation", checkpoint_location)
+    line = log_line(decode_utf8("value"), prefix)
+    if with_position:
+        logged = records.select(*POSITION, line.alias("line"))
+    else:
+        logged = records.select(line.alias("value"))
+    writer = logged.writeStream.option("checkpointLocation", checkpoint_location)
     if output_folder:
-        writer = writer.format("text").option("path", output_folder)
+        writer = writer.format("parquet" if with_position else "text").option("path", output_folder)
     else:
         writer = writer.format("console").option("truncate", "false")
     return _trigger(writer, interval, available_now).start()

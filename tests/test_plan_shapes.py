@@ -45,3 +45,9 @@ def test_previews_limit_before_the_shuffle(spark, tables_dir):
     partial = plan.index("Partial")
     assert "WindowGroupLimit" in plan and partial > 0
     assert "TakeOrderedAndProject" in plan_text(stored_log.top_names(spark, tables_dir))
+
+
+def test_offset_ranks_are_windowed_per_bucket_not_per_partition(spark, tables_dir):
+    plan = plan_text(stored_log.capped_backlog_batches(spark, tables_dir))
+    windows = [line for line in plan.splitlines() if "dense_rank" in line]
+    assert windows and all("_bucket" in line.split("windowspecdefinition(")[1] for line in windows)

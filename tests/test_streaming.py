@@ -163,6 +163,12 @@ def test_tail_jobs_log_every_record_and_line(spark, tmp_path):
     got = sorted(r.value for r in spark.read.text(out).collect())
     assert got == ["kafka: ", "kafka: no comma", "kafka: t,Toyota"]
 
+    stream = record_file_stream(spark, source)
+    out3 = f"{tmp_path}/out3"
+    jobs.start_tail_job(stream, f"{tmp_path}/ckpt3", output_folder=out3, with_position=True, available_now=True).awaitTermination()
+    rows = sorted(tuple(r) for r in spark.read.parquet(out3).collect())
+    assert rows == [("gate", 0, 0, "kafka: t,Toyota"), ("gate", 0, 1, "kafka: "), ("gate", 0, 2, "kafka: no comma")]
+
     landing, out2 = f"{tmp_path}/landing", f"{tmp_path}/out2"
     _write_text(landing, 0, ["\ufeffcaptured_at,make", "", "t,Kia"])
     jobs.start_landing_tail_job(spark, landing, f"{tmp_path}/ckpt2", output_folder=out2, available_now=True).awaitTermination()
