@@ -71,3 +71,13 @@ def html_safe_json(plain_json: str | Column, contains_control: Column | None = N
 def has_control_character(text: str | Column) -> Column:
     """True when the text holds a character below U+0020."""
     return as_column(text).rlike("[\\x00-\\x1f]")
+
+
+def needs_html_escaping(text: str | Column) -> Column:
+    """True when the text holds a character the HTML-safe encoding escapes differently.
+
+    Those are ``< > & = '``, U+2028, U+2029 and the control characters; text without any of
+    them encodes the same in both forms.
+    """
+    chars = "".join(char for char, _ in HTML_SAFE_ESCAPES)
+    return as_column(text).rlike("[" + chars + "\\x00-\\x1f]")

@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.batches import epoch_millis_text
-from keytally.functions.json import count_message_json, has_control_character, html_safe_json
+from keytally.functions.json import (
+    count_message_json,
+    has_control_character,
+    html_safe_json,
+    needs_html_escaping,
+)
 
 
 def with_message_body(counts: DataFrame, html_safe: bool = False) -> DataFrame:
     """Add ``value``: the JSON message body of each count record.
 
     The plain body escapes only quote, backslash and control characters; ``html_safe``
-    also escapes ``< > & = '`` and U+2028, U+2029.
+    also escapes ``< > & = '`` and U+2028, U+2029. Stamps and totals never hold those, so
+    the re-escaping runs only for the few names that do, after one pattern test on the name.
     """
     body = count_message_json("name", "total", "date_time")
     if html_safe:
-        body = html_safe_json(body, has_control_character(F.col("name")))
+        name = F.col("name")
+        safe = html_safe_json(body, has_control_character(name))
+        body = F.when(needs_html_escaping(name), safe).otherwise(body)
     return counts.withColumn("value", body)
 
 

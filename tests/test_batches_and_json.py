@@ -105,7 +105,10 @@ def test_json_bodies(spark):
     df = spark.createDataFrame([(n, 2, "2018-11-09 11:05:00") for n, _, _ in JSON_CASES], "name string, total long, date_time string")
     out = messages.with_message_body(df).withColumnRenamed("value", "plain")
     out = out.withColumn("safe", html_safe_json(count_message_json()))
+    gated = messages.with_message_body(df.withColumn("value", F.lit(None)), html_safe=True)
+    out = out.join(gated.select("name", F.col("value").alias("gated")), "name")
     got = {r.name: (r.plain, r.safe) for r in out.collect()}
+    assert all(r.safe == r.gated for r in out.collect())
     for name, plain, safe in JSON_CASES:
         if plain is not None:
             assert got[name][0] == plain
