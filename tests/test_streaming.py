@@ -258,3 +258,24 @@ def test_positions_job_merges_commit_files_as_they_arrive(spark, tmp_path):
     stored = position_table.read_positions(spark, root)
     assert sorted((r.partition, r.committed_offset) for r in stored.collect()) == [(0, 7), (1, 5)]
     assert position_table.versions(spark, root) == [1, 2, 3]
+
+
+def test_count_job_reads_only_subscribed_topics_and_can_publish_without_keys(spark, tmp_path):
+    source, out = f"{tmp_path}/records", f"{tmp_path}/out"
+    _write_records(source, 0, ["t,A", "t,A", "t,B"])
+    path = f"{source}/part-toll.parquet"
+    toll = {
+        "key": [None], "value": [b"t,C"], "topic": ["toll"], "partition": [0], "offset": [7],
+        "timestamp": [T0], "timestampType": [1],
+    }
+    pq.write_table(pa.table(toll, schema=RECORD_ARROW), path)
+    _touch(path, 1)
+    stream = record_file_stream(spark, source, topics=["gate"])
+    jobs.start_count_job(
+        stream, f"{tmp_path}/ckpt", output_folder=out, keyless=True, printer=lambda _: None, available_now=True
+    ).awaitTermination()
+    messages = folders.read_batches(spark, out).collect()
+    assert all(m.key is None for m in messages)
+    assert sorted(m.value.split(',"date_time"')[0] for m in messages) == [
+        '{"name":"A","total":2', '{"name":"B","total":1',
+    ]
