@@ -2,8 +2,9 @@
 
 Batches are tumbling intervals aligned to the UTC epoch, start included and end excluded.
 All arithmetic is on epoch microseconds with ``pmod``, so records before 1970 fall into the
-batch of their own timestamp, and stamps are formatted through a ``TIMESTAMP_NTZ`` so the
-text is UTC whatever the session time zone is.
+batch of their own timestamp. Stamps are the text of a ``TIMESTAMP_NTZ`` holding the UTC wall
+clock; turning one into a string involves no time zone, so the text is UTC whatever the
+session zone is, even for wall-clock times that a daylight-saving change skips there.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from keytally.functions.columns import as_column
 # The counting service cuts its stream every 30 seconds.
 DEFAULT_INTERVAL = "30 seconds"
 
-# Text format of a batch stamp, for example "2018-11-09 11:05:00".
-STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 _UNIT_MICROS = {
     "microsecond": 1,
     "millisecond": 1_000,
@@ -83,8 +81,8 @@ def micros_to_utc_ntz(micros: str | Column) -> Column:
 
 
 def stamp_text(micros: str | Column) -> Column:
-    """Epoch microseconds as ``yyyy-MM-dd HH:mm:ss`` text in UTC."""
-    return F.date_format(micros_to_utc_ntz(micros), STAMP_FORMAT)
+    """Epoch microseconds as ``yyyy-MM-dd HH:mm:ss`` text in UTC, fractions of a second cut."""
+    return F.substring(micros_to_utc_ntz(micros).cast("string"), 1, len("yyyy-mm-dd hh:mm:ss"))
 
 
 def timestamp_stamp_text(ts: str | Column) -> Column:

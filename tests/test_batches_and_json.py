@@ -53,14 +53,16 @@ def test_batch_boundaries_keys_and_pre_epoch(spark):
 
 
 def test_stamps_do_not_depend_on_session_zone(spark):
+    # 02:30 on 2026-03-08 is a wall-clock time that New York skips for daylight saving.
+    rows = BOUNDARY_ROWS[:3] + [(_utc(2026, 3, 8, 2, 29, 50), "t,Gap")]
     before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        named = records.with_names(_records(spark, BOUNDARY_ROWS[:3]))
+        named = records.with_names(_records(spark, rows))
         stamps = {r.date_time for r in counts.batch_counts(named).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert stamps == {"2018-11-09 11:05:00"}
+    assert stamps == {"2018-11-09 11:05:00", "2026-03-08 02:30:00"}
 
 
 def test_wall_clock_timestamps_are_read_as_utc(spark):
