@@ -55,12 +55,21 @@ def epoch_micros(ts: str | Column, data_type: T.DataType | None = None) -> Colum
     """Epoch microseconds of a timestamp column.
 
     A ``TIMESTAMP_NTZ`` column (``data_type``) holds a wall clock with no zone; it is read as
-    UTC. A ``TIMESTAMP`` is an instant and needs no zone at all.
+    UTC. Its day, hour, minute and second are taken apart without any zone, because Spark's
+    timestamp difference would pass through the session zone and move wall-clock times that
+    a daylight-saving change skips there. A ``TIMESTAMP`` is an instant and needs no zone.
     """
+    col = as_column(ts)
     if isinstance(data_type, T.TimestampNTZType):
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", epoch, as_column(ts))
-    return F.unix_micros(as_column(ts))
+        days = F.unix_date(col.cast("date")).cast("long")
+        seconds = F.date_part(F.lit("SECOND"), col)
+        return (
+            days * F.lit(86_400_000_000)
+            + F.hour(col).cast("long") * F.lit(3_600_000_000)
+            + F.minute(col).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long")
+        )
+    return F.unix_micros(col)
 
 
 def batch_end_micros(

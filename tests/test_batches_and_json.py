@@ -66,16 +66,20 @@ def test_stamps_do_not_depend_on_session_zone(spark):
 
 
 def test_wall_clock_timestamps_are_read_as_utc(spark):
-    rows = [(dt.datetime(2018, 11, 9, 11, 4, 59), "t,Honda"), (dt.datetime(1969, 12, 31, 23, 59, 59), "t,Early")]
+    rows = [
+        (dt.datetime(2018, 11, 9, 11, 4, 59), "t,Honda"),
+        (dt.datetime(1969, 12, 31, 23, 59, 59, 500000), "t,Early"),
+        (dt.datetime(2026, 3, 8, 2, 30, 5), "t,Gap"),  # skipped by daylight saving in New York
+    ]
     df = spark.createDataFrame(rows, "timestamp timestamp_ntz, text string")
     named = df.withColumn("name", F.substring_index("text", ",", -1))
     before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         got = {(r.name, r.date_time) for r in counts.batch_counts(named).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert got == {("Honda", "2018-11-09 11:05:00"), ("Early", "1970-01-01 00:00:00")}
+    assert got == {("Honda", "2018-11-09 11:05:00"), ("Early", "1970-01-01 00:00:00"), ("Gap", "2026-03-08 02:30:30")}
 
 
 def test_interval_parsing():
