@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from keytally.functions.batches import epoch_micros, stamp_text
 from keytally.functions.text import name_field
 from keytally.operators import counts, records
 from keytally.plans import commits, stored_log
@@ -24,6 +28,30 @@ def test_name_field_matches_java_split_on_random_lines(spark, lines):
     assert [got[i] for i in range(len(lines))] == [java_split_field(v) for v in lines]
 
 
+# Epoch microseconds from 1900 to 2100, with the days around the 2026 daylight-saving changes.
+MICROS = st.one_of(
+    st.integers(min_value=-2_208_988_800_000_000, max_value=4_102_444_800_000_000),
+    st.integers(min_value=1_772_928_000_000_000, max_value=1_773_014_400_000_000),
+    st.integers(min_value=1_793_404_800_000_000, max_value=1_793_491_200_000_000),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(MICROS, min_size=1, max_size=80))
+def test_stamps_and_wall_clocks_ignore_the_session_zone(spark, values):
+    epoch = dt.datetime(1970, 1, 1)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(v, epoch + dt.timedelta(microseconds=v)) for v in values], "us long, wall timestamp_ntz")
+        rows = df.select("us", stamp_text("us").alias("text"), epoch_micros("wall", T.TimestampNTZType()).alias("back")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for r in rows:
+        assert r.text == (epoch + dt.timedelta(microseconds=r.us)).strftime("%Y-%m-%d %H:%M:%S")
+        assert r.back == r.us
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables_dir(request, data_root):
     return f"{data_root}/{request.param}"
