@@ -30,11 +30,13 @@ def with_global_index(
     """Add ``index_col``: the 0-based position of each row in ascending ``order_cols`` order.
 
     The ordering columns must identify a row; ties would be numbered in no set order.
-    Strings order by code point.
+    Strings order by code point. The table is cut into as many ranges as its input has
+    partitions (a measure of its size that needs no job), unless ``num_partitions`` says
+    otherwise.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or max(1, df.rdd.getNumPartitions())
     ordered = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
     tagged = ordered.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
 
