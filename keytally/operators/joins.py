@@ -18,7 +18,8 @@ def join_checked_small(
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when it has at most ``max_rows``.
 
-    The count runs one job on the small side (an aggregate in every use here). Above the
+    The count runs one job on the small side, which the join then computes again; every use
+    here passes an aggregate over a table of commits, so both passes are cheap. Above the
     bound the join is left to the planner: a shuffle join, which adaptive execution splits
     when a join key is skewed.
     """
