@@ -173,3 +173,15 @@ def test_quarantine_table_holds_the_malformed_records(spark, tmp_path):
     assert write_quarantine(spark.createDataFrame(rows, RECORD_SCHEMA), path) == 2
     got = sorted((r.offset, r.value, r.reason) for r in spark.read.parquet(path).collect())
     assert got == [(2, None, "null_value"), (3, "x,", "missing_field")]
+
+
+def test_checked_join_falls_back_to_a_shuffle_join_above_the_bound(spark):
+    from keytally.operators.joins import join_checked_small
+
+    big = spark.createDataFrame([(k % 3, k) for k in range(30)], "key int, v int")
+    small = spark.createDataFrame([(0, "a"), (2, "c")], "key int, tag string")
+    broadcast = join_checked_small(big, small, "key")
+    shuffled = join_checked_small(big, small, "key", max_rows=1)
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+    assert shuffled.count() == 20

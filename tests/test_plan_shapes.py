@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from keytally.plans import stored_log
+from keytally.plans import commits, stored_log
 from keytally.plans.catalog import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -51,3 +51,8 @@ def test_offset_ranks_are_windowed_per_bucket_not_per_partition(spark, tables_di
     plan = plan_text(stored_log.capped_backlog_batches(spark, tables_dir))
     windows = [line for line in plan.splitlines() if "dense_rank" in line]
     assert windows and all("_bucket" in line.split("windowspecdefinition(")[1] for line in windows)
+
+
+def test_restart_broadcasts_the_checked_position_table(spark, tables_dir):
+    plan = plan_text(commits.resume_from_commits(spark, tables_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
