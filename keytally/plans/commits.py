@@ -28,7 +28,8 @@ positions AS (
 
 COMMITTED_POSITIONS_SQL = f"""
 WITH {_POSITIONS_CTE.strip()}
-SELECT * FROM positions
+SELECT group_id, topic, "partition", committed_offset, commit_time AT TIME ZONE 'UTC' AS commit_time
+FROM positions
 """
 
 
