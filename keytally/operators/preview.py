@@ -43,11 +43,15 @@ def top_names(counts: DataFrame, n: int = DEFAULT_PREVIEW_SIZE) -> DataFrame:
     return top.select(rank.alias("rank"), "name", "total")
 
 
-def preview_text(batch_stamp: str, rows: list[tuple[str, int]], more: bool) -> str:
-    """Console text of one batch preview: a time header, ``(name,total)`` lines, ``...``."""
-    rule = "-" * 45
-    lines = [rule, f"Time: {batch_stamp}", rule]
+def preview_text(batch_millis: int, rows: list[tuple[str, int]], more: bool) -> str:
+    """Console text of one batch preview, laid out as Spark's DStream ``print()`` does.
+
+    A rule, ``Time: <epoch milliseconds> ms``, a rule, one ``(name,total)`` line per count,
+    ``...`` when the batch has more counts than shown, and a blank line.
+    """
+    rule = "-" * 43
+    lines = [rule, f"Time: {batch_millis} ms", rule]
     lines += [f"({name},{total})" for name, total in rows]
     if more:
         lines.append("...")
-    return "\n".join(lines) + "\n"
+    return "\n".join(lines) + "\n\n"

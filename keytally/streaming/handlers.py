@@ -117,7 +117,8 @@ class CountBatchHandler:
                 if top:
                     stamp = top[0].date_time
                     shown = [(r.name, r.total) for r in top[: self.preview_size]]
-                    self.printer(preview_text(stamp, shown, len(top) > self.preview_size))
+                    millis = top[0].batch_end // 1000
+                    self.printer(preview_text(millis, shown, len(top) > self.preview_size))
             if self.publisher is not None:
                 self.publisher.publish(counts, batch_id)
             self.report(BatchReport(batch_id, stamp, records, dropped))

@@ -185,3 +185,8 @@ def test_checked_join_falls_back_to_a_shuffle_join_above_the_bound(spark):
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
     assert shuffled.count() == 20
+
+
+def test_preview_text_layout():
+    text = preview.preview_text(1541761500000, [("Toyota", 2), ("Honda", 1)], more=True)
+    assert text == "\n".join(["-" * 43, "Time: 1541761500000 ms", "-" * 43, "(Toyota,2)", "(Honda,1)", "..."]) + "\n\n"

@@ -144,6 +144,7 @@ def test_count_job_previews_publishes_and_replays_once(spark, tmp_path):
     ]
     assert all(m.key.isdigit() for m in messages)
     assert "(Toyota,2)" in printed[0] and printed[0].index("(Toyota,2)") < printed[0].index("(Honda,1)")
+    assert printed[0].splitlines()[1].startswith("Time: ") and printed[0].splitlines()[1].endswith(" ms")
 
 
 def test_count_job_fails_on_a_malformed_record_by_default(spark, tmp_path):
