@@ -16,11 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keytally.defaults import DEFAULT_INTERVAL
 from keytally.functions.columns import as_column
 
-# The counting service cuts its stream every 30 seconds.
-DEFAULT_INTERVAL = "30 seconds"
-
 _UNIT_MICROS = {
     "microsecond": 1,
     "millisecond": 1_000,

@@ -9,13 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keytally.defaults import DEFAULT_DELIMITER, DEFAULT_FIELD_INDEX, DEFAULT_LOG_PREFIX
 from keytally.functions.columns import as_column
 
-# The separator and field position the counting service splits payload lines on:
-# a line such as "2018-11-09 11:04:45,Toyota" yields the name "Toyota".
-DEFAULT_DELIMITER = ","
-DEFAULT_FIELD_INDEX = 1
-
 # Reasons attached to records that carry no name.
 REASON_NULL_VALUE = "null_value"
 REASON_MISSING_FIELD = "missing_field"
@@ -79,6 +75,6 @@ def malformed_reason(text: str | Column, name: str | Column) -> Column:
     )
 
 
-def log_line(text: str | Column, prefix: str = "kafka: ") -> Column:
+def log_line(text: str | Column, prefix: str = DEFAULT_LOG_PREFIX) -> Column:
     """``prefix`` followed by the text, or by ``null`` when the text is null."""
     return F.concat(F.lit(prefix), F.coalesce(as_column(text), F.lit("null")))

@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Intake cap of the counting service: 100 records per second per partition, 30-second batches.
-DEFAULT_RATE_PER_PARTITION = 100
-DEFAULT_INTERVAL_SECONDS = 30
-DEFAULT_BATCH_CAP = DEFAULT_RATE_PER_PARTITION * DEFAULT_INTERVAL_SECONDS
+from keytally.defaults import DEFAULT_INTERVAL, DEFAULT_RATE_PER_PARTITION
+from keytally.functions.batches import interval_micros
+
+# Records one batch reads from a partition: the rate times the interval in seconds.
+DEFAULT_BATCH_CAP = DEFAULT_RATE_PER_PARTITION * interval_micros(DEFAULT_INTERVAL) // 1_000_000
 
 # Offsets per rank bucket, as a power of two: 2**20 offsets bound each ranking window.
 DEFAULT_BUCKET_BITS = 20

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# How many counts a batch preview shows.
-DEFAULT_PREVIEW_SIZE = 10
+from keytally.defaults import DEFAULT_PREVIEW_SIZE
 
 
 def _largest_first():

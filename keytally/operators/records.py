@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.defaults import DEFAULT_LOG_PREFIX
 from keytally.functions.text import (
     DEFAULT_DELIMITER,
     DEFAULT_FIELD_INDEX,
@@ -130,6 +131,6 @@ def apply_malformed_policy(named: DataFrame, on_malformed: str = ON_MALFORMED_FA
     raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
 
 
-def record_log_lines(records: DataFrame, prefix: str = "kafka: ") -> DataFrame:
+def record_log_lines(records: DataFrame, prefix: str = DEFAULT_LOG_PREFIX) -> DataFrame:
     """Position and ``prefix + value`` of every record; a null value logs as ``null``."""
     return records.select(*POSITION, log_line(decode_utf8("value"), prefix).alias("line"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.defaults import DEFAULT_LOG_PREFIX
 from keytally.operators import landing
 from keytally.plans import duckdb_sql as sql
 from keytally.sources.tables import read_landed_files, read_landed_lines
@@ -78,7 +79,7 @@ FROM batches b LEFT JOIN stats s USING (path)
 """
 
 
-def tail_landed_files(spark: SparkSession, tables_dir: str, prefix: str = "kafka: ") -> DataFrame:
+def tail_landed_files(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_LOG_PREFIX) -> DataFrame:
     """Every line of every listed file as a log line ``kafka: <line>``."""
     return landing.landed_log_lines(
         read_landed_files(spark, tables_dir), read_landed_lines(spark, tables_dir), prefix

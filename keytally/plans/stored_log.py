@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keytally.functions.batches import DEFAULT_INTERVAL, interval_micros, stamp_text
+from keytally.defaults import DEFAULT_INTERVAL, DEFAULT_LOG_PREFIX
+from keytally.functions.batches import interval_micros, stamp_text
 from keytally.functions.json import HTML_SAFE_ESCAPES
 from keytally.operators import backlog, counts, messages, preview, records
 from keytally.operators.batch_step import BatchStep, active_cameras, apply_batch_step
@@ -106,7 +107,7 @@ FROM topic_records WHERE value IS NOT NULL AND try(decode(value)) IS NULL
 """
 
 
-def tail_topic(spark: SparkSession, tables_dir: str, prefix: str = "kafka: ") -> DataFrame:
+def tail_topic(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_LOG_PREFIX) -> DataFrame:
     """Every record of the subscribed topics as a log line ``kafka: <value>``."""
     return records.record_log_lines(read_topic_records(spark, tables_dir), prefix)
 

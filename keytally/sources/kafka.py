@@ -19,17 +19,18 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.defaults import (
+    DEFAULT_SASL_MECHANISM,
+    DEFAULT_SECURITY_PROTOCOL,
+    DEFAULT_SESSION_TIMEOUT_MS,
+    DEFAULT_STARTING_OFFSETS,
+)
 from keytally.functions.batches import interval_micros
 
 KAFKA_FORMAT = "kafka"
 CONNECTOR_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
 
-# Client settings of the counting service.
-DEFAULT_SECURITY_PROTOCOL = "SASL_SSL"
-DEFAULT_SASL_MECHANISM = "SCRAM-SHA-256"
-DEFAULT_STARTING_OFFSETS = "latest"
-DEFAULT_SESSION_TIMEOUT_MS = 30_000
-DEFAULT_RATE_PER_PARTITION = 100
+# Prefix of the consumer-group ids the source makes up, so that two queries never share one.
 DEFAULT_GROUP_ID_PREFIX = "keytally"
 
 _SCRAM_LOGIN_MODULE = "org.apache.kafka.common.security.scram.ScramLoginModule"

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keytally.functions.batches import DEFAULT_INTERVAL, interval_micros
-from keytally.functions.text import DEFAULT_DELIMITER, DEFAULT_FIELD_INDEX, decode_utf8, log_line, name_field
+from keytally.defaults import DEFAULT_DELIMITER, DEFAULT_FIELD_INDEX, DEFAULT_INTERVAL, DEFAULT_LOG_PREFIX
+from keytally.functions.batches import interval_micros
+from keytally.functions.text import decode_utf8, log_line, name_field
 from keytally.operators.batch_step import BatchStep
 from keytally.operators.preview import DEFAULT_PREVIEW_SIZE
 from keytally.operators.records import ON_MALFORMED_FAIL, POSITION
@@ -107,7 +108,7 @@ def start_tail_job(
     checkpoint_location: str,
     *,
     output_folder: str | None = None,
-    prefix: str = "kafka: ",
+    prefix: str = DEFAULT_LOG_PREFIX,
     with_position: bool = False,
     interval: str | int | _dt.timedelta = DEFAULT_INTERVAL,
     available_now: bool = False,
@@ -162,7 +163,7 @@ def start_landing_tail_job(
     checkpoint_location: str,
     *,
     output_folder: str | None = None,
-    prefix: str = "kafka: ",
+    prefix: str = DEFAULT_LOG_PREFIX,
     interval: str | int | _dt.timedelta | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
