@@ -104,6 +104,8 @@ JSON_CASES = [
     ("tab\there", '{"name":"tab\\there","total":2,"date_time":"2018-11-09 11:05:00"}', None),
     ("\x1f\u2028", None, '{"name":"\\u001f\\u2028","total":2,"date_time":"2018-11-09 11:05:00"}'),
     ("\\u001F", None, '{"name":"\\\\u001F","total":2,"date_time":"2018-11-09 11:05:00"}'),
+    ("a\u2029b", '{"name":"a\u2029b","total":2,"date_time":"2018-11-09 11:05:00"}',
+     '{"name":"a\\u2029b","total":2,"date_time":"2018-11-09 11:05:00"}'),
 ]
 
 
