@@ -190,3 +190,19 @@ def test_checked_join_falls_back_to_a_shuffle_join_above_the_bound(spark):
 def test_preview_text_layout():
     text = preview.preview_text(1541761500000, [("Toyota", 2), ("Honda", 1)], more=True)
     assert text == "\n".join(["-" * 43, "Time: 1541761500000 ms", "-" * 43, "(Toyota,2)", "(Honda,1)", "..."]) + "\n\n"
+
+
+def test_every_job_runs_on_empty_tables(spark, tmp_path):
+    from keytally.plans.catalog import JOBS
+    from keytally.schema import LANDED_FILES_SCHEMA, LANDED_LINES_SCHEMA, RECORD_WITH_HEADERS_SCHEMA
+
+    tables = {
+        "topic_records": RECORD_WITH_HEADERS_SCHEMA,
+        "landed_files": LANDED_FILES_SCHEMA,
+        "landed_lines": LANDED_LINES_SCHEMA,
+        "offset_commits": OFFSET_COMMITS_SCHEMA,
+    }
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name, job in sorted(JOBS.items()):
+        assert job(spark, str(tmp_path)).count() == 0, name
