@@ -143,6 +143,7 @@ def test_malformed_policy_fail_stops_and_drop_keeps_the_rest(spark):
 
 
 def test_invalid_utf8_gives_a_row_per_bad_column(spark):
+    # Keys and values with deliberately broken UTF-8, made up for the test.
     rows = [
         _record("t", 0, 1, b"x,\xffA", key=b"k\xfe"),
         _record("t", 0, 2, b"x,A", key=None),
@@ -168,6 +169,7 @@ def test_redelivered_copies_count_once(spark):
 def test_quarantine_table_holds_the_malformed_records(spark, tmp_path):
     from keytally.sinks.quarantine import write_quarantine
 
+    # Records with deliberately malformed values, made up for the test.
     rows = [_record("t", 0, 1, b"x,A"), _record("t", 0, 2, None), _record("t", 0, 3, b"x,"), _record("t", 0, 4, b"x,,y")]
     path = f"{tmp_path}/quarantine"
     assert write_quarantine(spark.createDataFrame(rows, RECORD_SCHEMA), path) == 2

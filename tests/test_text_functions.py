@@ -71,6 +71,7 @@ def test_name_field_rejects_bad_parameters():
 
 
 def test_decode_replaces_invalid_bytes(spark):
+    # Deliberately broken UTF-8, made up for the test.
     samples = [b"A\xffB", b"", None, "Škoda速风".encode(), b"Ve\xc3(", b"\xe2\x82B", b"\xed\xa0\x80x"]
     df = spark.createDataFrame([(i, bytearray(b) if b is not None else None) for i, b in enumerate(samples)], "i int, b binary")
     rows = sorted(df.select("i", decode_utf8("b").alias("t")).collect(), key=lambda r: r.i)
