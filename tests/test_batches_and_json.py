@@ -93,6 +93,7 @@ def test_interval_parsing():
             interval_micros(bad)
 
 
+# Names with quotes, backslashes, HTML-sensitive and control characters, made up for the test.
 JSON_CASES = [
     ("Toyota", '{"name":"Toyota","total":2,"date_time":"2018-11-09 11:05:00"}', None),
     ("A&B", '{"name":"A&B","total":2,"date_time":"2018-11-09 11:05:00"}',

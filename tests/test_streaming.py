@@ -31,7 +31,8 @@ RECORD_ARROW = pa.schema(
     ]
 )
 
-# Lines of each batch file, in the order the stream picks them up.
+# Lines of each batch file, in the order the stream picks them up; "bad" is a malformed line
+# made up for the test.
 BATCHES = [
     ["t,Toyota", "t,Honda", "t,Toyota"],
     ["t,Toyota", "t,Ford"],
