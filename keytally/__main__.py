@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job and write its result")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("tables_dir", help="folder holding <table>.parquet")
-    run.add_argument("output_dir", help="where the result is written as Parquet (replaced)")
+    run.add_argument("output_dir", help="where the result is written as Parquet; must not exist yet")
     run.add_argument("--show", type=int, default=0, help="also print this many result rows")
     args = parser.parse_args(argv)
 
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"keytally-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir)
-    result.write.mode("overwrite").parquet(args.output_dir)
+    result.write.mode("errorifexists").parquet(args.output_dir)
     if args.show:
         spark.read.parquet(args.output_dir).show(args.show, truncate=False)
     return 0

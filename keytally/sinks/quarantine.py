@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from keytally.operators.records import quarantine_malformed
 
 
-def write_quarantine(records: DataFrame, path: str, mode: str = "overwrite") -> int:
+def write_quarantine(records: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write every malformed record with its reason to ``path`` and return how many there were.
 
+    ``path`` must not exist yet unless ``mode`` says otherwise (``"append"`` adds a run).
     The count is read back from the written files' Parquet footers, so the records are not
     decoded a second time.
     """

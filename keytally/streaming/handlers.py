@@ -131,8 +131,8 @@ class FileCountBatchHandler:
     """Count names in one landed file's batch and write them, with message bodies if asked.
 
     Input columns: ``batch_time`` and ``name``. Output rows ``name, total`` (and ``value``
-    when ``publish``) go to ``<folder>/batch_id=<n>``, replaced on replay; reading the folder
-    back restores ``batch_id`` from the subfolder names.
+    when ``publish``) go to ``<folder>/batch_id=<n>``, written once even when the batch runs
+    again; :func:`keytally.sinks.folders.read_batches` reads them back with ``batch_id``.
     """
 
     folder: str

@@ -81,7 +81,8 @@ def start_count_job(
 ) -> StreamingQuery:
     """Count names per batch, print each batch's preview, and publish every count.
 
-    Messages go to ``output_folder`` (one subfolder per batch, rewritten on replay) and/or
+    Messages go to ``output_folder`` (one subfolder per batch, written once even when a
+    batch runs again; see :mod:`keytally.sinks.folders`) and/or
     a topic described by ``output_topic_options`` (see :func:`keytally.sinks.kafka.sink_options`);
     with neither, the job only previews. ``on_malformed="fail"`` stops at a batch holding a
     record without a name; ``"drop"`` leaves such records out and reports their number.
@@ -148,7 +149,8 @@ def start_file_count_job(
     """Count names per landed file, one file per batch, malformed lines dropped and reported.
 
     With ``publish`` every row also carries its JSON message body, stamped with the time the
-    batch ran. Output goes to ``<output_folder>/batch_id=<n>``, rewritten on replay.
+    batch ran. Output goes to ``<output_folder>/batch_id=<n>``, written once even when a batch
+    runs again; read it with :func:`keytally.sinks.folders.read_batches`.
     """
     lines = landing_text_stream(spark, landing_folder, max_files_per_trigger=1)
     names = _stamped(lines.select(name_field(F.col("line"), delimiter, index).alias("name")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keytally.operators import counts, positions, records
 from keytally.session import checkpoint_dir
 from keytally.sinks import positions as position_table
+from keytally.sinks.folders import is_complete, path_exists
 
 
 def restart_batch(all_records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
@@ -37,7 +38,9 @@ def run_restart(
 
     ``positions_root`` is a positions table kept by :mod:`keytally.sinks.positions`. The
     group's starting positions are checkpointed before anything is written, so the run
-    never reads the table version it is about to add. Returns the written counts.
+    never reads the table version it is about to add. ``output_path`` must be new, or hold
+    the finished counts of an earlier attempt that stopped before storing positions; nothing
+    is ever deleted. Returns the written counts.
     """
     checkpoint_dir(spark)
     stored = position_table.read_positions(spark, positions_root)
@@ -49,7 +52,12 @@ def run_restart(
 
     read = positions.records_from_positions(all_records, start)
     totals = counts.count_names(records.with_names(read))
-    totals.write.mode("overwrite").parquet(output_path)
+    # Finished counts at the output come from an earlier attempt that stopped before storing
+    # the positions; the positions are unchanged, so those counts are the ones to keep.
+    if not is_complete(spark, output_path):
+        if path_exists(spark, output_path):
+            raise FileExistsError(f"{output_path} holds an unfinished write; give a new output path")
+        totals.write.mode("errorifexists").parquet(output_path)
 
     stamp = commit_time or _dt.datetime.now(_dt.timezone.utc)
     advanced = positions.next_positions(read).select(

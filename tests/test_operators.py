@@ -208,3 +208,36 @@ def test_every_job_runs_on_empty_tables(spark, tmp_path):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     for name, job in sorted(JOBS.items()):
         assert job(spark, str(tmp_path)).count() == 0, name
+
+
+def test_batch_folders_are_written_once_and_never_deleted(spark, tmp_path):
+    from keytally.sinks import folders
+
+    root = f"{tmp_path}/out"
+    first = spark.createDataFrame([("A", 1)], "name string, total long")
+    # A half-written attempt, made up for the test: data but no _SUCCESS marker.
+    first.write.parquet(f"{root}/batch_id=0/attempt=broken")
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=0/attempt=broken/_SUCCESS"), False)
+
+    assert folders.write_batch(first, root, 0) is True
+    assert folders.write_batch(spark.createDataFrame([("B", 9)], "name string, total long"), root, 0) is False
+    assert folders.write_batch(spark.createDataFrame([("C", 2)], "name string, total long"), root, 1) is True
+    got = sorted(tuple(r) for r in folders.read_batches(spark, root).select("batch_id", "name", "total").collect())
+    assert got == [(0, "A", 1), (1, "C", 2)]
+    assert fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=0/attempt=broken"))
+
+
+def test_outputs_given_by_the_caller_are_never_replaced(spark, data_root, tmp_path):
+    from keytally.__main__ import main
+    from keytally.sinks.quarantine import write_quarantine
+
+    out = f"{tmp_path}/top"
+    assert main(["run", "top_names", f"{data_root}/sf0.001", out]) == 0
+    with pytest.raises(Exception, match="already exists"):
+        main(["run", "top_names", f"{data_root}/sf0.001", out])
+    recs = spark.createDataFrame([_record("t", 0, 1, b"bad")], RECORD_SCHEMA)
+    assert write_quarantine(recs, f"{tmp_path}/q") == 1
+    with pytest.raises(Exception, match="already exists"):
+        write_quarantine(recs, f"{tmp_path}/q")
