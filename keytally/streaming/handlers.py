@@ -71,6 +71,20 @@ def _check_policy(on_malformed: str) -> None:
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
 
 
+def _per_batch_counts(batch: DataFrame) -> DataFrame:
+    """Counts per ``batch_time`` and name of one micro-batch, persisted for several reads.
+
+    Spark runs micro-batches without adaptive execution, so a small batch would otherwise
+    spread its few counts over every shuffle partition. The final aggregate is therefore
+    coalesced to the batch's own input width (one task for a one-file batch, as many as the
+    source has partitions for a wide one), never above the shuffle width.
+    """
+    shuffle_width = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = max(1, min(shuffle_width, batch.rdd.getNumPartitions()))
+    grouped = batch.groupBy("batch_time", "name").agg(F.count(F.lit(1)).alias("total"))
+    return grouped.coalesce(width).persist()
+
+
 def _summarise(grouped: DataFrame):
     """Records and malformed records of a batch from its per-name counts."""
     return grouped.agg(
@@ -96,7 +110,7 @@ class CountBatchHandler:
         _check_policy(self.on_malformed)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        grouped = batch.groupBy("batch_time", "name").agg(F.count(F.lit(1)).alias("total")).persist()
+        grouped = _per_batch_counts(batch)
         try:
             summary = _summarise(grouped)
             records, dropped = int(summary.records or 0), int(summary.dropped or 0)
@@ -141,7 +155,7 @@ class FileCountBatchHandler:
     file_format: str = "parquet"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        grouped = batch.groupBy("batch_time", "name").agg(F.count(F.lit(1)).alias("total")).persist()
+        grouped = _per_batch_counts(batch)
         try:
             summary = _summarise(grouped)
             records, dropped = int(summary.records or 0), int(summary.dropped or 0)
