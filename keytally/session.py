@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_width(df: DataFrame) -> int:
+    """How many tasks a step over ``df`` is worth: its input partitions, at most the shuffle width.
+
+    Micro-batches run without adaptive execution, so nothing else shrinks a shuffle of a
+    small batch; this is the number a caller coalesces such results to.
+    """
+    shuffle_width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle_width, df.rdd.getNumPartitions()))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

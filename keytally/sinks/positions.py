@@ -14,6 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.operators.positions import latest_positions, merge_positions
+from keytally.session import input_width
 
 _VERSION = re.compile(r"version=(\d+)$")
 
@@ -59,7 +60,8 @@ def store_commits(spark: SparkSession, root: str, new_commits: DataFrame) -> int
     """
     current = read_positions(spark, root)
     merged = latest_positions(new_commits) if current is None else merge_positions(current, new_commits)
+    width = input_width(new_commits) + (0 if current is None else input_width(current))
     found = versions(spark, root)
     version = (found[-1] + 1) if found else 1
-    merged.write.mode("errorifexists").parquet(version_path(root, version))
+    merged.coalesce(width).write.mode("errorifexists").parquet(version_path(root, version))
     return version

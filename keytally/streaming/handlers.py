@@ -21,6 +21,7 @@ from keytally.operators import messages as message_ops
 from keytally.operators.batch_step import BatchStep
 from keytally.operators.preview import DEFAULT_PREVIEW_SIZE, preview_text
 from keytally.operators.records import ON_MALFORMED_DROP, ON_MALFORMED_FAIL
+from keytally.session import input_width
 from keytally.sinks import folders
 from keytally.sinks import kafka as kafka_sink
 
@@ -79,10 +80,8 @@ def _per_batch_counts(batch: DataFrame) -> DataFrame:
     coalesced to the batch's own input width (one task for a one-file batch, as many as the
     source has partitions for a wide one), never above the shuffle width.
     """
-    shuffle_width = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = max(1, min(shuffle_width, batch.rdd.getNumPartitions()))
     grouped = batch.groupBy("batch_time", "name").agg(F.count(F.lit(1)).alias("total"))
-    return grouped.coalesce(width).persist()
+    return grouped.coalesce(input_width(batch)).persist()
 
 
 def _summarise(grouped: DataFrame):
