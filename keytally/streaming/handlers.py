@@ -184,4 +184,5 @@ class BatchStepHandler:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         end = F.unix_micros("batch_time")
         prepared = batch.withColumn("batch_end", end).withColumn("date_time", stamp_text(end)).drop("batch_time")
-        folders.write_batch(self.step(prepared), self.folder, batch_id, self.file_format)
+        result = self.step(prepared).coalesce(input_width(batch))
+        folders.write_batch(result, self.folder, batch_id, self.file_format)
