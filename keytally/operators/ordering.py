@@ -31,8 +31,8 @@ def with_global_index(
 
     The ordering columns must identify a row; ties would be numbered in no set order.
     Strings order by code point. The table is cut into as many ranges as its input has
-    partitions (a measure of its size that needs no job), unless ``num_partitions`` says
-    otherwise.
+    partitions, a measure of its size that needs no job when ``df`` is a scan, unless
+    ``num_partitions`` says otherwise.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)

@@ -11,7 +11,9 @@ def input_width(df: DataFrame) -> int:
     """How many tasks a step over ``df`` is worth: its input partitions, at most the shuffle width.
 
     Micro-batches run without adaptive execution, so nothing else shrinks a shuffle of a
-    small batch; this is the number a caller coalesces such results to.
+    small batch; this is the number a caller coalesces such results to. Pass a scan (a
+    micro-batch or a table read): its partitions are known without running anything, while
+    a plan with shuffles would have to run them first.
     """
     shuffle_width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(shuffle_width, df.rdd.getNumPartitions()))

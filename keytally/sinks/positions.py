@@ -60,7 +60,9 @@ def store_commits(spark: SparkSession, root: str, new_commits: DataFrame) -> int
     """
     current = read_positions(spark, root)
     merged = latest_positions(new_commits) if current is None else merge_positions(current, new_commits)
-    width = input_width(new_commits) + (0 if current is None else input_width(current))
+    # The table holds one row per group and partition, so the stored version's own file
+    # count (a scan, known without running anything) is enough files for the next one.
+    width = 1 if current is None else input_width(current)
     found = versions(spark, root)
     version = (found[-1] + 1) if found else 1
     merged.coalesce(width).write.mode("errorifexists").parquet(version_path(root, version))
