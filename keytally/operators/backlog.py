@@ -88,3 +88,23 @@ def capped_batch_counts(
         F.floor(F.col("rank") / F.lit(batch_cap)).cast("long").alias("batch_index"), "name", "copies"
     )
     return batched.groupBy("batch_index", "name").agg(F.sum("copies").alias("total"))
+
+
+def capped_partition_sizes(
+    records: DataFrame,
+    batch_cap: int = DEFAULT_BATCH_CAP,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+) -> DataFrame:
+    """Per ``batch_index``, topic and partition: distinct offsets and rows the backlog reads.
+
+    ``offsets`` is at most ``batch_cap`` for every partition and batch; ``records`` counts
+    redelivered copies too, so it may be larger.
+    """
+    if batch_cap < 1:
+        raise ValueError("the batch cap must be at least 1")
+    folded = records.groupBy(*PARTITION_KEY, "offset").agg(F.count(F.lit(1)).alias("copies"))
+    ranked = offset_ranks(folded, bucket_bits, offsets=records.select(*PARTITION_KEY, "offset"))
+    batched = ranked.withColumn("batch_index", F.floor(F.col("rank") / F.lit(batch_cap)).cast("long"))
+    return batched.groupBy("batch_index", *PARTITION_KEY).agg(
+        F.count(F.lit(1)).alias("offsets"), F.sum("copies").alias("records")
+    )

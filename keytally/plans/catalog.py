@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "count_and_publish": stored_log.count_and_publish,
     "keyless_messages": stored_log.keyless_messages,
     "capped_backlog_batches": stored_log.capped_backlog_batches,
+    "capped_backlog_partition_sizes": stored_log.capped_backlog_partition_sizes,
     "custom_batch_step": stored_log.custom_batch_step,
     "file_stream_counts": landing.file_stream_counts,
     "file_stream_publish": landing.file_stream_publish,

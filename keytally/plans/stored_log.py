@@ -362,6 +362,21 @@ GROUP BY batch_index, name
 """
 
 
+def capped_backlog_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch and topic partition of the capped backlog: distinct offsets and rows read."""
+    return backlog.capped_partition_sizes(read_topic_records(spark, tables_dir), backlog.DEFAULT_BATCH_CAP)
+
+
+CAPPED_BACKLOG_PARTITION_SIZES_SQL = """
+SELECT batch_index, topic, "partition", count(DISTINCT "offset") AS offsets, count(*) AS records
+FROM (SELECT topic, "partition", "offset",
+             ((dense_rank() OVER (PARTITION BY topic, "partition" ORDER BY "offset")) - 1) // 3000
+               AS batch_index
+      FROM topic_records)
+GROUP BY batch_index, topic, "partition"
+"""
+
+
 def custom_batch_step(spark: SparkSession, tables_dir: str, step: BatchStep = active_cameras) -> DataFrame:
     """A caller's step run on every 30-second batch; by default, active cameras per topic."""
     return apply_batch_step(read_topic_records(spark, tables_dir), step, DEFAULT_INTERVAL)

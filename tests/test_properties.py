@@ -92,3 +92,10 @@ def test_restart_reads_at_most_what_the_log_holds(spark, tables_dir):
     assert 0 <= resumed <= whole
     lag = commits.consumer_lag(spark, tables_dir)
     assert lag.where(F.col("end_offset").isNotNull() & (F.col("lag") != F.col("end_offset") - F.col("committed_offset"))).count() == 0
+
+
+def test_no_partition_batch_exceeds_the_intake_cap(spark, tables_dir):
+    sizes = stored_log.capped_backlog_partition_sizes(spark, tables_dir)
+    top = sizes.agg(F.max("offsets"), F.sum("records")).first()
+    assert top[0] <= 3000
+    assert top[1] == read_topic_records(spark, tables_dir).count()
