@@ -20,7 +20,8 @@ from keytally.functions.json import count_message_json
 from keytally.operators import messages as message_ops
 from keytally.operators.batch_step import BatchStep
 from keytally.operators.preview import DEFAULT_PREVIEW_SIZE, preview_text
-from keytally.operators.records import ON_MALFORMED_DROP, ON_MALFORMED_FAIL
+from keytally.functions.text import malformed_reason
+from keytally.operators.records import ON_MALFORMED_DROP, ON_MALFORMED_FAIL, POSITION
 from keytally.session import input_width
 from keytally.sinks import folders
 from keytally.sinks import kafka as kafka_sink
@@ -96,7 +97,8 @@ def _summarise(grouped: DataFrame):
 class CountBatchHandler:
     """Count names in a micro-batch, preview the largest counts, then publish them all.
 
-    Input columns: ``batch_time`` and ``name`` (null for a malformed record).
+    Input columns: ``batch_time`` and ``name`` (null for a malformed record), and with a
+    ``quarantine_folder`` also the record's position and decoded ``value``.
     """
 
     on_malformed: str = ON_MALFORMED_FAIL
@@ -104,6 +106,7 @@ class CountBatchHandler:
     publisher: Publisher | None = None
     report: Reporter = _ignore
     printer: Callable[[str], None] = print
+    quarantine_folder: str | None = None
 
     def __post_init__(self) -> None:
         _check_policy(self.on_malformed)
@@ -120,6 +123,12 @@ class CountBatchHandler:
                 raise MalformedRecordError(
                     f"batch {batch_id} holds {dropped} record(s) whose value has no name field"
                 )
+            if dropped and self.quarantine_folder:
+                # A second read of the batch, made only when it holds malformed records.
+                malformed = batch.where(F.col("name").isNull()).select(
+                    *POSITION, "value", malformed_reason(F.col("value"), F.col("name")).alias("reason")
+                )
+                folders.write_batch(malformed, self.quarantine_folder, batch_id)
             end = F.unix_micros("batch_time")
             counts = grouped.where(F.col("name").isNotNull()).select(
                 "name", "total", stamp_text(end).alias("date_time"), end.alias("batch_end")

@@ -26,7 +26,7 @@ from keytally.functions.batches import interval_micros
 from keytally.functions.text import decode_utf8, log_line, name_field
 from keytally.operators.batch_step import BatchStep
 from keytally.operators.preview import DEFAULT_PREVIEW_SIZE
-from keytally.operators.records import ON_MALFORMED_FAIL, POSITION
+from keytally.operators.records import ON_MALFORMED_DROP, ON_MALFORMED_FAIL, POSITION
 from keytally.sinks.positions import store_commits
 from keytally.sources.files import landing_text_stream
 from keytally.streaming.handlers import (
@@ -55,10 +55,22 @@ def _stamped(stream: DataFrame) -> DataFrame:
 
 
 def count_input(
-    records: DataFrame, delimiter: str = DEFAULT_DELIMITER, index: int = DEFAULT_FIELD_INDEX
+    records: DataFrame,
+    delimiter: str = DEFAULT_DELIMITER,
+    index: int = DEFAULT_FIELD_INDEX,
+    keep_records: bool = False,
 ) -> DataFrame:
-    """``batch_time, name`` of each record of a record stream; name is null when malformed."""
-    names = records.select(name_field(decode_utf8("value"), delimiter, index).alias("name"))
+    """``batch_time, name`` of each record of a record stream; name is null when malformed.
+
+    ``keep_records`` also keeps each record's position and decoded ``value``, for setting
+    malformed records aside.
+    """
+    text = decode_utf8("value")
+    if keep_records:
+        kept = records.select(*POSITION, text.alias("value"))
+        names = kept.withColumn("name", name_field(F.col("value"), delimiter, index))
+    else:
+        names = records.select(name_field(text, delimiter, index).alias("name"))
     return _stamped(names)
 
 
@@ -78,6 +90,7 @@ def start_count_job(
     query_name: str | None = None,
     delimiter: str = DEFAULT_DELIMITER,
     index: int = DEFAULT_FIELD_INDEX,
+    quarantine_folder: str | None = None,
 ) -> StreamingQuery:
     """Count names per batch, print each batch's preview, and publish every count.
 
@@ -85,8 +98,12 @@ def start_count_job(
     batch runs again; see :mod:`keytally.sinks.folders`) and/or
     a topic described by ``output_topic_options`` (see :func:`keytally.sinks.kafka.sink_options`);
     with neither, the job only previews. ``on_malformed="fail"`` stops at a batch holding a
-    record without a name; ``"drop"`` leaves such records out and reports their number.
+    record without a name; ``"drop"`` leaves such records out and reports their number, and
+    with ``quarantine_folder`` also sets them aside there, per batch, with their position,
+    value and reason.
     """
+    if quarantine_folder and on_malformed != ON_MALFORMED_DROP:
+        raise ValueError("setting malformed records aside needs on_malformed='drop'")
     publisher = None
     if output_folder or output_topic_options:
         publisher = Publisher(folder=output_folder, kafka_options=output_topic_options, keyless=keyless)
@@ -96,8 +113,10 @@ def start_count_job(
         publisher=publisher,
         report=report or (lambda _: None),
         printer=printer,
+        quarantine_folder=quarantine_folder,
     )
-    writer = count_input(records, delimiter, index).writeStream.foreachBatch(handler)
+    stream = count_input(records, delimiter, index, keep_records=bool(quarantine_folder))
+    writer = stream.writeStream.foreachBatch(handler)
     writer = writer.option("checkpointLocation", checkpoint_location)
     if query_name:
         writer = writer.queryName(query_name)

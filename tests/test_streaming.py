@@ -281,3 +281,20 @@ def test_count_job_reads_only_subscribed_topics_and_can_publish_without_keys(spa
     assert sorted(m.value.split(',"date_time"')[0] for m in messages) == [
         '{"name":"A","total":2', '{"name":"B","total":1',
     ]
+
+
+def test_count_job_sets_malformed_records_aside_instead_of_failing(spark, tmp_path):
+    source, quarantine = f"{tmp_path}/records", f"{tmp_path}/quarantine"
+    # "bad" and "t," are malformed values made up for the test.
+    _write_records(source, 0, ["t,A", "bad", "t,", "t,A"])
+    reports = []
+    stream = record_file_stream(spark, source)
+    jobs.start_count_job(
+        stream, f"{tmp_path}/ckpt", on_malformed="drop", quarantine_folder=quarantine,
+        report=reports.append, printer=lambda _: None, available_now=True,
+    ).awaitTermination()
+    assert [(r.records, r.dropped) for r in reports] == [(4, 2)]
+    rows = sorted((r.offset, r.value, r.reason) for r in folders.read_batches(spark, quarantine).collect())
+    assert rows == [(1, "bad", "missing_field"), (2, "t,", "missing_field")]
+    with pytest.raises(ValueError):
+        jobs.start_count_job(stream, f"{tmp_path}/ckpt2", quarantine_folder=quarantine)
