@@ -48,6 +48,23 @@ def _ignore(_: BatchReport) -> None:
     return None
 
 
+def folder_reporter(spark, folder: str) -> Reporter:
+    """A reporter that stores each batch's report as one row under ``folder``.
+
+    Rows are ``date_time, records, dropped`` in ``<folder>/batch_id=<n>``, written once per
+    batch like every batch folder (see :mod:`keytally.sinks.folders`).
+    """
+
+    def store(report: BatchReport) -> None:
+        row = spark.createDataFrame(
+            [(report.date_time, report.records, report.dropped)],
+            "date_time string, records long, dropped long",
+        )
+        folders.write_batch(row, folder, report.batch_id)
+
+    return store
+
+
 @dataclass
 class Publisher:
     """Where count messages go: a folder standing in for a topic, a topic, or both.

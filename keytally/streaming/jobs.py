@@ -30,11 +30,13 @@ from keytally.operators.records import ON_MALFORMED_DROP, ON_MALFORMED_FAIL, POS
 from keytally.sinks.positions import store_commits
 from keytally.sources.files import landing_text_stream
 from keytally.streaming.handlers import (
+    BatchReport,
     BatchStepHandler,
     CountBatchHandler,
     FileCountBatchHandler,
     Publisher,
     Reporter,
+    folder_reporter,
 )
 
 
@@ -49,6 +51,19 @@ def _trigger(
     return writer.trigger(processingTime=f"{seconds:g} seconds")
 
 
+def _reporters(spark: SparkSession, report: Reporter | None, metrics_folder: str | None) -> Reporter:
+    """The caller's reporter, the metrics folder, both, or neither."""
+    targets = [report] if report else []
+    if metrics_folder:
+        targets.append(folder_reporter(spark, metrics_folder))
+
+    def fan_out(batch_report: BatchReport) -> None:
+        for target in targets:
+            target(batch_report)
+
+    return fan_out
+
+
 def _stamped(stream: DataFrame) -> DataFrame:
     """Add ``batch_time``; Spark fixes it per micro-batch and keeps it across a replay."""
     return stream.withColumn("batch_time", F.current_timestamp())
@@ -91,6 +106,7 @@ def start_count_job(
     delimiter: str = DEFAULT_DELIMITER,
     index: int = DEFAULT_FIELD_INDEX,
     quarantine_folder: str | None = None,
+    metrics_folder: str | None = None,
 ) -> StreamingQuery:
     """Count names per batch, print each batch's preview, and publish every count.
 
@@ -100,7 +116,7 @@ def start_count_job(
     with neither, the job only previews. ``on_malformed="fail"`` stops at a batch holding a
     record without a name; ``"drop"`` leaves such records out and reports their number, and
     with ``quarantine_folder`` also sets them aside there, per batch, with their position,
-    value and reason.
+    value and reason. ``metrics_folder`` stores each batch's records read and dropped.
     """
     if quarantine_folder and on_malformed != ON_MALFORMED_DROP:
         raise ValueError("setting malformed records aside needs on_malformed='drop'")
@@ -111,7 +127,7 @@ def start_count_job(
         on_malformed=on_malformed,
         preview_size=preview_size,
         publisher=publisher,
-        report=report or (lambda _: None),
+        report=_reporters(records.sparkSession, report, metrics_folder),
         printer=printer,
         quarantine_folder=quarantine_folder,
     )
@@ -164,6 +180,7 @@ def start_file_count_job(
     available_now: bool = False,
     delimiter: str = DEFAULT_DELIMITER,
     index: int = DEFAULT_FIELD_INDEX,
+    metrics_folder: str | None = None,
 ) -> StreamingQuery:
     """Count names per landed file, one file per batch, malformed lines dropped and reported.
 
@@ -173,7 +190,9 @@ def start_file_count_job(
     """
     lines = landing_text_stream(spark, landing_folder, max_files_per_trigger=1)
     names = _stamped(lines.select(name_field(F.col("line"), delimiter, index).alias("name")))
-    handler = FileCountBatchHandler(output_folder, publish=publish, report=report or (lambda _: None))
+    handler = FileCountBatchHandler(
+        output_folder, publish=publish, report=_reporters(spark, report, metrics_folder)
+    )
     writer = names.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_location)
     return _trigger(writer, interval, available_now).start()
 

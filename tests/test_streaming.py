@@ -83,9 +83,14 @@ def test_file_count_job_resets_per_batch_drops_bad_lines_and_resumes(spark, tmp_
     for order, lines in enumerate(BATCHES):
         _write_text(landing, order, lines)
     reports = []
-    jobs.start_file_count_job(spark, landing, ckpt, out, report=reports.append, available_now=True).awaitTermination()
+    metrics = f"{tmp_path}/metrics"
+    jobs.start_file_count_job(
+        spark, landing, ckpt, out, report=reports.append, metrics_folder=metrics, available_now=True
+    ).awaitTermination()
     assert _counts_by_batch(spark, out) == {0: {"Honda": 1, "Toyota": 2}, 1: {"Ford": 1, "Toyota": 1}}
     assert [(r.batch_id, r.records, r.dropped) for r in reports] == [(0, 3, 0), (1, 2, 0), (2, 0, 0), (3, 1, 1)]
+    stored = sorted((r.batch_id, r.records, r.dropped) for r in folders.read_batches(spark, metrics).collect())
+    assert stored == [(0, 3, 0), (1, 2, 0), (2, 0, 0), (3, 1, 1)]
 
     reports.clear()
     jobs.start_file_count_job(spark, landing, ckpt, out, report=reports.append, available_now=True).awaitTermination()
