@@ -103,8 +103,9 @@ def _per_batch_counts(batch: DataFrame) -> DataFrame:
 
 
 def _summarise(grouped: DataFrame):
-    """Records and malformed records of a batch from its per-name counts."""
+    """Stamp, records and malformed records of a batch from its per-name counts."""
     return grouped.agg(
+        F.max(stamp_text(F.unix_micros("batch_time"))).alias("date_time"),
         F.sum("total").alias("records"),
         F.sum(F.when(F.col("name").isNull(), F.col("total")).otherwise(F.lit(0))).alias("dropped"),
     ).first()
@@ -150,17 +151,15 @@ class CountBatchHandler:
             counts = grouped.where(F.col("name").isNotNull()).select(
                 "name", "total", stamp_text(end).alias("date_time"), end.alias("batch_end")
             )
-            stamp = None
             if self.preview_size > 0:
                 top = counts.orderBy(F.col("total").desc(), F.col("name").asc()).limit(self.preview_size + 1).collect()
                 if top:
-                    stamp = top[0].date_time
                     shown = [(r.name, r.total) for r in top[: self.preview_size]]
                     millis = top[0].batch_end // 1000
                     self.printer(preview_text(millis, shown, len(top) > self.preview_size))
             if self.publisher is not None:
                 self.publisher.publish(counts, batch_id)
-            self.report(BatchReport(batch_id, stamp, records, dropped))
+            self.report(BatchReport(batch_id, summary.date_time, records, dropped))
         finally:
             grouped.unpersist()
 
@@ -190,7 +189,7 @@ class FileCountBatchHandler:
                 stamp = stamp_text(F.unix_micros("batch_time"))
                 cols.append(count_message_json("name", "total", stamp).alias("value"))
             folders.write_batch(counts.select(*cols), self.folder, batch_id, self.file_format)
-            self.report(BatchReport(batch_id, None, records, dropped))
+            self.report(BatchReport(batch_id, summary.date_time, records, dropped))
         finally:
             grouped.unpersist()
 
