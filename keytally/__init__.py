@@ -10,6 +10,7 @@ every count as a timestamped JSON message. It can also log a stream record by re
 - :mod:`keytally.sources` and :mod:`keytally.sinks` - tables, file streams and topics
 - :mod:`keytally.plans` - named jobs over stored tables, ``(spark, tables_dir) -> DataFrame``
 - :mod:`keytally.streaming` - the same jobs as Structured Streaming queries
+- :mod:`keytally.defaults` - the service's settings (delimiter, interval, preview size, ...)
 """
 
 __version__ = "0.1.0"
