@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from keytally.llm.decontamination import find_contamination
 from keytally.llm.exact_dedup import exact_duplicates
+from keytally.llm.language_model import fit_language_model, score_texts
+from keytally.llm.main_text import extract_main_text, fit_blocks
 from keytally.llm.near_duplicates import near_duplicate_groups
 from keytally.llm.pieces import decode_pieces, encode_pieces
+from keytally.llm.quality import fit_quality, score_quality
+from keytally.llm.repeated_spans import remove_repeated_spans
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
 from keytally.llm.url_rules import ALLOW, BLOCK, SPAM_WORDS, judge_urls, site_rule, word_rule
 from keytally.sources.tables import read_table
@@ -92,3 +96,45 @@ def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     rules = [site_rule(*rule) for rule in SITE_RULES] + [word_rule(BLOCK, word) for word in SPAM_WORDS]
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "url")
+
+
+def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that repeat anywhere."""
+    kept = remove_repeated_spans(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; one fold in five is held out of training."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_language_model(documents.where(fold(5) != 1))
+    return score_texts(documents, model).select(
+        "doc_id",
+        (fold(5) == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = extract_main_text(pages, fit_blocks(spark))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the quality of every document; one fold in five is held out of the labels."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(fold(5) != 0)
+    return score_quality(documents, fit_quality(documents, labels)).select(
+        "doc_id",
+        (fold(5) == 0).alias("held_out"),
+        "quality",
+        (F.col("quality") >= 0.5).alias("kept"),
+        "text_quality",
+        "other_quality",
+    )
