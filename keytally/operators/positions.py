@@ -70,10 +70,13 @@ def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFram
     one row per partition, so it is broadcast once its size is checked, and a partition
     holding a large share of the log is never gathered into one task.
     """
-    joined = join_checked_small(records, positions, on=PARTITION_KEY, how="inner")
+    # The smallest position alone lets the scan skip what no partition reads.
+    least = positions.agg(F.min("committed_offset")).first()[0] or 0
+    joined = join_checked_small(records.where(F.col("offset") >= least), positions, on=PARTITION_KEY, how="inner")
     return joined.where(F.col("offset") >= F.col("committed_offset")).drop("committed_offset")
 
 
-def next_positions(read: DataFrame) -> DataFrame:
-    """``topic, partition, committed_offset``: the positions to store once a batch is written."""
-    return read.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("committed_offset"))
+def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records from ``committed_offset`` up to, not including, ``end_offset`` of their partition."""
+    read = records_from_positions(records, ranges.select(*PARTITION_KEY, "committed_offset", "end_offset"))
+    return read.where(F.col("offset") < F.col("end_offset")).drop("end_offset")

@@ -1,6 +1,6 @@
 """Jobs over a stored landing folder: its file listing and the lines of its files.
 
-They are the backfill form of the file-stream jobs in :mod:`keytally.streaming.files`, which
+They are the backfill form of the file-stream jobs in :mod:`keytally.streaming.jobs`, which
 read the folder as a text stream taking one new file per batch: file ``k`` in order of
 modification time, then path, is batch ``k``.
 """

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keytally.operators.positions import latest_positions, merge_positions
 from keytally.session import input_width
+from keytally.sinks.folders import is_complete
 
 _VERSION = re.compile(r"version=(\d+)$")
 
@@ -25,19 +26,18 @@ def _file_system(spark: SparkSession, root: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Finished versions under ``root``, oldest first."""
+def versions(spark: SparkSession, root: str) -> tuple[int, int]:
+    """The newest finished version under ``root`` and the newest of any state; 0 for none.
+
+    The folder is listed once, and only versions newer than the finished one are looked into.
+    """
     path, fs = _file_system(spark, root)
     if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        match = _VERSION.search(status.getPath().getName())
-        if match and status.isDirectory():
-            done = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(done):
-                found.append(int(match.group(1)))
-    return sorted(found)
+        return 0, 0
+    found = [_VERSION.search(status.getPath().getName()) for status in fs.listStatus(path)]
+    numbers = sorted((int(match.group(1)) for match in found if match), reverse=True)
+    finished = next((n for n in numbers if is_complete(spark, version_path(root, n))), 0)
+    return finished, max(numbers, default=0)
 
 
 def version_path(root: str, version: int) -> str:
@@ -46,10 +46,8 @@ def version_path(root: str, version: int) -> str:
 
 def read_positions(spark: SparkSession, root: str) -> DataFrame | None:
     """The current positions table, or None when nothing has been stored yet."""
-    found = versions(spark, root)
-    if not found:
-        return None
-    return spark.read.parquet(version_path(root, found[-1]))
+    finished, _ = versions(spark, root)
+    return spark.read.parquet(version_path(root, finished)) if finished else None
 
 
 def store_commits(spark: SparkSession, root: str, new_commits: DataFrame) -> int:
@@ -63,7 +61,6 @@ def store_commits(spark: SparkSession, root: str, new_commits: DataFrame) -> int
     # The table holds one row per group and partition, so the stored version's own file
     # count (a scan, known without running anything) is enough files for the next one.
     width = 1 if current is None else input_width(current)
-    found = versions(spark, root)
-    version = (found[-1] + 1) if found else 1
+    version = versions(spark, root)[1] + 1  # past a failed write, whose folder stays
     merged.coalesce(width).write.mode("errorifexists").parquet(version_path(root, version))
     return version

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from keytally.operators.records import quarantine_malformed
 
@@ -11,8 +12,8 @@ def write_quarantine(records: DataFrame, path: str, mode: str = "errorifexists")
     """Write every malformed record with its reason to ``path`` and return how many there were.
 
     ``path`` must not exist yet unless ``mode`` says otherwise (``"append"`` adds a run).
-    The count is read back from the written files' Parquet footers, so the records are not
-    decoded a second time.
+    The rows are counted while they are written, so the records are decoded once.
     """
-    quarantine_malformed(records).write.mode(mode).parquet(path)
-    return records.sparkSession.read.parquet(path).count()
+    written = Observation()
+    quarantine_malformed(records).observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return written.get["rows"]

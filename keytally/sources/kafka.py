@@ -20,12 +20,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.defaults import (
+    DEFAULT_INTERVAL,
+    DEFAULT_RATE_PER_PARTITION,
     DEFAULT_SASL_MECHANISM,
     DEFAULT_SECURITY_PROTOCOL,
     DEFAULT_SESSION_TIMEOUT_MS,
     DEFAULT_STARTING_OFFSETS,
 )
 from keytally.functions.batches import interval_micros
+from keytally.sources.topics import topic_list
 
 KAFKA_FORMAT = "kafka"
 CONNECTOR_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
@@ -95,23 +98,28 @@ def intake_cap(
 
 def source_options(
     brokers: str | Iterable[str],
-    topics: Iterable[str],
+    topics: str | Iterable[str],
     username: str | None = None,
     password: str | None = None,
     starting_offsets: str = DEFAULT_STARTING_OFFSETS,
+    partitions: int = 1,
+    interval: str | int | _dt.timedelta = DEFAULT_INTERVAL,
     max_offsets_per_trigger: int | None = None,
+    capped: bool = True,
     group_id_prefix: str = DEFAULT_GROUP_ID_PREFIX,
     session_timeout_ms: int = DEFAULT_SESSION_TIMEOUT_MS,
     include_headers: bool = False,
 ) -> dict[str, str]:
-    """Options for ``readStream.format("kafka")`` subscribing to a list of topics.
+    """Options for ``readStream.format("kafka")`` subscribing to one topic or several.
+
+    A batch reads at most 100 records per second of ``interval`` for each of the topics'
+    ``partitions``, or ``max_offsets_per_trigger`` in all. The cap puts records off to later
+    batches and drops none; ``capped=False`` lifts it.
 
     Offsets are tracked by the query's checkpoint, not by group commits; the group id
     prefix only keeps two queries from sharing a consumer group.
     """
-    wanted = [t for t in topics]
-    if not wanted or any(not t.strip() for t in wanted):
-        raise ValueError("subscribe to one or more non-blank topics")
+    wanted = topic_list(topics)
     options = client_options(brokers, username, password)
     options.update(
         {
@@ -122,6 +130,8 @@ def source_options(
             "includeHeaders": "true" if include_headers else "false",
         }
     )
+    if max_offsets_per_trigger is None and capped:
+        max_offsets_per_trigger = intake_cap(DEFAULT_RATE_PER_PARTITION, interval, partitions)
     if max_offsets_per_trigger is not None:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return options

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.sources.topics import topic_list
+
 TOPIC_RECORDS = "topic_records"
 LANDED_FILES = "landed_files"
 LANDED_LINES = "landed_lines"
@@ -30,7 +32,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_topic_records(
     spark: SparkSession,
     tables_dir: str,
-    topics: Iterable[str] | None = None,
+    topics: str | Iterable[str] | None = None,
 ) -> DataFrame:
     """A stored topic log in the message-bus record schema.
 
@@ -39,10 +41,7 @@ def read_topic_records(
     """
     records = read_table(spark, tables_dir, TOPIC_RECORDS)
     if topics is not None:
-        wanted = list(topics)
-        if not wanted:
-            raise ValueError("subscribe to at least one topic")
-        records = records.where(F.col("topic").isin(wanted))
+        records = records.where(F.col("topic").isin(topic_list(topics)))
     return records
 
 

@@ -2,9 +2,9 @@
 
 A restart reads, on every partition where the group has a position, the records from that
 offset on; partitions without a position start at their end and read nothing. All records
-read form one batch. The batch's counts are written first, and only then are the new
-positions committed, so a crash in between reads the same records again rather than
-losing them.
+read form one batch. Where each partition is read to is fixed and stored first, then the
+batch's counts are written, and only then are the new positions committed. A run that is
+repeated after a crash reads exactly the same records, however far the log has grown.
 """
 
 from __future__ import annotations
@@ -15,15 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.operators import counts, positions, records
-from keytally.session import checkpoint_dir
 from keytally.sinks import positions as position_table
-from keytally.sinks.folders import is_complete, path_exists
-
-
-def restart_batch(all_records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
-    """The records a restart of ``group_id`` reads, given the commit history."""
-    start = positions.group_positions(positions.latest_positions(commits), group_id)
-    return positions.records_from_positions(all_records, start)
+from keytally.sinks.folders import read_batches, write_batch
 
 
 def run_restart(
@@ -36,36 +29,31 @@ def run_restart(
 ) -> DataFrame:
     """Count what a restart reads, write the counts, then store the new positions.
 
-    ``positions_root`` is a positions table kept by :mod:`keytally.sinks.positions`. The
-    group's starting positions are checkpointed before anything is written, so the run
-    never reads the table version it is about to add. ``output_path`` must be new, or hold
-    the finished counts of an earlier attempt that stopped before storing positions; nothing
-    is ever deleted. Returns the written counts.
+    ``positions_root`` is a positions table kept by :mod:`keytally.sinks.positions`.
+    ``output_path`` holds one restart: its ranges, then its counts. Give a new path for each
+    restart, and the same one again after a crash; what it has finished is kept, and storing
+    its positions again changes nothing. Returns the written counts.
     """
-    checkpoint_dir(spark)
     stored = position_table.read_positions(spark, positions_root)
     if stored is None:
         start = spark.createDataFrame([], "topic string, partition int, committed_offset long")
     else:
         start = positions.group_positions(stored, group_id)
-    start = start.checkpoint(eager=True)
+    stamp = commit_time or _dt.datetime.now(_dt.timezone.utc)
+    ends = positions.end_offsets(all_records).join(start, positions.PARTITION_KEY)
+    ranges = ends.where("end_offset > committed_offset").withColumn("commit_time", F.lit(stamp).cast("timestamp"))
+    write_batch(ranges.coalesce(1), f"{output_path}/ranges", 0)
+    ranges = read_batches(spark, f"{output_path}/ranges").drop("batch_id")
 
-    read = positions.records_from_positions(all_records, start)
-    totals = counts.count_names(records.with_names(read))
-    # Finished counts at the output come from an earlier attempt that stopped before storing
-    # the positions; the positions are unchanged, so those counts are the ones to keep.
-    if not is_complete(spark, output_path):
-        if path_exists(spark, output_path):
-            raise FileExistsError(f"{output_path} holds an unfinished write; give a new output path")
-        totals.write.mode("errorifexists").parquet(output_path)
+    read = positions.records_in_ranges(all_records, ranges)
+    write_batch(counts.count_names(records.with_names(read)), f"{output_path}/counts", 0)
 
-    stamp = commit_time or _dt.datetime.now(_dt.timezone.utc)
-    advanced = positions.next_positions(read).select(
+    advanced = ranges.select(
         F.lit(group_id).alias("group_id"),
         "topic",
         "partition",
-        "committed_offset",
-        F.lit(stamp).cast("timestamp").alias("commit_time"),
+        F.col("end_offset").alias("committed_offset"),
+        "commit_time",
     )
     position_table.store_commits(spark, positions_root, advanced)
-    return spark.read.parquet(output_path)
+    return read_batches(spark, f"{output_path}/counts").drop("batch_id")

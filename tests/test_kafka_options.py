@@ -17,7 +17,17 @@ def test_source_options_subscribe_to_a_list_with_security():
     assert opts["kafka.security.protocol"] == "SASL_SSL"
     assert opts["kafka.sasl.mechanism"] == "SCRAM-SHA-256"
     assert opts["kafka.sasl.jaas.config"].endswith('username="user" password="pa\\"ss\\\\word";')
-    assert "maxOffsetsPerTrigger" not in opts
+    assert opts["maxOffsetsPerTrigger"] == "3000"
+
+
+def test_intake_is_capped_unless_the_caller_lifts_it():
+    assert kafka.source_options("b:1", ["gate"], partitions=8)["maxOffsetsPerTrigger"] == "24000"
+    assert kafka.source_options("b:1", ["gate"], partitions=2, interval=10)["maxOffsetsPerTrigger"] == "2000"
+    assert "maxOffsetsPerTrigger" not in kafka.source_options("b:1", ["gate"], capped=False)
+
+
+def test_a_plain_string_is_one_topic():
+    assert kafka.source_options("b:1", "gate")["subscribe"] == "gate"
 
 
 def test_intake_cap_is_rate_times_interval_times_partitions():

@@ -216,7 +216,64 @@ def test_restart_counts_from_stored_positions_then_commits(spark, tmp_path):
 
     again = run_restart(spark, all_records, root, "g", f"{tmp_path}/out2", commit_time=T0 + dt.timedelta(hours=2))
     assert again.count() == 0
-    assert position_table.versions(spark, root) == [1, 2, 3]
+    assert position_table.versions(spark, root) == (3, 3)
+
+
+def test_a_restart_repeated_after_a_crash_loses_nothing(spark, tmp_path, monkeypatch):
+    source, root = f"{tmp_path}/records", f"{tmp_path}/positions"
+    _write_records(source, 0, ["t,A", "t,B"], partition=0)
+    commits = spark.createDataFrame(
+        [("g", "gate", 0, 0, T0)],
+        "group_id string, topic string, partition int, committed_offset long, commit_time timestamp",
+    )
+    position_table.store_commits(spark, root, commits)
+
+    def crash(*_):
+        raise RuntimeError("stopped before the positions were stored")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(position_table, "store_commits", crash)
+        with pytest.raises(RuntimeError, match="stopped before"):
+            run_restart(spark, spark.read.parquet(source), root, "g", f"{tmp_path}/out1")
+    _write_records(source, 1, ["t,C", "t,D"], partition=0)  # the log grows before the next try
+    runs = [run_restart(spark, spark.read.parquet(source), root, "g", f"{tmp_path}/out{n}") for n in (1, 2)]
+    assert [sorted(map(tuple, run.collect())) for run in runs] == [[("A", 1), ("B", 1)], [("C", 1), ("D", 1)]]
+
+
+def test_positions_can_be_stored_after_a_failed_write(spark, tmp_path):
+    root = f"{tmp_path}/positions"
+    schema = "group_id string, topic string, partition int, committed_offset long, commit_time timestamp"
+    assert position_table.store_commits(spark, root, spark.createDataFrame([("g", "t", 0, 1, T0)], schema)) == 1
+    (tmp_path / "positions" / "version=00000002").mkdir()  # what a failed write leaves
+    later = spark.createDataFrame([("g", "t", 0, 5, T0 + dt.timedelta(hours=1))], schema)
+    assert position_table.store_commits(spark, root, later) == 3
+    assert [r.committed_offset for r in position_table.read_positions(spark, root).collect()] == [5]
+
+
+def test_files_that_land_late_are_counted(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for days, name in ((0, "new"), (8, "old"), (400, "older")):
+        (landing / f"{name}.txt").write_text(f"t,{name}\n")
+        os.utime(landing / f"{name}.txt", (1_700_000_000 - days * 86_400,) * 2)
+    jobs.start_file_count_job(
+        spark, str(landing), f"{tmp_path}/ckpt", f"{tmp_path}/out", available_now=True
+    ).awaitTermination()
+    assert {r.name for r in folders.read_batches(spark, f"{tmp_path}/out").collect()} == {"new", "old", "older"}
+
+
+def test_a_new_checkpoint_on_a_used_folder_is_refused(spark, tmp_path):
+    source, out = f"{tmp_path}/records", f"{tmp_path}/out"
+    _write_records(source, 0, ["t,A"])
+
+    def run(checkpoint):
+        stream = record_file_stream(spark, source, topics="gate")
+        jobs.start_count_job(stream, checkpoint, output_folder=out, available_now=True).awaitTermination()
+
+    run(f"{tmp_path}/first")
+    run(f"{tmp_path}/first")  # a restart has nothing new to read
+    with pytest.raises(StreamingQueryException, match="new output folder"):
+        run(f"{tmp_path}/second")
 
 
 def test_stop_gracefully_waits_for_the_running_batch(spark, tmp_path):
@@ -264,7 +321,7 @@ def test_positions_job_merges_commit_files_as_they_arrive(spark, tmp_path):
     jobs.start_positions_job(stream, root, f"{tmp_path}/ckpt", available_now=True).awaitTermination()
     stored = position_table.read_positions(spark, root)
     assert sorted((r.partition, r.committed_offset) for r in stored.collect()) == [(0, 7), (1, 5)]
-    assert position_table.versions(spark, root) == [1, 2, 3]
+    assert position_table.versions(spark, root) == (3, 3)
 
 
 def test_count_job_reads_only_subscribed_topics_and_can_publish_without_keys(spark, tmp_path):
