@@ -106,7 +106,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     hash of ``doc_id``. Without labels of both kinds there is nothing to learn, and the result
     is the one score that all documents get.
     """
-    rows = documents.select("doc_id", "text", "source", "lang").join(
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang").join(
         labels.select("doc_id", F.col("label").cast("int").alias("label")), "doc_id", "left"
     )
     sizes = rows.agg(F.count("label"), F.count("*") - F.count("label")).first()
@@ -171,5 +171,5 @@ def score_quality(documents: DataFrame, classifiers: tuple[_View, _View] | float
                 scores = [1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (sum(odds) / 2, *odds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, scores)], ["doc_id", "quality", "text_quality", "other_quality"])
 
-    rows = documents.select("doc_id", "text", "source", "lang")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang")
     return rows.mapInArrow(run, "doc_id long, quality double, text_quality double, other_quality double")
