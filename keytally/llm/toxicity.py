@@ -24,7 +24,7 @@ SAMPLE_ROWS = 20_000
 FEATURES = 1024
 _BUCKET_BITS = 22
 _PROMISING = 8192
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 
 _FOLDED = np.arange(1, 257, dtype=np.uint64)
 _FOLDED[ord("A") : ord("Z") + 1] = _FOLDED[ord("a") : ord("z") + 1]

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed together; temporary arrays take about 50 times this.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
