@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keytally.llm.decontamination import find_contamination
 from keytally.llm.exact_dedup import exact_duplicates
 from keytally.llm.near_duplicates import near_duplicate_groups
-from keytally.llm.pieces import decode_pieces, encode_pieces
+from keytally.llm.pieces import encode_pieces
 from keytally.llm.queries import piece_model
 from keytally.llm.storage import stored
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their ``piece_ids``, and whether these decode to the text again."""
-    decoded = decode_pieces(encode_pieces(docs, piece_model()), piece_model())
+    decoded = encode_pieces(docs, piece_model(), decode=True)
     exact = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
     return decoded.withColumn("decodes_exactly", exact).drop("decoded")
 

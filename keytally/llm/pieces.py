@@ -237,48 +237,62 @@ def _slices(texts: pa.Array, chars: int = _SLICE_CHARS) -> Iterator[tuple[int, l
         yield start, held
 
 
-def encode_pieces(documents: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def _encoder(model: str):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _pieces(model).model
+        for batch in batches:
+            for start, texts in _slices(batch.column("text")):
+                ids = pa.array(encoder.encode(texts, num_threads=1), pa.list_(pa.int32()))
+                own = batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([*own.columns, ids], [*own.schema.names, "piece_ids"])
+
+    return encode
+
+
+def _decoder(model: str):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = _pieces(model).model
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                own = batch.slice(start, 500)
+                texts = decoder.decode([x or [] for x in own.column("piece_ids").to_pylist()], num_threads=1)
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.string())], [*own.schema.names, "decoded"])
+
+    return decode
+
+
+def _schema(rows: DataFrame, *added: str) -> str:
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), *added])
+
+
+def encode_pieces(documents: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS, decode: bool = False) -> DataFrame:
     """Add ``piece_ids`` to ``documents``: the ids that the byte-pair model gives to the whole ``text``.
 
     ``model_file`` is a SentencePiece model on the driver, which Spark brings to the executors.
     Texts of more than two ``chunk_chars`` are encoded in parallel chunks. A null or empty text
-    has no ids. A column named ``piece_ids`` is replaced.
+    has no ids. With ``decode`` the text that the ids stand for is added as ``decoded``, by the
+    same Python workers. Columns of these names are replaced.
     """
     spark = documents.sparkSession
     spark.sparkContext.addFile(model_file)
     model = model_file.rstrip("/").rsplit("/", 1)[-1]
-    documents = documents.drop("piece_ids")
+    documents = documents.drop("piece_ids", *(["decoded"] if decode else []))
     giant = F.coalesce(F.length("text") > 2 * chunk_chars, F.lit(False))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _pieces(model).model
-        for batch in batches:
-            for start, texts in _slices(batch.column("text")):
-                ids = pa.array(encoder.encode(texts, num_threads=1), pa.list_(pa.int32()))
-                own = batch.slice(start, len(texts))
-                yield pa.RecordBatch.from_arrays([*own.columns, ids], [*own.schema.names, "piece_ids"])
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoder(model)(_encoder(model)(batches))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    ordinary = documents.where(~giant).mapInArrow(encode, f"{schema}, piece_ids array<int>")
+    added = ["piece_ids array<int>", *(["decoded string"] if decode else [])]
+    ordinary = documents.where(~giant).mapInArrow(both if decode else _encoder(model), _schema(documents, *added))
     giants = documents.where(giant)
     key = F.xxhash64("text").alias("text_key")
     ids = _encode_giants(giants.select(key, "text"), model, chunk_chars)
-    return ordinary.unionByName(giants.select("*", key).join(ids, "text_key").drop("text_key"))
+    giants = giants.select("*", key).join(ids, "text_key").drop("text_key")
+    return ordinary.unionByName(decode_pieces(giants, model_file) if decode else giants)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded`` to ``encoded``: the text of its ``piece_ids``. Null ids give an empty text."""
     encoded.sparkSession.sparkContext.addFile(model_file)
-    model = model_file.rstrip("/").rsplit("/", 1)[-1]
     encoded = encoded.drop("decoded")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _pieces(model).model
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                own = batch.slice(start, 500)
-                texts = decoder.decode([x or [] for x in own.column("piece_ids").to_pylist()], num_threads=1)
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.string())], [*own.schema.names, "decoded"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{schema}, decoded string")
+    return encoded.mapInArrow(_decoder(model_file.rstrip("/").rsplit("/", 1)[-1]), _schema(encoded, "decoded string"))

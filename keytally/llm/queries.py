@@ -12,7 +12,7 @@ from keytally.llm.exact_dedup import exact_duplicates
 from keytally.llm.language_model import fit_language_model, score_texts
 from keytally.llm.main_text import extract_main_text, fit_blocks
 from keytally.llm.near_duplicates import near_duplicate_groups
-from keytally.llm.pieces import decode_pieces, encode_pieces
+from keytally.llm.pieces import encode_pieces
 from keytally.llm.quality import fit_quality, score_quality
 from keytally.llm.repeated_spans import remove_repeated_spans
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
@@ -71,7 +71,7 @@ def piece_model() -> str:
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as piece ids, and the text that they decode to."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(documents, piece_model()), piece_model())
+    decoded = encode_pieces(documents, piece_model(), decode=True)
     return decoded.select(
         "doc_id",
         F.size("piece_ids").alias("n_pieces"),

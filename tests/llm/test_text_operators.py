@@ -51,6 +51,8 @@ def test_encoding_is_the_library_s_own_and_decodes_again(spark, model_file):
     for row in found:
         assert row.piece_ids == model.encode(row.text or "")
         assert row.decoded == (row.text or "").replace("▁", " ")
+    together = encode_pieces(rows, model_file, chunk_chars=200, decode=True).collect()
+    assert sorted(map(str, together)) == sorted(map(str, found))
     assert encode_pieces(rows.limit(0), model_file).count() == 0
 
 
