@@ -50,8 +50,8 @@ class Pieces:
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.in_pieces = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.side_by_side = lru_cache(1 << 20)(lambda a, b: self.merged(a + b) == [a, b])
-        self.whole = lru_cache(1 << 20)(lambda a: len(a) == 1 or a in self.ids and self.merged(a) == [a])
+        self.side_by_side = lru_cache(1 << 16)(lambda a, b: self.merged(a + b) == [a, b])
+        self.whole = lru_cache(1 << 16)(lambda a: len(a) == 1 or a in self.ids and self.merged(a) == [a])
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair encoding of a short text: join the best-scored adjacent pair, leftmost first."""
