@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.llm.words import mixed
+from keytally.llm.storage import stored
+from keytally.llm.words import mixed, portions
 
 NGRAM_BYTES = (5, 6, 7, 8)
 #: Most labelled texts that a classifier is fitted on.
@@ -24,6 +25,7 @@ SAMPLE_ROWS = 20_000
 FEATURES = 1024
 _BUCKET_BITS = 22
 _PROMISING = 8192
+_TASKS = 8
 _SLICE_BYTES = 1 << 18
 
 _FOLDED = np.arange(1, 257, dtype=np.uint64)
@@ -88,7 +90,7 @@ def _present(texts: pa.Array, wanted: np.ndarray) -> Iterator[np.ndarray]:
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of either label each bucket of n-grams occurs."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for batch in batches:
+    for batch in portions(batches):
         labels = batch.column("label").to_numpy()
         for row, begins, hashes in _ngrams(batch.column("text")):
             buckets = [(x >> np.uint64(64 - _BUCKET_BITS)).astype(np.uint32) for x in hashes]
@@ -101,68 +103,106 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "other", "toxic"])
 
 
-def _found_ngrams(wanted: np.ndarray):
+def _ngram_counts(wanted: np.ndarray):
+    """In how many texts of either label each n-gram of the ``wanted`` buckets occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            found = list(_present(batch.column("text"), wanted))
+            ngrams, column = np.unique(np.concatenate(found), return_inverse=True)
+            labels = np.repeat(batch.column("label").to_numpy(), [len(x) for x in found])
+            toxic = np.bincount(column, labels, len(ngrams)).astype(np.int64)
+            other = np.bincount(column, minlength=len(ngrams)) - toxic
+            columns = [pa.array(x) for x in (ngrams.view(np.int64), other, toxic)]
+            yield pa.RecordBatch.from_arrays(columns, ["ngram", "other", "toxic"])
+
+    return run
+
+
+def _held(ngrams: np.ndarray, texts: pa.Array, wanted: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text the places in ``ngrams`` (ascending) of those it holds."""
+    for found in _present(texts, wanted):
+        place = np.searchsorted(ngrams, found)
+        known = place < len(ngrams)
+        known[known] = ngrams[place[known]] == found[known]
+        yield place[known]
+
+
+def _marked(ngrams: np.ndarray):
+    """One bit for each text and each of ``ngrams``: whether the text holds it."""
+    wanted = _buckets(ngrams)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([x.view(np.int64) for x in _present(batch.column("text"), wanted)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), found], ["label", "found"])
+        for batch in portions(batches):
+            marks = np.zeros((len(batch), len(ngrams)), bool)
+            for row, places in enumerate(_held(ngrams, batch.column("text"), wanted)):
+                marks[row, places] = True
+            marks = pa.array([x.tobytes() for x in np.packbits(marks, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), marks], ["label", "marks"])
 
     return run
 
 
-def _fitted(labels: np.ndarray, found: list[np.ndarray], penalty: float = 5.0) -> Classifier:
-    """Choose the n-grams that tell the classes apart best, scale them and fit their weights."""
-    totals = np.array([(labels == 0).sum(), (labels == 1).sum()], float)
-    if not totals.all():
-        share = float(totals[1] > 0)
-        return Classifier(np.zeros(0, np.uint64), np.zeros(0), 8.0 * (2 * share - 1))
-    owners = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    ngrams, column = np.unique(np.concatenate(found).view(np.uint64), return_inverse=True)
-    toxic = np.bincount(column, labels[owners], len(ngrams))
-    other = np.bincount(column, minlength=len(ngrams)) - toxic
-    kept = np.argsort(-np.abs(toxic / totals[1] - other / totals[0]) / np.sqrt(toxic + other + 1), kind="stable")[:FEATURES]
-    kept.sort()
-    ratios = np.log((toxic[kept] + 1) / (totals[1] + 2)) - np.log((other[kept] + 1) / (totals[0] + 2))
-    place = np.full(len(ngrams), -1)
-    place[kept] = np.arange(len(kept))
-    used = place[column] >= 0
-    rows = np.zeros((len(found), len(kept) + 1), np.float32)
-    rows[owners[used], place[column[used]]] = ratios[place[column[used]]]
-    rows[:, -1] = 1
-    penalties = np.append(np.full(len(kept), penalty), 1e-3)
-    weights = np.zeros(len(kept) + 1)
-    for _ in range(10):  # Newton steps on the penalised likelihood
+def _buckets(ngrams: np.ndarray) -> np.ndarray:
+    wanted = np.zeros(1 << _BUCKET_BITS, bool)
+    wanted[ngrams >> np.uint64(64 - _BUCKET_BITS)] = True
+    return wanted
+
+
+def _most_telling(counts: DataFrame, key: str, totals: dict[int, int], most: int) -> list:
+    """The ``most`` rows whose shares of toxic and of other texts differ most for their frequency.
+
+    The counts are summed in a few tasks, because each sends ``most`` rows to the driver.
+    """
+    summed = counts.groupBy(key).agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).coalesce(_TASKS)
+    apart = F.abs(F.col("toxic") / totals[1] - F.col("other") / totals[0])
+    return summed.orderBy((apart / F.sqrt(F.col("toxic") + F.col("other") + 1)).desc(), key).limit(most).collect()
+
+
+def _fitted(labels: np.ndarray, marks: np.ndarray, ratios: np.ndarray, penalty: float = 5.0) -> np.ndarray:
+    """Weights of the n-grams, scaled by ``ratios``, and of the constant: Newton steps on the penalised likelihood."""
+    penalties = np.append(np.full(len(ratios), penalty), 1e-3)
+    weights = np.zeros(len(ratios) + 1)
+    for _ in range(10):
         slope, bend = penalties * weights, np.diag(penalties)
-        for start in range(0, len(rows), 2000):
-            part = rows[start : start + 2000].astype(float)
+        for start in range(0, len(marks), 2000):
+            held = np.unpackbits(marks[start : start + 2000], axis=1, count=len(ratios))
+            part = np.hstack([held * ratios, np.ones((len(held), 1))])
             score = 1 / (1 + np.exp(-np.clip(part @ weights, -30, 30)))
             slope += part.T @ (score - labels[start : start + 2000])
             bend += (part * (score * (1 - score))[:, None]).T @ part
         weights = weights - np.linalg.solve(bend, slope)
-    return Classifier(ngrams[kept], weights[:-1] * ratios, float(weights[-1]))
+    return weights
 
 
 def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Classifier:
     """Fit on ``labelled`` (``text``; ``label`` 1 for toxic, 0 for not; rows with another label are left out).
 
     If there are more than ``sample_rows`` rows, about so many are used, chosen by a hash of
-    their text. Without rows of both kinds the classifier gives every text the one label
-    seen, or 0.
+    all their columns; an id among these keeps copies of a text from being chosen together.
+    The driver gets the chosen n-grams and one bit for each of them and each text. Without
+    rows of both kinds the classifier gives every text the one label seen, or 0.
     """
-    rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
+    rows = labelled.withColumn("label", F.col("label").cast("int")).where("label in (0, 1)")
     share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).coalesce(8)
-    counts = rows.mapInArrow(_bucket_counts, "bucket long, other long, toxic long").groupBy("bucket").agg(
-        F.sum("other").alias("other"), F.sum("toxic").alias("toxic")
-    )
+    chosen = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < int(share * 1_000_000)
+    rows = stored(rows.where(chosen).select("text", "label")).coalesce(_TASKS)
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    apart = F.abs(F.col("toxic") / max(1, totals.get(1, 0)) - F.col("other") / max(1, totals.get(0, 0)))
-    promising = counts.orderBy((apart / F.sqrt(F.col("toxic") + F.col("other") + 1)).desc(), "bucket").limit(_PROMISING)
+    if len(totals) < 2:
+        return Classifier(np.zeros(0, np.uint64), np.zeros(0), 8.0 if 1 in totals else -8.0)
+    counts = rows.mapInArrow(_bucket_counts, "bucket long, other long, toxic long")
     wanted = np.zeros(1 << _BUCKET_BITS, bool)
-    wanted[[r["bucket"] for r in promising.select("bucket").collect()]] = True
-    sample = rows.mapInArrow(_found_ngrams(wanted), "label int, found array<long>").toArrow()
-    found = [x.values.to_numpy() for x in sample["found"]]
-    return _fitted(sample["label"].to_numpy(), found)
+    wanted[[r["bucket"] for r in _most_telling(counts, "bucket", totals, _PROMISING)]] = True
+    counts = rows.mapInArrow(_ngram_counts(wanted), "ngram long, other long, toxic long")
+    found = _most_telling(counts, "ngram", totals, FEATURES)
+    ngrams, other, toxic = (np.array([r[x] for r in found], np.int64) for x in ("ngram", "other", "toxic"))
+    order = np.argsort(ngrams.view(np.uint64))
+    ngrams, other, toxic = ngrams.view(np.uint64)[order], other[order], toxic[order]
+    ratios = np.log((toxic + 1) / (totals[1] + 2)) - np.log((other + 1) / (totals[0] + 2))
+    sample = rows.mapInArrow(_marked(ngrams), "label int, marks binary").toArrow()
+    marks = np.frombuffer(b"".join(sample["marks"].to_pylist()), np.uint8).reshape(len(sample), -1)
+    weights = _fitted(sample["label"].to_numpy(), marks, ratios)
+    return Classifier(ngrams, weights[:-1] * ratios, float(weights[-1]))
 
 
 def score_toxicity(documents: DataFrame, classifier: Classifier) -> DataFrame:
@@ -170,18 +210,13 @@ def score_toxicity(documents: DataFrame, classifier: Classifier) -> DataFrame:
 
     A column of that name is replaced. A null text scores as an empty one.
     """
-    wanted = np.zeros(1 << _BUCKET_BITS, bool)
-    wanted[(classifier.ngrams >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)] = True
+    wanted = _buckets(classifier.ngrams)
     documents = documents.drop("toxicity")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for ngrams in _present(batch.column("text"), wanted):
-                place = np.searchsorted(classifier.ngrams, ngrams)
-                known = place < len(classifier.ngrams)
-                known[known] = classifier.ngrams[place[known]] == ngrams[known]
-                scores.append(classifier.bias + classifier.weights[place[known]].sum())
+        for batch in portions(batches):
+            held = _held(classifier.ngrams, batch.column("text"), wanted)
+            scores = [classifier.bias + classifier.weights[places].sum() for places in held]
             scores = 1 / (1 + np.exp(-np.clip(np.array(scores, float), -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
 

@@ -13,7 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+#: Text in one batch that :func:`portions` makes, unless a single text is longer.
+PORTION_BYTES = 1 << 22
 #: Bytes hashed together; temporary arrays take about 50 times this.
 SLICE_BYTES = 1 << 18
 
@@ -46,6 +49,18 @@ class _Powers:
 _powers = _Powers()
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into shorter ones of at most ``size`` bytes of ``text``, so that copies of them stay small."""
+    for batch in batches:
+        lengths = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread every bit of each value over all 64 bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
