@@ -5,9 +5,13 @@ how often the word occurs, and a uniform share for words never seen. The mixture
 depend on how frequent the context is; they are learned by expectation-maximisation on
 counts from which the predicted word itself is held out, so a word seen once counts as new.
 
-Counts cover the whole training text and stay distributed. What each task holds is bounded
-by shares of the corpus: at most ``n`` words can make up one token in ``n``. Rarer words are
-looked up in a join, and pairs rarer than their share fall back to the word estimate.
+Counts of words and pairs cover the whole training text and stay distributed. What each task
+holds is bounded by shares of the corpus: at most ``n`` words can make up one token in ``n``.
+Rarer words and pairs are looked up in joins.
+
+A pair's part in a score is a gain: how much likelier the pair count makes the word than the
+other two estimates alone. It depends on nothing but the pair, and pairs never seen have none,
+so that a join with the pairs seen in training completes the scores.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.llm.storage import stored
-from keytally.llm.words import Words, hashed_words
+from keytally.llm.words import Words, hashed_words, mixed
 
 #: A word (a pair) is held by every task if it is at least one token in so many.
 COMMON_WORDS = 1 << 21
@@ -30,25 +34,34 @@ _END = np.uint64(0)
 _FLUSH = 1 << 22
 
 
+#: Pairs of two common words are their places, ``context << 32 | word``; others are negative hashes.
+_HASHED = np.uint64(1 << 63)
+_PAIR = ("pair", "context", "word", "n_context", "n_word")
+_PAIR_FIELDS = ", ".join(f"{name} long" for name in _PAIR)
+#: Bins of pairs by the sizes of context, pair and word, for learning the weights.
+_BINS = (66, 132, 132)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``words`` (ascending hashes) and ``pairs`` (``context << 32 | word`` as places in ``words``).
+    """``words`` (ascending hashes) are common; ``pairs`` (ascending) are common ones with their ``gains``.
 
     ``weights[b]`` holds the shares of pair, word and uniform estimate for contexts seen at
-    least ``2 ** (b - 1)`` times; bucket 0 is for contexts that are not common. ``rest`` is the
-    part of a context's tokens that is in no common pair; the word estimate shares it out.
-    ``counts`` has every training word (``word``, ``n``).
+    least ``2 ** (b - 1)`` times; bucket 0 is for contexts never seen. ``counts`` has every
+    training word (``word``, ``n``), ``pair_counts`` every pair (``pair``, ``n``, ``n_context``,
+    ``n_word``; the last two are 0 where ``pair`` names places in ``words``).
     """
 
     words: np.ndarray
     word_counts: np.ndarray
     pairs: np.ndarray
-    pair_counts: np.ndarray
-    rest: np.ndarray
+    gains: np.ndarray
     weights: np.ndarray
     tokens: int
     distinct: int
     counts: DataFrame
+    pair_counts: DataFrame
+    common_words: int
 
 
 def _buckets(counts: np.ndarray) -> np.ndarray:
@@ -69,25 +82,45 @@ def _places(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(values[place] == wanted, place, -1)
 
 
-def _contexts(places: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
-    before = np.concatenate(([end], places[:-1]))
-    before[offsets[:-1]] = end  # a text begins where another could have ended
-    return before
-
+def _pairs(hashes: np.ndarray, places: np.ndarray, word_counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's context as a place, its pair, and rows of ``_PAIR`` for pairs with a rare word.
 
-def _counted(name: str, keys_of):
-    """Count keys in each task before they are shuffled; ``keys_of`` gives those of some words."""
+    The rows have a count of 0 for a word that is to be looked up. In place of a common word they
+    name the pair, which finds nothing, so that no task of the join gets all pairs of that word.
+    """
+    before = np.concatenate(([end], places[:-1]))  # a text begins where another has ended
+    pairs = before << 32 | places
+    rare = np.flatnonzero((before < 0) | (places < 0))
+    context, word = np.concatenate(([_END], hashes[:-1]))[rare], hashes[rare]
+    pairs[rare] = (mixed(mixed(context) + word) | _HASHED).view(np.int64)
+    own, before_own, places_own = pairs[rare], before[rare], places[rare]
+    counts = np.append(word_counts, 0)
+    return before, pairs, np.stack([
+        own,
+        np.where(before_own < 0, context.view(np.int64), own),
+        np.where(places_own < 0, word.view(np.int64), own),
+        counts[before_own],
+        counts[places_own],
+    ])
+
+
+def _counted(names: tuple[str, ...], keys_of):
+    """Count keys in each task before they are shuffled; ``keys_of`` gives those of some words.
+
+    A key is a column of the array that ``keys_of`` returns, and the first row tells keys apart.
+    """
 
     def batch(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], [name, "n"])
+        keys = np.concatenate(parts, axis=1)
+        _, first, counts = np.unique(keys[0], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in keys), pa.array(counts)], [*names, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for texts in batches:
             for words in hashed_words(texts.column(0), fold_case=True):
                 parts.append(keys_of(words))
-                held += len(parts[-1])
+                held += parts[-1].size
                 if held >= _FLUSH:
                     yield batch(parts)
                     parts, held = [], 0
@@ -97,6 +130,27 @@ def _counted(name: str, keys_of):
     return run
 
 
+def _looked_up(pairs: DataFrame, rare: DataFrame) -> DataFrame:
+    """Fill in ``n_context`` and ``n_word`` where they are 0; words never seen keep that."""
+    for name in ("context", "word"):
+        found = rare.select(F.col("word").alias(name), F.col("n").alias("found"))
+        n = F.when(F.col(f"n_{name}") > 0, F.col(f"n_{name}")).otherwise(F.coalesce("found", F.lit(0)))
+        pairs = pairs.join(found, name, "left").withColumn(f"n_{name}", n).drop(name, "found")
+    return pairs
+
+
+def _pair_sizes(batch: pa.RecordBatch, word_counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pairs with how often they, their contexts and their words occur; ``word_counts`` ends with a 0."""
+    pair, n, n_context, n_word = (batch.column(x).to_numpy() for x in ("pair", "n", "n_context", "n_word"))
+    common = pair >= 0
+    return (
+        pair,
+        n,
+        np.where(common, word_counts[np.where(common, pair >> 32, -1)], n_context),
+        np.where(common, word_counts[np.where(common, pair & 0xFFFFFFFF, -1)], n_word),
+    )
+
+
 def _mixture(estimates: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Weights of the columns of ``estimates`` that make events seen ``times`` most likely."""
     weights = np.full(estimates.shape[1], 1 / estimates.shape[1])
@@ -109,70 +163,76 @@ def _mixture(estimates: np.ndarray, times: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _learned_weights(pair_counts: DataFrame, word_counts, tokens: int, distinct: int) -> np.ndarray:
+    """The mixture for each size of context, from all pairs without the token that is predicted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.append(word_counts.value, 0)
+        sums = np.zeros((3, np.prod(_BINS)))
+        for batch in batches:
+            _, n, n_context, n_word = _pair_sizes(batch, counts)
+            halves = [np.round(2 * np.log2(x)).astype(np.int64) for x in (n, n_word)]
+            bins = np.ravel_multi_index((_buckets(n_context), *halves), _BINS)
+            np.add.at(sums[0], bins, n)
+            np.add.at(sums[1], bins, n * ((n - 1) / np.maximum(n_context - 1, 1)))
+            np.add.at(sums[2], bins, n * ((n_word - 1) / max(1, tokens - 1)))
+        used = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *sums[:, used])], ["bin", "n", "by_pair", "by_word"])
+
+    found = pair_counts.mapInArrow(run, "bin long, n double, by_pair double, by_word double")
+    found = found.groupBy("bin").agg(*(F.sum(x).alias(x) for x in ("n", "by_pair", "by_word"))).toArrow()
+    bins, times, by_pair, by_word = (x.to_numpy() for x in found.columns)
+    weights = np.zeros((_BINS[0], 3))
+    weights[0, 2] = 1
+    if len(bins):
+        buckets = np.unravel_index(bins, _BINS)[0]
+        estimates = np.column_stack([by_pair / times, by_word / times, np.full(len(bins), 1 / (distinct + 1))])
+        weights[0, 1:] = _mixture(estimates[:, 1:], times)
+        for bucket in np.unique(buckets):
+            weights[bucket] = _mixture(estimates[buckets == bucket], times[buckets == bucket])
+    return weights
+
+
+def _gains(sizes: tuple[np.ndarray, ...], weights: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
+    _, n, n_context, n_word = sizes
+    by_pair, by_word, new = weights[_buckets(n_context)].T
+    return np.log10(1 + by_pair * n / n_context / (by_word * n_word / tokens + new / (distinct + 1)))
+
+
 def fit_language_model(texts: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS) -> LanguageModel:
     """Learn from every ``text`` of ``texts``. Null texts count as empty ones: each has just an end."""
     sc = texts.sparkSession.sparkContext
     texts = texts.select(F.col("text").cast("string").alias("text"))
     counts = stored(
-        texts.mapInArrow(_counted("word", lambda words: _tokens(words)[0]), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        texts.mapInArrow(_counted(("word",), lambda words: _tokens(words)[0][None]), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     )
-    tokens, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
+    tokens, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
     common = counts.where(F.col("n") * common_words >= tokens).toArrow()
     words, word_counts = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(words)
     words, word_counts = words[order], word_counts[order]
     end = int(_places(words, np.array([_END]))[0])
-    shared = sc.broadcast(words)
-
-    def pair_keys(own: Words) -> np.ndarray:
-        hashes, offsets = _tokens(own)
-        places = _places(shared.value, hashes)
-        before = _contexts(places, offsets, end)
-        known = (places >= 0) & (before >= 0)
-        return before[known] << 32 | places[known]
-
-    frequent = (
-        texts.mapInArrow(_counted("pair", pair_keys), "pair long, n long")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") * common_pairs >= tokens)
-        .toArrow()
-    )
-    pairs, pair_counts = frequent["pair"].to_numpy(), frequent["n"].to_numpy()
-    order = np.argsort(pairs)
-    pairs, pair_counts = pairs[order], pair_counts[order]
-    context, word = pairs >> 32, pairs & 0xFFFFFFFF
-    in_pairs = np.bincount(context, pair_counts, len(words))
-    rest = 1 - in_pairs / np.maximum(word_counts, 1)
-
-    # Tokens outside common pairs, by how often their word occurs.
-    rare = counts.where(F.col("n") * common_words < tokens).groupBy(F.round(F.log2("n") * 16).alias("size")).agg(
-        F.sum("n").alias("n"), F.avg("n").alias("mean")
-    )
-    rare = [(r["n"], r["mean"]) for r in rare.collect()]
-    times = np.append(word_counts - np.bincount(word, pair_counts, len(words)), [n for n, _ in rare])
-    sizes = np.append(word_counts, [mean for _, mean in rare])
-    bins = np.round(np.log2(np.maximum(sizes, 1)) * 16).astype(np.int64)
-    weight = np.bincount(bins, times)
-    sizes = np.bincount(bins, times * sizes)[weight > 0] / weight[weight > 0]
-    times = weight[weight > 0] / max(1, weight.sum())
-    alone = (sizes - 1) / max(1, tokens - 1)  # without the token itself
-    uniform = 1 / (distinct + 1)
-
-    buckets, pair_buckets = _buckets(word_counts), _buckets(word_counts)[context]
-    weights = np.zeros((66, 3))
-    weights[0, 1:] = _mixture(np.column_stack([alone, np.full(len(alone), uniform)]), times) if tokens else (0, 1)
-    for bucket in np.unique(buckets):
-        own, mine = pair_buckets == bucket, buckets == bucket
-        left = word_counts[mine].sum() - in_pairs[mine].sum()
-        share = left / word_counts[mine].sum()
-        by_word = (word_counts[word[own]] - 1) / max(1, tokens - 1)
-        by_pair = (pair_counts[own] - 1) / np.maximum(word_counts[context[own]] - 1, 1) + rest[context[own]] * by_word
-        estimates = np.column_stack(
-            [np.append(by_pair, share * alone), np.append(by_word, alone), np.full(own.sum() + len(alone), uniform)]
-        )
-        weights[bucket] = _mixture(estimates, np.append(pair_counts[own], left * times))
-    return LanguageModel(words, word_counts, pairs, pair_counts, rest, weights, int(tokens), int(distinct), counts)
+    shared, shared_counts = sc.broadcast(words), sc.broadcast(word_counts)
+
+    def held_pairs(own: Words) -> np.ndarray:
+        hashes, _ = _tokens(own)
+        _, pairs, rare = _pairs(hashes, _places(shared.value, hashes), shared_counts.value, end)
+        keys = np.zeros((len(_PAIR), len(pairs)), np.int64)
+        keys[0] = pairs
+        keys[:, pairs < 0] = rare
+        return keys
+
+    found = stored(texts.mapInArrow(_counted(_PAIR, held_pairs), f"{_PAIR_FIELDS}, n long").groupBy(*_PAIR).agg(F.sum("n").alias("n")))
+    rare = stored(_looked_up(found.where("pair < 0"), counts.where(F.col("n") * common_words < tokens)))
+    pair_counts = found.where("pair >= 0").select(rare.columns).union(rare)
+    weights = _learned_weights(pair_counts, shared_counts, tokens, distinct)
+
+    frequent = found.where(F.col("n") * common_pairs >= tokens).where("pair >= 0").select(rare.columns).toArrow().combine_chunks()
+    frequent = pa.RecordBatch.from_arrays([pa.array(x.to_numpy()) for x in frequent.columns], frequent.column_names)
+    sizes = _pair_sizes(frequent, np.append(word_counts, 0))
+    order = np.argsort(sizes[0])
+    gains = _gains(sizes, weights, tokens, distinct)
+    return LanguageModel(words, word_counts, sizes[0][order], gains[order], weights, tokens, distinct, counts, pair_counts, common_words)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -182,64 +242,77 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     (those seen in training), ``base_score`` (smoothed word counts alone) and ``score``, both
     log10 probabilities of the text. A null text is an empty one.
     """
-    total = model.tokens + 0.5 * (model.distinct + 1)
-    uniform = 1 / (model.distinct + 1)
-    held = documents.sparkSession.sparkContext.broadcast(
-        (model.words, model.word_counts, model.pairs, model.pair_counts, model.rest, model.weights)
-    )
-    tokens = max(1, model.tokens)
+    weights, distinct, tokens = model.weights, model.distinct, max(1, model.tokens)
+    total = model.tokens + 0.5 * (distinct + 1)
+    held = documents.sparkSession.sparkContext.broadcast((model.words, model.word_counts, model.pairs, model.gains))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, word_counts, pairs, pair_counts, rest, weights = held.value
+        words, word_counts, pairs, gains = held.value
         end = int(_places(words, np.array([_END]))[0])
         buckets = np.append(_buckets(word_counts), 0)  # the last entry is for places of -1
-        rest, word_counts = np.append(rest, 0.0), np.append(word_counts, 0)
+        counts, gains = np.append(word_counts, 0), np.append(gains, 0.0)
         for batch in batches:
             for own in hashed_words(batch.column(1), fold_case=True):
                 hashes, offsets = _tokens(own)
                 places = _places(words, hashes)
-                before = _contexts(places, offsets, end)
-                by_pair, by_word, new = weights[buckets[before]].T
-                per_count = (by_pair * rest[before] + by_word) / tokens
-                together = _places(pairs, np.where((before >= 0) & (places >= 0), before << 32 | places, -1))
-                seen = np.where(together >= 0, pair_counts[together] if len(pairs) else 0, 0)
-                chance = by_pair * seen / np.maximum(word_counts[before], 1) + per_count * word_counts[places] + new * uniform
+                before, keys, rare = _pairs(hashes, places, word_counts, end)
+                _, by_word, new = weights[buckets[before]].T
+                together = _places(pairs, keys)
                 common = places >= 0
-                logs = np.where(common, np.log10(np.maximum(chance, 1e-300)), 0)
-                base = np.where(common, np.log10((word_counts[places] + 0.5) / total), 0)
-                rare = np.flatnonzero(~common)
-                ends = pa.array(np.searchsorted(rare, offsets).astype(np.int32))
-                lists = [
-                    pa.ListArray.from_arrays(ends, pa.array(x))
-                    for x in (hashes[rare].view(np.int64), per_count[rare].astype(np.float32), (new[rare] * uniform).astype(np.float32))
-                ]
+                chance = by_word * counts[places] / tokens + new / (distinct + 1)
+                logs = np.where(keys >= 0, np.log10(np.maximum(chance, 1e-300)) + gains[together], 0)
+                base = np.where(common, np.log10((counts[places] + 0.5) / total), 0)
                 sums = [pa.array(np.add.reduceat(x, offsets[:-1])) for x in (common.astype(np.int64), base, logs)]
+                lists = []
+                for places_of, values in (
+                    (np.flatnonzero((keys >= 0) & (together < 0)), lambda at: pa.array(keys[at])),
+                    (np.flatnonzero(keys < 0), lambda _: pa.StructArray.from_arrays([pa.array(x) for x in rare], list(_PAIR))),
+                ):
+                    ends = pa.array(np.searchsorted(places_of, offsets).astype(np.int32))
+                    lists.append(pa.ListArray.from_arrays(ends, values(places_of)))
                 ids = batch.column(0).slice(own.first_row, len(own))
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(np.diff(offsets)), *sums, *lists],
-                    ["doc_id", "n_tokens", "common", "common_base", "common_score", "words", "per_count", "new"],
+                    ["doc_id", "n_tokens", "common", "common_base", "common_score", "pairs", "rare"],
                 )
 
-    schema = "doc_id long, n_tokens long, common long, common_base double, common_score double, words array<long>, per_count array<float>, new array<float>"
+    def with_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, word_counts, pairs, _ = held.value
+        word_counts = np.append(word_counts, 0)
+        for batch in batches:
+            sizes = _pair_sizes(batch, word_counts)
+            looked_up = _places(pairs, sizes[0]) < 0
+            gains = _gains(sizes, weights, tokens, distinct).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(x[looked_up]) for x in (sizes[0], gains)], ["pair", "gain"])
+
+    schema = (
+        "doc_id long, n_tokens long, common long, common_base double, common_score double, "
+        f"pairs array<long>, rare array<struct<{_PAIR_FIELDS}>>"
+    )
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
-    rare = rows.select("row", F.explode(F.arrays_zip("words", "per_count", "new")).alias("w")).select("row", F.col("w.words").alias("word"), "w.per_count", "w.new")
-    n = F.coalesce("n", F.lit(0))
-    chance = F.col("per_count").cast("double") * n + F.col("new").cast("double")
-    sums = (
-        rare.join(model.counts, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("known"),
-            F.sum(F.log10((n + 0.5) / total)).alias("base"),
-            F.sum(F.log10(F.greatest(chance, F.lit(1e-300)))).alias("rare_score"),
-        )
+
+    # Tokens with a rare word in their pair: what is known of them without the pair.
+    rare = rows.select("row", F.explode("rare").alias("r")).select("row", "r.*").withColumn("common", F.col("n_word") > 0)
+    rare = _looked_up(rare, model.counts.where(F.col("n") * model.common_words < model.tokens))
+    bucket = F.when(F.col("n_context") > 0, F.floor(F.log2("n_context")) + 1).otherwise(0).cast("int")
+    by_word, new = (F.get(F.array(*map(F.lit, map(float, weights[:, i]))), bucket) for i in (1, 2))
+    chance = by_word * F.col("n_word") / tokens + new / (distinct + 1)
+    own = F.when(~F.col("common"), F.log10((F.col("n_word") + 0.5) / total))
+    rare_sums = rare.groupBy("row").agg(
+        F.count_if(~F.col("common") & (F.col("n_word") > 0)).alias("known"),
+        F.sum(own).alias("base"),
+        F.sum(F.log10(F.greatest(chance, F.lit(1e-300)))).alias("rare_score"),
     )
+
+    sought = rows.select("row", F.explode(F.concat("pairs", "rare.pair")).alias("pair"))
+    gains = model.pair_counts.mapInArrow(with_gains, "pair long, gain float")
+    gained = sought.join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("gain"))
     zero = F.lit(0.0)
-    return rows.drop("words", "per_count", "new").join(sums, "row", "left").select(
+    return rows.drop("pairs", "rare").join(rare_sums, "row", "left").join(gained, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (F.col("common_base") + F.coalesce("base", zero)).alias("base_score"),
-        (F.col("common_score") + F.coalesce("rare_score", zero)).alias("score"),
+        (F.col("common_score") + F.coalesce("rare_score", zero) + F.coalesce("gain", zero)).alias("score"),
     )

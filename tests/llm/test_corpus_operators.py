@@ -117,8 +117,32 @@ def test_language_model_chances_add_up_to_one(spark, corpus):
     model = fit_language_model(_table(spark, corpus), common_words=400, common_pairs=300)
     for bucket in np.unique(model.weights[model.weights.sum(axis=1) > 0], axis=0):
         assert bucket.sum() == pytest.approx(1)
-    kept = np.bincount(model.pairs >> 32, model.pair_counts, len(model.words)) / model.word_counts
-    assert kept + model.rest == pytest.approx(np.ones(len(model.words)))
+    seen = Counter()
+    for row in model.pair_counts.where("pair >= 0").collect():
+        seen[row.pair >> 32] += row.n
+    assert all(n <= model.word_counts[place] for place, n in seen.items())
+    assert model.pair_counts.agg({"n": "sum"}).first()[0] == model.tokens
     vocabulary = sorted({w for _, text in corpus for w in _words((text or "").lower())})
     texts = spark.createDataFrame(list(enumerate([*vocabulary, "never-seen", ""])), "doc_id long, text string")
     assert 0 < sum(10**row.score for row in score_texts(texts, model).collect()) <= 1
+
+
+def test_language_model_scores_use_every_pair(spark, corpus):
+    """However few words and pairs the tasks hold, scores come from all pair counts."""
+    table = _table(spark, corpus)
+    texts = {i: [None, *_words((text or "").lower()), None] for i, text in corpus}
+    words, pairs = Counter(), Counter()
+    for i, own in texts.items():
+        if i % 3:
+            words.update(own[1:])
+            pairs.update(zip(own, own[1:]))
+    for common in ({}, {"common_words": 400, "common_pairs": 300}, {"common_words": 1, "common_pairs": 1}):
+        model = fit_language_model(table.where("doc_id % 3 > 0"), **common)
+        assert model.pair_counts.count() == len(pairs)
+        for row in score_texts(table, model).collect():
+            score = 0
+            for before, word in zip(texts[row.doc_id], texts[row.doc_id][1:]):
+                by_pair, by_word, new = model.weights[words[before].bit_length()]
+                chance = by_pair * pairs[before, word] / max(1, words[before]) + by_word * words[word] / model.tokens
+                score += math.log10(chance + new / (model.distinct + 1))
+            assert row.score == pytest.approx(score, rel=1e-5)
