@@ -1,14 +1,16 @@
-"""Benchmark passages inside documents, found with one automaton over all of them.
+"""Benchmark passages inside documents, found with an automaton.
 
 Texts are compared by their words: runs of letters and digits, A-Z as a-z. Every run of
 thirteen words of a benchmark item is a pattern; an Aho-Corasick automaton over all patterns
-passes over each document once. Places are mapped back to the original text.
+passes over each document once. A benchmark too large for one automaton is cut into parts, and
+each has its own pass. Places are mapped back to the original text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -16,10 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.llm.storage import stored
+
 WINDOW_WORDS = 13
 #: Most characters of benchmark text in one automaton, which takes some 2 KB of memory for each 10.
 BENCHMARK_CHARS = 4_000_000
 
+_ADDED = "n_words long, n_hit long, hit_items array<string>, hit_places array<struct<start: long, end: long>>"
+_NAMES = ("n_words", "n_hit", "hit_items", "hit_places")
+_TYPES = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+_ROW = "_contamination_row"
+_STRETCHES = "_contamination_stretches"
+_ITEMS = "_contamination_items"
+
 _WORD_BYTES = bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
 _NORMAL = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b in _WORD_BYTES else 0x20 for b in range(256)
@@ -53,14 +64,112 @@ def _automaton(windows: dict[str, set[str]]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _places(blanked: bytes, hit: np.ndarray) -> list[dict[str, int]]:
-    """Stretches of hit words as code point offsets into the original text."""
+def _stretches(automaton: ahocorasick.Automaton, normal: str) -> tuple[np.ndarray, set[str]]:
+    """First word and end of each stretch of words inside patterns, and the items of these patterns."""
+    found = list(automaton.iter(normal)) if len(automaton) else []
+    if not found:
+        return np.zeros((0, 2), np.int64), set()
+    blanks = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
+    ends = np.searchsorted(blanks, [end for end, _ in found])
+    starts = ends - [length for _, (length, _) in found]
+    return _united(np.column_stack([starts, ends]), len(blanks) - 1), {item for _, (_, items) in found for item in items}
+
+
+def _united(stretches: np.ndarray, n_words: int) -> np.ndarray:
+    """The stretches with those that overlap or touch made one, in order."""
+    change = np.zeros(n_words + 1, np.int64)
+    np.add.at(change, stretches[:, 0], 1)
+    np.add.at(change, stretches[:, 1], -1)
+    hit = (np.cumsum(change)[:-1] > 0).astype(np.int8)
+    return np.flatnonzero(np.diff(np.concatenate(([0], hit, [0])))).reshape(-1, 2)
+
+
+def _places(blanked: bytes, stretches: np.ndarray) -> list[dict[str, int]]:
+    """Stretches of words as code point offsets into the original text."""
     data = np.frombuffer(blanked, np.uint8)
     inside = np.concatenate(([False], data != 0x20, [False]))
     starts, ends = (np.flatnonzero(x) for x in (inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]))
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0]))))
     points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-    return [{"start": int(points[starts[a]]), "end": int(points[ends[b - 1] + 1])} for a, b in zip(edges[::2], edges[1::2])]
+    return [{"start": int(points[starts[a]]), "end": int(points[ends[b - 1] + 1])} for a, b in stretches]
+
+
+def _result(blanked: bytes, n_words: int, stretches: np.ndarray, items: set[str]) -> tuple:
+    if not len(stretches):
+        return n_words, 0, [], []
+    return n_words, int(np.diff(stretches).sum()), sorted(items), _places(blanked, stretches)
+
+
+def _with_results(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+    columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 4, _TYPES)]
+    return pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *_NAMES])
+
+
+def _pieces(text: str, length: int, chars: int) -> Iterator[str]:
+    """Cut a text into pieces of about ``chars`` that have the same windows of ``length`` words."""
+    words = [word.decode("utf-8", "surrogatepass") for word in _normal(text)[0].split()]
+    sizes = np.cumsum([0, *(len(word) + 1 for word in words)])
+    start, last = 0, len(words) - length
+    while start <= max(0, last):
+        end = max(start + length, int(np.searchsorted(sizes, sizes[start] + chars, "right")) - 1)
+        yield " ".join(words[start:end])
+        start = end - length + 1
+
+
+def _parts(items: DataFrame, length: int, chars: int) -> Iterator[list[tuple[str, str]]]:
+    """All items in lists of at most ``chars``, unless a single window is longer."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(*(column.to_pylist() for column in batch.columns)):
+                pieces = list(_pieces(text, length, chars))
+                yield pa.RecordBatch.from_arrays([pa.array([item] * len(pieces), pa.string()), pa.array(pieces, pa.string())], ["item_id", "text"])
+
+    pieces = stored(items.mapInArrow(cut, "item_id string, text string").withColumn("piece", F.monotonically_increasing_id()))
+    sizes = pieces.select("piece", F.length("text").alias("size")).toArrow().sort_by("piece")
+    numbers, ends = sizes["piece"].to_numpy(), np.cumsum(sizes["size"].to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(numbers):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + chars, "right")))
+        yield [tuple(r) for r in pieces.where(F.col("piece").between(int(numbers[start]), int(numbers[end - 1]))).select("item_id", "text").collect()]
+        start = end
+
+
+def _find_in_parts(documents: DataFrame, parts: Iterator[list[tuple[str, str]]], length: int, schema: str) -> DataFrame:
+    """Pass over the documents once for each part, then unite what the passes found in a document."""
+    context = documents.sparkSession.sparkContext
+    documents = stored(documents.withColumn(_ROW, F.monotonically_increasing_id()))
+
+    def hits(part: list[tuple[str, str]]) -> DataFrame:
+        windows = context.broadcast(dict(_windows(part, length)))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = _automaton(windows.value)
+            for batch in batches:
+                found = [(row.as_py(), *_stretches(automaton, _normal(text.as_py())[1])) for row, text in zip(*batch.columns)]
+                found = [(row, stretches.ravel().tolist(), list(items)) for row, stretches, items in found if items]
+                kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()))
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*found) if found else [[]] * 3, kinds)]
+                yield pa.RecordBatch.from_arrays(columns, [_ROW, _STRETCHES, _ITEMS])
+
+        found = stored(documents.select(_ROW, "text").mapInArrow(scan, f"{_ROW} long, {_STRETCHES} array<long>, {_ITEMS} array<string>"))
+        windows.unpersist()
+        return found
+
+    found = reduce(DataFrame.union, map(hits, parts))
+    found = found.groupBy(_ROW).agg(*(F.flatten(F.collect_list(x)).alias(x) for x in (_STRETCHES, _ITEMS)))
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, stretches, items in zip(*(batch.column(x) for x in ("text", _STRETCHES, _ITEMS))):
+                blanked, normal = _normal(text.as_py())
+                n_words = normal.count(" ") - 1
+                stretches = np.array(stretches.as_py() or [], np.int64).reshape(-1, 2)
+                rows.append(_result(blanked, n_words, _united(stretches, n_words), set(items.as_py() or [])))
+            yield _with_results(batch.drop_columns([_STRETCHES, _ITEMS]), rows)
+
+    return documents.join(found, _ROW, "left").drop(_ROW).mapInArrow(unite, schema)
 
 
 def find_contamination(
@@ -74,19 +183,18 @@ def find_contamination(
     with fewer words than a window is one pattern as a whole. Null texts have no words; items
     without ``item_id`` are left out.
 
-    The automaton goes to every task. A benchmark of more than ``benchmark_chars`` is refused:
-    pass it in parts.
+    The automaton goes to every task. A benchmark of more than ``benchmark_chars`` is searched for
+    in parts of at most that size, with a pass over the documents for each.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where(
         "item_id is not null and text is not null"
     )
+    documents = documents.drop(*_NAMES)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), _ADDED])
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > benchmark_chars:
-        raise ValueError(f"the benchmark has {size} characters; pass parts of at most {benchmark_chars}")
+        return _find_in_parts(documents, _parts(items, window_words, benchmark_chars), window_words, schema)
     windows = documents.sparkSession.sparkContext.broadcast(dict(_windows([tuple(r) for r in items.collect()], window_words)))
-    documents = documents.drop("n_words", "n_hit", "hit_items", "hit_places")
-    added = "n_words long, n_hit long, hit_items array<string>, hit_places array<struct<start: long, end: long>>"
-    types = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(windows.value)
@@ -94,21 +202,7 @@ def find_contamination(
             rows = []
             for text in batch.column("text"):
                 blanked, normal = _normal(text.as_py())
-                n_words = normal.count(" ") - 1
-                found = list(automaton.iter(normal)) if len(automaton) else []
-                if not found:
-                    rows.append((n_words, 0, [], []))
-                    continue
-                blanks = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
-                ends = np.searchsorted(blanks, [end for end, _ in found])
-                change = np.zeros(n_words + 1, np.int64)
-                np.add.at(change, ends, -1)
-                np.add.at(change, ends - [length for _, (length, _) in found], 1)
-                hit = (np.cumsum(change)[:-1] > 0).astype(np.int8)
-                hit_items = sorted({item for _, (_, items) in found for item in items})
-                rows.append((n_words, int(hit.sum()), hit_items, _places(blanked, hit)))
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 4, types)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "n_words", "n_hit", "hit_items", "hit_places"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(scan, ", ".join(filter(None, (schema, added))))
+                rows.append(_result(blanked, normal.count(" ") - 1, *_stretches(automaton, normal)))
+            yield _with_results(batch, rows)
+
+    return documents.mapInArrow(scan, schema)

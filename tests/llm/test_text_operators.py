@@ -128,8 +128,10 @@ def test_benchmark_windows_are_found_where_they_are(spark):
     place = found[1].hit_places[0]
     assert re.findall(r"\w+", documents[0][1][place.start : place.end].lower()) == item.split()
     assert find_contamination(rows, benchmark.limit(0)).agg({"n_hit": "sum"}).first()[0] == 0
-    with pytest.raises(ValueError, match="pass parts"):
-        find_contamination(rows, benchmark, benchmark_chars=10)
+    for chars in (10, 80):  # the benchmark is searched for in parts, the first item's windows among several
+        parts = find_contamination(rows, benchmark, benchmark_chars=chars)
+        assert parts.columns == find_contamination(rows, benchmark).columns
+        assert {row.doc_id: row for row in parts.collect()} == found
 
 
 def test_quality_is_learned_from_both_sides(spark):
