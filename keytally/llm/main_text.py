@@ -9,6 +9,7 @@ article's.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -84,9 +85,12 @@ _INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 _ALONE = frozenset("area base col embed hr input link meta param source track".split())
+#: What these hold is no text of the page; without an end tag they hold nothing.
+_HIDDEN_TAGS = frozenset("noscript template select button svg iframe object audio video canvas".split())
+_HIDDEN = re.compile(rf"<(?:{'|'.join(sorted(_HIDDEN_TAGS))})[\s/>]", re.IGNORECASE)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object|audio|video|canvas)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)(?=[\s/>])[^>]*+(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-zA-Z/!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
@@ -101,6 +105,22 @@ def _names(attributes: str) -> set[str]:
     return {name for found in _NAMED.findall(attributes) for name in re.split(r"[^a-z0-9]+", "".join(found).lower())}
 
 
+def _hidden_ends(html: str) -> dict[int, int]:
+    """Where each hidden element begins and ends; one without an end tag of its own is left out."""
+    ends: dict[int, int] = {}
+    starts = defaultdict(list)
+    for found in _MARKUP.finditer(html) if _HIDDEN.search(html) else ():
+        tag = (found[3] or "").lower()
+        if tag not in _HIDDEN_TAGS:
+            continue
+        if not found[2]:
+            if not found[4].endswith("/"):
+                starts[tag].append(found.start())
+        elif starts[tag]:
+            ends[starts[tag].pop()] = found.end()
+    return ends
+
+
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """A page's text blocks in order, and a row of ``FEATURES`` for each."""
     texts, rows = [], []
@@ -126,13 +146,19 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
             words_linked += len(text.split())
 
     place = 0
+    hidden = _hidden_ends(html)
     for found in _MARKUP.finditer(html):
+        if found.start() < place:  # in a hidden element
+            continue
         if found.start() > place:
             add(html[place : found.start()])
         place = found.end()
         closing, tag, attributes = found[2], (found[3] or "").lower(), found[4]
         if not tag:
             continue
+        if tag in _HIDDEN_TAGS:
+            place = hidden.get(found.start(), place)
+            continue
         if tag in _INLINE:
             if tag == "a":
                 linked = not closing

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from keytally.llm.decontamination import find_contamination
-from keytally.llm.main_text import extract_main_text, fit_blocks
+from keytally.llm.main_text import extract_main_text, fit_blocks, text_blocks
 from keytally.llm.pieces import Chunk, Pieces, decode_pieces, edge_states, encode_pieces
 from keytally.llm.quality import fit_quality, score_quality
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
@@ -72,6 +72,19 @@ def test_main_text_is_the_article_s(spark):
     assert found == {i: text for i, _, text in pages}
 
 
+@pytest.mark.parametrize(
+    "html, expected",
+    [
+        ("<p>one <svg class='a'/>two<p>three <svg><title/><text>no</text></svg>four", ["one two", "three four"]),
+        ("<p>one<video-player src=a>two</video-player><p>three", ["one", "two", "three"]),
+        ("<p>one <button>two<p>three <button>no</button>four", ["one two", "three four"]),
+        ("<p>one <svg><svg>no</svg>no</svg>two <script>var a = '<svg>';</script>three<script>no", ["one two three"]),
+    ],
+)
+def test_hidden_elements_end_where_they_end(html, expected):
+    assert text_blocks(html)[0] == expected
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = random.Random(1)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(80)]
