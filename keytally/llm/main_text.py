@@ -95,14 +95,14 @@ _MARKUP = re.compile(
     r"|<[a-zA-Z/!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_TOP = ("", False, False, False)
+_TOP = ("", False, -1, False)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
 def _names(attributes: str) -> set[str]:
     if "=" not in attributes:
         return set()
-    return {name for found in _NAMED.findall(attributes) for name in re.split(r"[^a-z0-9]+", "".join(found).lower())}
+    return {name for found in _NAMED.findall(attributes) for name in "".join(found).lower().split()}
 
 
 def _hidden_ends(html: str) -> dict[int, int]:
@@ -121,10 +121,28 @@ def _hidden_ends(html: str) -> dict[int, int]:
     return ends
 
 
+def _set_apart(words: np.ndarray, marks: np.ndarray, elements: list[tuple[int, bool]]) -> np.ndarray:
+    """Which blocks are in an element that sets its content apart.
+
+    ``marks`` has the innermost such element of each block, or -1, and ``elements`` the one around
+    each and whether it is apart for certain, as comments and footers are. Others, known by a name or
+    forms, are around the text and not apart from it if they hold most of the page's words.
+    """
+    held = np.bincount(marks + 1, words, len(elements) + 1)[1:]
+    for own in range(len(elements) - 1, -1, -1):
+        if elements[own][0] >= 0:
+            held[elements[own][0]] += held[own]
+    apart = np.zeros(len(elements) + 1, bool)  # the last entry is for marks of -1
+    for own, (around, certain) in enumerate(elements):
+        apart[own] = apart[around] or certain or 2 * held[own] <= words.sum()
+    return apart[marks]
+
+
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """A page's text blocks in order, and a row of ``FEATURES`` for each."""
     texts, rows = [], []
-    open_tags: list[tuple[str, bool, bool, bool]] = []  # tag, in an article, set apart, in comments
+    open_tags: list[tuple[str, bool, int, bool]] = []  # tag, in an article, place in apart or -1, in comments
+    apart: list[tuple[int, bool]] = []
     parts: list[str] = []
     state = _TOP
     linked = words_linked = 0
@@ -175,15 +193,16 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
         elif tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or _names(attributes):
             if open_tags and open_tags[-1][0] == "p":  # a paragraph ends where the next block begins
                 open_tags.pop()
-            _, inside, apart, comments = open_tags[-1] if open_tags else _TOP
-            names = _names(attributes)
+            _, inside, mark, comments = open_tags[-1] if open_tags else _TOP
+            names = _names(attributes) if tag not in ("html", "body") else set()
             comments |= bool(names & _COMMENTS)
             if tag in _ARTICLE_TAGS:
-                inside, apart = True, False
+                inside, mark = True, -1
                 has_article = True
-            apart |= comments or tag in _APART_TAGS or bool(names & _APART)
-            apart |= not inside and (tag == "header" or "header" in names)
-            open_tags.append((tag, inside, apart, comments))
+            if comments or tag in _APART_TAGS or names & _APART or not inside and (tag == "header" or "header" in names):
+                apart.append((mark, comments or tag in _APART_TAGS and tag != "form"))
+                mark = len(apart) - 1
+            open_tags.append((tag, inside, mark, comments))
         elif open_tags and open_tags[-1][0] == "p":
             open_tags.pop()
         state = open_tags[-1] if open_tags else _TOP
@@ -192,9 +211,9 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     close_block()
     if not rows:
         return [], np.zeros((0, len(FEATURES)))
-    words, links, inside, apart = np.array(rows, float).T
+    words, links, inside, marks = np.array(rows, float).T
     around = [np.concatenate(x) for x in (([0], words[:-1]), ([0], links[:-1]), (words[1:], [0]), (links[1:], [0]))]
-    return texts, np.column_stack([words, links, *around, np.where(inside > 0, 1, -int(has_article)), apart])
+    return texts, np.column_stack([words, links, *around, np.where(inside > 0, 1, -int(has_article)), _set_apart(words, marks.astype(np.int64), apart)])
 
 
 @dataclass(frozen=True)

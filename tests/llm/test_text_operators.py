@@ -85,6 +85,23 @@ def test_hidden_elements_end_where_they_end(html, expected):
     assert text_blocks(html)[0] == expected
 
 
+def test_what_is_around_the_text_does_not_set_it_apart(spark):
+    # Pages made up for the test.
+    text = " ".join(["word"] * 60)
+    inner = f"<p>{text}</p><p>{text}</p><div class='ad'>Buy this now or never</div>"
+    pages = [
+        f"<body class='no-sidebar'>{inner}",
+        f"<body class=sidebar>{inner}",
+        f"<body><div class='has-navbar content-with-sidebar'>{inner}</div>",
+        f"<body><form action=/><div id=widget>{inner}</div></form><footer>All rights reserved</footer>",
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
+    assert [row.text for row in extract_main_text(rows, fit_blocks(spark)).sort("page_id").collect()] == [f"{text}\n{text}"] * 4
+    for start, end in (("<div id=comments>", "</div>"), ("<footer>", "</footer>")):
+        page = f"<p>{text}</p>{start}<p>{text}</p><p>{text}</p>{end}"
+        assert list(text_blocks(page)[1][:, -1]) == [0, 1, 1]
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = random.Random(1)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(80)]
