@@ -1,49 +1,31 @@
 """Running a caller-supplied step on every batch.
 
-A batch step is a function ``DataFrame -> DataFrame``. It receives the decoded records of a
-batch with two extra columns, ``batch_end`` (epoch microseconds) and ``date_time`` (the
-batch end as UTC text), and returns whatever it computes. On a stream the step is called
-once per micro-batch, where both columns are constant. On a stored log it is called once
-over all batches, so a step that groups must group by ``date_time`` (or ``batch_end``);
-written that way, one function serves both, and the stored-log run is a single distributed
-plan rather than a loop over batches.
+A batch step is a function ``DataFrame -> DataFrame``. It receives the decoded records of one
+batch and no others, with two extra columns that are constant in it: ``batch_end`` (the time
+the batch ran, in epoch microseconds) and ``date_time`` (the same as UTC text). It returns
+whatever it computes.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.batches import DEFAULT_INTERVAL, batch_end_micros, stamp_text
-from keytally.operators.records import POSITION
-from keytally.functions.text import decode_utf8
-
 BatchStep = Callable[[DataFrame], DataFrame]
 
 
-def batch_input(records: DataFrame, interval: str | int | _dt.timedelta = DEFAULT_INTERVAL) -> DataFrame:
-    """Decoded records of a stored log with the batch columns a step receives."""
-    end = batch_end_micros("timestamp", interval, records.schema["timestamp"].dataType)
-    return records.select(
-        *POSITION,
-        "timestamp",
-        decode_utf8("key").alias("key"),
-        decode_utf8("value").alias("value"),
-        end.alias("batch_end"),
-        stamp_text(end).alias("date_time"),
+def batch_summary(batch: DataFrame) -> DataFrame:
+    """Example step: one row with the batch's records, null values and first and last timestamp."""
+    return batch.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
     )
 
 
-def apply_batch_step(
-    records: DataFrame, step: BatchStep, interval: str | int | _dt.timedelta = DEFAULT_INTERVAL
-) -> DataFrame:
-    """Run ``step`` over every batch of a stored log and return its result."""
-    return step(batch_input(records, interval))
-
-
 def active_cameras(batch: DataFrame) -> DataFrame:
     """Example step: per batch and topic, the records read and the distinct cameras seen.
 

@@ -10,15 +10,23 @@ Each job has a DuckDB query beside it that states what it returns; the tests com
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytally.defaults import DEFAULT_INTERVAL, DEFAULT_LOG_PREFIX
 from keytally.functions.batches import interval_micros, stamp_text
 from keytally.functions.json import HTML_SAFE_ESCAPES
+from keytally.functions.text import decode_utf8
 from keytally.operators import backlog, counts, messages, preview, records
-from keytally.operators.batch_step import BatchStep, active_cameras, apply_batch_step
+from keytally.operators.batch_step import BatchStep, batch_summary
 from keytally.plans import duckdb_sql as sql
+from keytally.session import checkpoint_dir
+from keytally.sinks.folders import read_batches
 from keytally.sources.tables import read_topic_records
+from keytally.streaming.handlers import BatchStepHandler
 
 HOUR = "1 hour"
 DAY = "1 day"
@@ -377,15 +385,47 @@ GROUP BY batch_index, topic, "partition"
 """
 
 
-def custom_batch_step(spark: SparkSession, tables_dir: str, step: BatchStep = active_cameras) -> DataFrame:
-    """A caller's step run on every 30-second batch; by default, active cameras per topic."""
-    return apply_batch_step(read_topic_records(spark, tables_dir), step, DEFAULT_INTERVAL)
-
-
-CUSTOM_BATCH_STEP_SQL = f"""
-SELECT date_time, topic, count(*) AS records, count(DISTINCT key) AS cameras
-FROM (SELECT topic, {sql.decode_utf8('key')} AS key,
-             {sql.stamp_text(sql.batch_end_us('"timestamp"', _US_30S))} AS date_time
+def custom_batch_step(
+    spark: SparkSession, tables_dir: str, step: BatchStep = batch_summary, batch_cap: int = backlog.DEFAULT_BATCH_CAP
+) -> DataFrame:
+    """A caller's step run on every micro-batch of the backlog by itself, its result kept with the ``batch_index``.
+
+    Batches are those of :func:`capped_backlog_batches`. They run one after another through the
+    handler of the live job, each on its own records only.
+    """
+    log = read_topic_records(spark, tables_dir)
+    ranked = backlog.offset_ranks(log, offsets=log.select(*records.POSITION))
+    root = f"{checkpoint_dir(spark).rstrip('/')}/steps-{uuid.uuid4().hex}"
+    batched = ranked.select(
+        *records.POSITION,
+        "timestamp",
+        decode_utf8("key").alias("key"),
+        decode_utf8("value").alias("value"),
+        F.floor(F.col("rank") / F.lit(batch_cap)).cast("long").alias("batch_index"),
+    )
+    handler = BatchStepHandler(step, f"{root}/results")
+
+    def run_step(batch: DataFrame, index: int) -> None:
+        handler(batch.withColumn("batch_time", F.lit(datetime.now(timezone.utc))), index)
+
+    if log.isEmpty():  # no batch, but the columns of a result
+        run_step(batched.drop("batch_index"), 0)
+        results = read_batches(spark, f"{root}/results").limit(0)
+    else:
+        batched.repartition("batch_index").write.partitionBy("batch_index").parquet(f"{root}/batches")
+        last = spark.read.parquet(f"{root}/batches").agg(F.max("batch_index")).first()[0]
+        for index in range(last + 1):
+            run_step(spark.read.parquet(f"{root}/batches/batch_index={index}"), index)
+        results = read_batches(spark, f"{root}/results")
+    return results.select(F.col("batch_id").cast("long").alias("batch_index"), *results.drop("batch_id").columns)
+
+
+CUSTOM_BATCH_STEP_SQL = """
+SELECT batch_index, count(*) AS records, count(*) FILTER (value IS NULL) AS null_values,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM (SELECT value, "timestamp",
+             ((dense_rank() OVER (PARTITION BY topic, "partition" ORDER BY "offset")) - 1) // 3000
+               AS batch_index
       FROM topic_records)
-GROUP BY date_time, topic
+GROUP BY batch_index
 """

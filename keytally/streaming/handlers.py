@@ -198,8 +198,8 @@ class FileCountBatchHandler:
 class BatchStepHandler:
     """Run a caller's step on a micro-batch and write its result to the batch's subfolder.
 
-    The step sees the decoded records plus ``batch_end`` and ``date_time``, as on a stored
-    log (see :mod:`keytally.operators.batch_step`).
+    The step sees the decoded records plus ``batch_end`` and ``date_time`` (see
+    :mod:`keytally.operators.batch_step`).
     """
 
     step: BatchStep

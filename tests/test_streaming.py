@@ -299,6 +299,19 @@ def test_custom_step_on_a_stored_log_groups_by_batch(spark, data_root):
     assert result.agg(F.sum("n")).first()[0] == spark.read.parquet(f"{data_root}/sf0.001/topic_records.parquet").count()
 
 
+def test_custom_step_on_a_stored_log_runs_once_per_batch(spark, data_root, tmp_path):
+    from keytally.plans.stored_log import custom_batch_step
+
+    def count_batch(batch):
+        return batch.groupBy().count()
+
+    rows = custom_batch_step(spark, f"{data_root}/sf0.001", step=count_batch, batch_cap=400).collect()
+    assert sorted(row.batch_index for row in rows) == [0, 1, 2]
+    assert sum(row["count"] for row in rows) == 4644
+    pq.write_table(pq.read_table(f"{data_root}/sf0.001/topic_records.parquet").slice(0, 0), f"{tmp_path}/topic_records.parquet")
+    assert custom_batch_step(spark, str(tmp_path)).count() == 0
+
+
 def test_positions_job_merges_commit_files_as_they_arrive(spark, tmp_path):
     from keytally.schema import OFFSET_COMMITS_SCHEMA
 
