@@ -67,6 +67,18 @@ def name_field(
     return F.when(has_field, field)
 
 
+def capture_time(text: str | Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
+    """The time in the first field of a line as a UTC wall clock, or null when it holds none.
+
+    The field must be exactly ``yyyy-MM-dd HH:mm:ss`` in ASCII digits and name a real date
+    and time; other spellings, quotes and blanks around it don't count.
+    """
+    _check_delimiter(delimiter)
+    field = F.substring_index(as_column(text), delimiter, 1)
+    exact = field.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(exact, field).try_cast("timestamp_ntz")
+
+
 def malformed_reason(text: str | Column, name: str | Column) -> Column:
     """Why a record has no name: ``null_value``, ``missing_field``, or null when it has one."""
     return (

@@ -108,3 +108,16 @@ def capped_partition_sizes(
     return batched.groupBy("batch_index", *PARTITION_KEY).agg(
         F.count(F.lit(1)).alias("offsets"), F.sum("copies").alias("records")
     )
+
+
+def with_batch_index(records: DataFrame, batch_cap: int | None = DEFAULT_BATCH_CAP) -> DataFrame:
+    """Add ``batch_index``, the batch in which a backlog read under the intake cap takes each record.
+
+    Copies of a record come in the same batch. Without a cap everything is one batch.
+    """
+    if batch_cap is None:
+        return records.withColumn("batch_index", F.lit(0).cast("long"))
+    if batch_cap < 1:
+        raise ValueError("the batch cap must be at least 1")
+    ranked = offset_ranks(records, offsets=records.select(*PARTITION_KEY, "offset"))
+    return ranked.withColumn("batch_index", F.floor(F.col("rank") / F.lit(batch_cap)).cast("long")).drop("rank")

@@ -12,7 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.batches import DEFAULT_INTERVAL, batch_end_micros, stamp_text
+from keytally.functions.batches import DEFAULT_INTERVAL, batch_end_micros, epoch_micros, stamp_text
+from keytally.functions.text import capture_time, decode_utf8, name_field
 from keytally.operators.records import POSITION
 
 
@@ -121,3 +122,28 @@ def redelivered_by_partition(records: DataFrame, identity: list[str] | None = No
         F.count(F.lit(1)).alias("distinct_records"),
         (F.sum("_deliveries") - F.count(F.lit(1))).alias("copies"),
     )
+
+
+def capture_hour_counts(records: DataFrame) -> DataFrame:
+    """``capture_hour, name, total, moved``: sightings per name and hour in which they were captured.
+
+    Every record counts once, however late it came and however often it was delivered;
+    ``moved`` are those whose record timestamp lies in another UTC hour, so that batches by
+    arrival put them elsewhere. Records without a name or a capture time are left out.
+    """
+    text = decode_utf8("value")
+    to_the_hour = len("yyyy-mm-dd hh")
+    hours = records.select(
+        *POSITION,
+        name_field(text).alias("name"),
+        F.substring(capture_time(text).cast("string"), 1, to_the_hour).alias("_hour"),
+        F.substring(stamp_text(epoch_micros("timestamp", records.schema["timestamp"].dataType)), 1, to_the_hour).alias("_arrival"),
+    ).distinct()
+    # Records without a name or hour fold into groups that count zero; a filter would extract both twice.
+    known = F.col("_hour").isNotNull() & F.col("name").isNotNull()
+    counted = hours.groupBy("_hour", "name").agg(
+        F.count_if(known).alias("total"), F.count_if(F.col("_hour") != F.col("_arrival")).alias("moved")
+    )
+    return counted.where(F.col("total") > 0).select(
+        F.concat("_hour", F.lit(":00:00")).alias("capture_hour"), "name", "total", "moved"
+    )

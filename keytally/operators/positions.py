@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.functions.batches import interval_micros
+from keytally.operators.adjacent import adjacent_rows
 from keytally.operators.joins import join_checked_small
+from keytally.operators.offsets import offsets_below
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
 PARTITION_KEY = ["topic", "partition"]
@@ -80,3 +83,43 @@ def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The records from ``committed_offset`` up to, not including, ``end_offset`` of their partition."""
     read = records_from_positions(records, ranges.select(*PARTITION_KEY, "committed_offset", "end_offset"))
     return read.where(F.col("offset") < F.col("end_offset")).drop("end_offset")
+
+
+def rewinds(commits: DataFrame) -> DataFrame:
+    """Every time a group's position on a partition moved back.
+
+    Returns ``group_id, topic, partition, commit_time, from_offset, to_offset``: the new
+    position and the one at the group's previous commit time there. Of several commits at
+    one time the largest offset counts; negative offsets are ignored. Commits are compared
+    within days, then across them, so a long history is never sorted in one task.
+    """
+    held = (
+        commits.where(F.col("committed_offset") >= 0)
+        .groupBy(*GROUP_PARTITION, "commit_time")
+        .agg(F.max("committed_offset").alias("position"))
+    )
+    day = F.floor(F.unix_micros("commit_time") / F.lit(interval_micros("1 day")))
+    moves = adjacent_rows(held, GROUP_PARTITION, ["commit_time", "position"], day)
+    return moves.where(F.col("current.position") < F.col("previous.position")).select(
+        *GROUP_PARTITION,
+        F.col("current.commit_time").alias("commit_time"),
+        F.col("current.position").alias("from_offset"),
+        F.col("previous.position").alias("to_offset"),
+    )
+
+
+def rewound_reads(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Each rewind with ``records``: how many distinct offsets of the log it makes a group read again."""
+    moved = rewinds(commits)
+    bounds = moved.select(*PARTITION_KEY, F.explode(F.array("from_offset", "to_offset")).alias("bound"))
+    below = offsets_below(records, bounds)
+
+    def up_to(column: str) -> DataFrame:
+        return below.select(*PARTITION_KEY, F.col("bound").alias(column), F.col("below").alias(f"_{column}"))
+
+    counted = moved.join(up_to("from_offset"), [*PARTITION_KEY, "from_offset"]).join(
+        up_to("to_offset"), [*PARTITION_KEY, "to_offset"]
+    )
+    return counted.select(
+        *GROUP_PARTITION, "commit_time", "from_offset", "to_offset", (F.col("_to_offset") - F.col("_from_offset")).alias("records")
+    )

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keytally.plans import commits, landing, stored_log
+from keytally.plans import commits, landing, live_log, stored_log, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,4 +43,12 @@ JOBS: dict[str, Job] = {
     "committed_positions": commits.committed_positions,
     "consumer_lag": commits.consumer_lag,
     "resume_from_commits": commits.resume_from_commits,
+    "rewound_reads": commits.rewound_reads,
+    "missing_offsets": stored_log.missing_offsets,
+    "capture_hour_counts": stored_log.capture_hour_counts,
+    "reuploaded_files": landing.reuploaded_files,
+    "running_totals": upkeep.running_totals,
+    "latest_per_key": upkeep.latest_per_key,
+    "archive_topic": upkeep.archive_topic,
+    "batch_step_results": live_log.batch_step_results,
 }

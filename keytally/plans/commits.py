@@ -67,3 +67,24 @@ FROM named n JOIN positions p
 WHERE n.name IS NOT NULL
 GROUP BY n.name
 """
+
+
+def rewound_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of the log that a group read again, and how many records lie in it."""
+    return positions.rewound_reads(read_offset_commits(spark, tables_dir), read_topic_records(spark, tables_dir))
+
+
+REWOUND_READS_SQL = """
+WITH held AS (
+  SELECT group_id, topic, "partition", commit_time, max(committed_offset) AS position
+  FROM offset_commits WHERE committed_offset >= 0 GROUP BY ALL
+),
+moves AS (
+  SELECT *, lag(position) OVER (PARTITION BY group_id, topic, "partition" ORDER BY commit_time) AS previous FROM held
+)
+SELECT m.group_id, m.topic, m."partition", m.commit_time AT TIME ZONE 'UTC' AS commit_time,
+       m.position AS from_offset, m.previous AS to_offset, count(DISTINCT r."offset") AS records
+FROM moves m LEFT JOIN topic_records r
+  ON r.topic = m.topic AND r."partition" = m."partition" AND r."offset" >= m.position AND r."offset" < m.previous
+WHERE m.position < m.previous GROUP BY ALL
+"""

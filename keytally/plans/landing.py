@@ -90,3 +90,19 @@ TAIL_LANDED_FILES_SQL = """
 SELECT path, line_number, 'kafka: ' || line AS log_line
 FROM landed_lines WHERE path IN (SELECT path FROM landed_files)
 """
+
+
+def reuploaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that repeat an earlier file's whole content, and the earliest file with it."""
+    return landing.reuploaded_files(read_landed_files(spark, tables_dir), read_landed_lines(spark, tables_dir))
+
+
+REUPLOADED_FILES_SQL = """
+WITH contents AS (
+  SELECT path, modified, count(*) AS lines, list({'n': line_number, 'line': line} ORDER BY line_number) AS content
+  FROM landed_lines JOIN landed_files USING (path) GROUP BY path, modified
+)
+SELECT path, original, lines
+FROM (SELECT path, lines, first_value(path) OVER (PARTITION BY content ORDER BY modified, path) AS original FROM contents)
+WHERE path <> original
+"""

@@ -6,23 +6,20 @@ checkpoint and output are new folders below the session's checkpoint folder.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.plans.duckdb_sql import NAMED_RECORDS_CTE
-from keytally.session import checkpoint_dir
+from keytally.session import new_folder
 from keytally.sinks.folders import read_batches
+from keytally.operators.batch_step import BatchStep, batch_summary
+from keytally.operators.backlog import DEFAULT_BATCH_CAP
 from keytally.sources.files import record_file_stream
-from keytally.sources.tables import TOPIC_RECORDS, table_path
+from keytally.sources.tables import TOPIC_RECORDS, read_topic_records, table_path
+from keytally.streaming.backlog import start_capped_steps, store_batches
 from keytally.streaming.jobs import start_count_job, start_tail_job
 
 
-def _new_folder(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
-
-
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored log as a stream, be the table one file or a folder; only a pattern may name a file."""
     return record_file_stream(spark, table_path(tables_dir, f"{{{TOPIC_RECORDS}}}"))
@@ -30,7 +27,7 @@ def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's log line and position, written by the live tail job."""
-    root = _new_folder(spark, "tail")
+    root = new_folder(spark, "tail")
     start_tail_job(
         _log_stream(spark, tables_dir), f"{root}/checkpoint", output_folder=f"{root}/log", with_position=True, available_now=True
     ).awaitTermination()
@@ -39,7 +36,7 @@ def stream_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per name from the messages that the live count job publishes; the log is one batch."""
-    root = _new_folder(spark, "counts")
+    root = new_folder(spark, "counts")
     start_count_job(
         _log_stream(spark, tables_dir),
         f"{root}/checkpoint",
@@ -59,3 +56,17 @@ WITH {NAMED_RECORDS_CTE.strip()}
 SELECT 0::BIGINT AS batch_id, name, count(*) AS total
 FROM named WHERE name IS NOT NULL GROUP BY name
 """
+
+
+def batch_step_results(
+    spark: SparkSession, tables_dir: str, step: BatchStep = batch_summary, batch_cap: int | None = DEFAULT_BATCH_CAP
+) -> DataFrame:
+    """A caller's step run by the live job on every micro-batch of the backlog, with its ``batch_index``.
+
+    A batch takes at most ``batch_cap`` offsets of each partition; None lifts the cap.
+    """
+    batches = store_batches(read_topic_records(spark, tables_dir), new_folder(spark, "batches"), batch_cap)
+    root = new_folder(spark, "steps")
+    start_capped_steps(spark, batches, step, f"{root}/checkpoint", f"{root}/results").awaitTermination()
+    results = read_batches(spark, f"{root}/results").drop("batch_id")
+    return results.select("batch_index", *[c for c in results.columns if c != "batch_index"])

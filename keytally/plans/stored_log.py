@@ -10,23 +10,18 @@ Each job has a DuckDB query beside it that states what it returns; the tests com
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.defaults import DEFAULT_INTERVAL, DEFAULT_LOG_PREFIX
 from keytally.functions.batches import interval_micros, stamp_text
 from keytally.functions.json import HTML_SAFE_ESCAPES
-from keytally.functions.text import decode_utf8
-from keytally.operators import backlog, counts, messages, preview, records
+from keytally.operators import backlog, counts, messages, offsets, preview, records
 from keytally.operators.batch_step import BatchStep, batch_summary
 from keytally.plans import duckdb_sql as sql
-from keytally.session import checkpoint_dir
-from keytally.sinks.folders import read_batches
+from keytally.session import new_folder
 from keytally.sources.tables import read_topic_records
-from keytally.streaming.handlers import BatchStepHandler
+from keytally.streaming.backlog import run_steps, store_batches
 
 HOUR = "1 hour"
 DAY = "1 day"
@@ -386,38 +381,16 @@ GROUP BY batch_index, topic, "partition"
 
 
 def custom_batch_step(
-    spark: SparkSession, tables_dir: str, step: BatchStep = batch_summary, batch_cap: int = backlog.DEFAULT_BATCH_CAP
+    spark: SparkSession, tables_dir: str, step: BatchStep = batch_summary, batch_cap: int | None = backlog.DEFAULT_BATCH_CAP
 ) -> DataFrame:
     """A caller's step run on every micro-batch of the backlog by itself, its result kept with the ``batch_index``.
 
-    Batches are those of :func:`capped_backlog_batches`. They run one after another through the
-    handler of the live job, each on its own records only.
+    Batches are those of :func:`capped_backlog_batches`. The backfill form of
+    :func:`keytally.plans.live_log.batch_step_results`: the step is called once per batch, but
+    the batches of a group run side by side.
     """
-    log = read_topic_records(spark, tables_dir)
-    ranked = backlog.offset_ranks(log, offsets=log.select(*records.POSITION))
-    root = f"{checkpoint_dir(spark).rstrip('/')}/steps-{uuid.uuid4().hex}"
-    batched = ranked.select(
-        *records.POSITION,
-        "timestamp",
-        decode_utf8("key").alias("key"),
-        decode_utf8("value").alias("value"),
-        F.floor(F.col("rank") / F.lit(batch_cap)).cast("long").alias("batch_index"),
-    )
-    handler = BatchStepHandler(step, f"{root}/results")
-
-    def run_step(batch: DataFrame, index: int) -> None:
-        handler(batch.withColumn("batch_time", F.lit(datetime.now(timezone.utc))), index)
-
-    if log.isEmpty():  # no batch, but the columns of a result
-        run_step(batched.drop("batch_index"), 0)
-        results = read_batches(spark, f"{root}/results").limit(0)
-    else:
-        batched.repartition("batch_index").write.partitionBy("batch_index").parquet(f"{root}/batches")
-        last = spark.read.parquet(f"{root}/batches").agg(F.max("batch_index")).first()[0]
-        for index in range(last + 1):
-            run_step(spark.read.parquet(f"{root}/batches/batch_index={index}"), index)
-        results = read_batches(spark, f"{root}/results")
-    return results.select(F.col("batch_id").cast("long").alias("batch_index"), *results.drop("batch_id").columns)
+    batches = store_batches(read_topic_records(spark, tables_dir), new_folder(spark, "batches"), batch_cap)
+    return run_steps(spark, batches, step, new_folder(spark, "steps"))
 
 
 CUSTOM_BATCH_STEP_SQL = """
@@ -429,3 +402,38 @@ FROM (SELECT value, "timestamp",
       FROM topic_records)
 GROUP BY batch_index
 """
+
+# --- gaps and capture times ------------------------------------------------------------------
+
+
+def missing_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs of offsets that the stored log lacks between a partition's first and last record."""
+    return offsets.missing_offsets(read_topic_records(spark, tables_dir))
+
+
+MISSING_OFFSETS_SQL = """
+SELECT topic, "partition", previous + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - previous - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS previous
+      FROM topic_records)
+WHERE "offset" - previous > 1
+"""
+
+
+def capture_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sightings per name and hour of capture, and how many of them arrived in another hour."""
+    return counts.capture_hour_counts(read_topic_records(spark, tables_dir))
+
+
+CAPTURE_HOUR_COUNTS_SQL = f"""
+WITH {sql.NAMED_RECORDS_CTE.strip()},
+captured AS (
+  SELECT DISTINCT topic, "partition", "offset", name, epoch_us("timestamp") // {_US_HOUR} AS arrival_hour,
+         CASE WHEN regexp_full_match(split_part(text, ',', 1), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN epoch_us(try_cast(split_part(text, ',', 1) AS TIMESTAMP)) // {_US_HOUR} END AS capture_hour
+  FROM named WHERE name IS NOT NULL
+)
+SELECT {sql.stamp_text(f'capture_hour * {_US_HOUR}')} AS capture_hour, name, count(*) AS total,
+       count(*) FILTER (capture_hour <> arrival_hour) AS moved
+FROM captured WHERE capture_hour IS NOT NULL GROUP BY ALL
+"""

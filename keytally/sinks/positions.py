@@ -1,53 +1,17 @@
 """A stored table of consumer-group positions, kept current by merging new commits.
 
-Each merge writes a complete new version to ``<root>/version=<n>`` and never rewrites an
-older one, so a reader always finds a whole table, and no job reads and overwrites the same
-files. The current table is the highest version whose write finished (it holds a
-``_SUCCESS`` marker). Folders are listed through Hadoop's file system API, so the root may
-be on any storage the cluster can reach.
+Each merge writes a complete new version (see :mod:`keytally.sinks.versions`).
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.operators.positions import latest_positions, merge_positions
 from keytally.session import input_width
-from keytally.sinks.folders import is_complete
-
-_VERSION = re.compile(r"version=(\d+)$")
-
-
-def _file_system(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def versions(spark: SparkSession, root: str) -> tuple[int, int]:
-    """The newest finished version under ``root`` and the newest of any state; 0 for none.
-
-    The folder is listed once, and only versions newer than the finished one are looked into.
-    """
-    path, fs = _file_system(spark, root)
-    if not fs.exists(path):
-        return 0, 0
-    found = [_VERSION.search(status.getPath().getName()) for status in fs.listStatus(path)]
-    numbers = sorted((int(match.group(1)) for match in found if match), reverse=True)
-    finished = next((n for n in numbers if is_complete(spark, version_path(root, n))), 0)
-    return finished, max(numbers, default=0)
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/version={version:08d}"
-
+from keytally.sinks.versions import read_version, write_version
 
-def read_positions(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current positions table, or None when nothing has been stored yet."""
-    finished, _ = versions(spark, root)
-    return spark.read.parquet(version_path(root, finished)) if finished else None
+read_positions = read_version
 
 
 def store_commits(spark: SparkSession, root: str, new_commits: DataFrame) -> int:
@@ -61,6 +25,4 @@ def store_commits(spark: SparkSession, root: str, new_commits: DataFrame) -> int
     # The table holds one row per group and partition, so the stored version's own file
     # count (a scan, known without running anything) is enough files for the next one.
     width = 1 if current is None else input_width(current)
-    version = versions(spark, root)[1] + 1  # past a failed write, whose folder stays
-    merged.coalesce(width).write.mode("errorifexists").parquet(version_path(root, version))
-    return version
+    return write_version(merged.coalesce(width), root)

@@ -17,6 +17,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keytally.schema import RECORD_SCHEMA
 from keytally.sources.topics import topic_list
@@ -33,9 +34,13 @@ def record_file_stream(
     file_format: str = "parquet",
     path_glob: str | None = None,
     max_file_age: str = ANY_AGE,
+    schema: T.StructType = RECORD_SCHEMA,
 ) -> DataFrame:
-    """Records in the message-bus schema from files in ``folder``, or those whose name fits ``path_glob``."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).format(file_format).option("maxFileAge", max_file_age)
+    """Records in the message-bus schema from files in ``folder``, or those whose name fits ``path_glob``.
+
+    Give ``schema`` to read more columns, such as the headers.
+    """
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", max_file_age)
     if path_glob is not None:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger is not None:

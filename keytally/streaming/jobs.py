@@ -26,8 +26,12 @@ from keytally.functions.batches import interval_micros
 from keytally.functions.text import decode_utf8, log_line, name_field
 from keytally.operators.batch_step import BatchStep
 from keytally.operators.preview import DEFAULT_PREVIEW_SIZE
-from keytally.operators.records import ON_MALFORMED_DROP, ON_MALFORMED_FAIL, POSITION
+from keytally.operators.counts import batch_counts
+from keytally.operators.records import ON_MALFORMED_DROP, ON_MALFORMED_FAIL, POSITION, with_names
+from keytally.sinks.archive import archive_records
+from keytally.sinks.newest import store_newest
 from keytally.sinks.positions import store_commits
+from keytally.sinks.totals import add_counts
 from keytally.sources.files import landing_text_stream
 from keytally.streaming.handlers import (
     BatchReport,
@@ -226,10 +230,14 @@ def start_batch_step_job(
     *,
     interval: str | int | _dt.timedelta = DEFAULT_INTERVAL,
     available_now: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> StreamingQuery:
-    """Run a caller's step on every micro-batch and write its result per batch."""
+    """Run a caller's step on every micro-batch and write its result per batch.
+
+    The step also gets the columns of ``records`` named in ``keep``.
+    """
     decoded = records.select(
-        *POSITION, "timestamp", decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
+        *POSITION, "timestamp", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), *keep
     )
     writer = _stamped(decoded).writeStream.foreachBatch(BatchStepHandler(step, output_folder))
     writer = writer.option("checkpointLocation", checkpoint_location)
@@ -258,6 +266,64 @@ def start_positions_job(
     return _trigger(writer, interval, available_now).start()
 
 
+def start_totals_job(
+    records: DataFrame,
+    totals_root: str,
+    checkpoint_location: str,
+    *,
+    interval: str | int | _dt.timedelta | None = DEFAULT_INTERVAL,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep a table of running totals per name current from the record stream.
+
+    Each micro-batch is counted by name and 30-second batch of the record timestamp and added
+    once to the table under ``totals_root`` (see :mod:`keytally.sinks.totals`), even if it runs
+    again. Malformed records are dropped.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_counts(batch_counts(with_names(batch), keep_batch_end=True), totals_root, batch_id)
+
+    return _start_updates(records, add, checkpoint_location, interval, available_now)
+
+
+def start_newest_job(
+    records: DataFrame,
+    newest_root: str,
+    checkpoint_location: str,
+    *,
+    interval: str | int | _dt.timedelta | None = DEFAULT_INTERVAL,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep a table with the newest message of every key current (see :mod:`keytally.sinks.newest`)."""
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        store_newest(batch.sparkSession, newest_root, batch)
+
+    return _start_updates(records, merge, checkpoint_location, interval, available_now)
+
+
+def start_archive_job(
+    records: DataFrame,
+    archive_root: str,
+    checkpoint_location: str,
+    *,
+    interval: str | int | _dt.timedelta | None = DEFAULT_INTERVAL,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Archive every record of a stream, headers included, by day (see :mod:`keytally.sinks.archive`)."""
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        archive_records(batch, archive_root)
+
+    return _start_updates(records, add, checkpoint_location, interval, available_now)
+
+
+def _start_updates(records, update, checkpoint_location, interval, available_now) -> StreamingQuery:
+    writer = records.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_location)
+    return _trigger(writer, interval, available_now).start()
+
+
 def stop_gracefully(query: StreamingQuery, timeout_seconds: float = 30.0, poll_seconds: float = 0.2) -> bool:
     """Stop a query between batches, waiting up to ``timeout_seconds`` for the running one.
 

@@ -35,11 +35,15 @@ def data_root() -> str:
 
 
 def normalise(value):
-    """Compare timestamps as naive UTC whatever side produced them."""
+    """Compare timestamps as naive UTC, and nested values as tuples, whatever side produced them."""
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
+    if isinstance(value, dict):
+        value = tuple(value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(normalise(item) for item in value)
     return value
 
 

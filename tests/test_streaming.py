@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from keytally.operators.batch_step import active_cameras
 from keytally.sinks import folders
 from keytally.sinks import positions as position_table
+from keytally.sinks.versions import versions
 from keytally.sources.files import record_file_stream
 from keytally.streaming import jobs
 from keytally.streaming.resume import run_restart
@@ -216,7 +217,7 @@ def test_restart_counts_from_stored_positions_then_commits(spark, tmp_path):
 
     again = run_restart(spark, all_records, root, "g", f"{tmp_path}/out2", commit_time=T0 + dt.timedelta(hours=2))
     assert again.count() == 0
-    assert position_table.versions(spark, root) == (3, 3)
+    assert versions(spark, root) == (3, 3)
 
 
 def test_a_restart_repeated_after_a_crash_loses_nothing(spark, tmp_path, monkeypatch):
@@ -334,7 +335,7 @@ def test_positions_job_merges_commit_files_as_they_arrive(spark, tmp_path):
     jobs.start_positions_job(stream, root, f"{tmp_path}/ckpt", available_now=True).awaitTermination()
     stored = position_table.read_positions(spark, root)
     assert sorted((r.partition, r.committed_offset) for r in stored.collect()) == [(0, 7), (1, 5)]
-    assert position_table.versions(spark, root) == (3, 3)
+    assert versions(spark, root) == (3, 3)
 
 
 def test_count_job_reads_only_subscribed_topics_and_can_publish_without_keys(spark, tmp_path):
