@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm.decontamination import find_contamination
@@ -17,6 +17,9 @@ from keytally.llm.quality import fit_quality, score_quality
 from keytally.llm.repeated_spans import remove_repeated_spans
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
 from keytally.llm.url_rules import ALLOW, BLOCK, SPAM_WORDS, judge_urls, site_rule, word_rule
+from keytally.llm.vector_clusters import cluster_vectors
+from keytally.llm.warc import read_warc, write_warc
+from keytally.session import new_folder
 from keytally.sources.tables import read_table
 
 
@@ -138,3 +141,29 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "text_quality",
         "other_quality",
     )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's nearest centroid of 40, and how tight its cluster is."""
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it comes back from an archive, where pages with equal content are stored once."""
+    folder = new_folder(spark, "warc")
+    write_warc(read_table(spark, tables_dir, "pages"), folder)
+
+    def page(column: str) -> Column:
+        return F.nullif(F.regexp_extract(column, "<urn:page:(.*)>", 1), F.lit("")).cast("long")
+
+    return read_warc(spark, folder, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri"
+    )
