@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -71,13 +72,16 @@ LABELLED_BLOCKS = (
     (8, 0.9, 35, 0.0, 6, 1.0, 0, 0, 0),
 )
 
-#: Names in ``class``, ``id`` and ``role`` of what is set apart from the text around it.
+#: Names in ``class``, ``id`` and ``role`` of what is set apart from the text around it, whole or as
+#: part of a longer name such as ``site-footer``.
 _APART = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
     "dialog footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
     "recommended related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _COMMENTS = frozenset("comment comments disqus replies reply respond responses".split())
+#: What follows these in a name is around the element or missing, as in ``content-with-sidebar``.
+_ELSEWHERE = frozenset("has no with without".split())
 _APART_TAGS = frozenset(("nav", "footer", "aside", "form", "dialog", "menu"))
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _INLINE = frozenset(
@@ -100,9 +104,11 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 
 def _names(attributes: str) -> set[str]:
+    """The words of an element's names, up to one that says they describe something else."""
     if "=" not in attributes:
         return set()
-    return {name for found in _NAMED.findall(attributes) for name in "".join(found).lower().split()}
+    names = [name for found in _NAMED.findall(attributes) for name in "".join(found).lower().split()]
+    return {part for name in names for part in takewhile(lambda part: part not in _ELSEWHERE, re.split("[-_]+", name))}
 
 
 def _hidden_ends(html: str) -> dict[int, int]:
@@ -121,12 +127,12 @@ def _hidden_ends(html: str) -> dict[int, int]:
     return ends
 
 
-def _set_apart(words: np.ndarray, marks: np.ndarray, elements: list[tuple[int, bool]]) -> np.ndarray:
+def _set_apart(words: np.ndarray, marks: np.ndarray, elements: list[tuple[int, bool]], lenient: bool) -> np.ndarray:
     """Which blocks are in an element that sets its content apart.
 
     ``marks`` has the innermost such element of each block, or -1, and ``elements`` the one around
-    each and whether it is apart for certain, as comments and footers are. Others, known by a name or
-    forms, are around the text and not apart from it if they hold most of the page's words.
+    each and whether it is apart for certain, as comments and footers are. If ``lenient``, others,
+    known by a name or forms, are around the text when they hold most of the page's words.
     """
     held = np.bincount(marks + 1, words, len(elements) + 1)[1:]
     for own in range(len(elements) - 1, -1, -1):
@@ -134,19 +140,22 @@ def _set_apart(words: np.ndarray, marks: np.ndarray, elements: list[tuple[int, b
             held[elements[own][0]] += held[own]
     apart = np.zeros(len(elements) + 1, bool)  # the last entry is for marks of -1
     for own, (around, certain) in enumerate(elements):
-        apart[own] = apart[around] or certain or 2 * held[own] <= words.sum()
+        apart[own] = apart[around] or certain or not lenient or 2 * held[own] <= words.sum()
     return apart[marks]
 
 
-def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
-    """A page's text blocks in order, and a row of ``FEATURES`` for each."""
+def text_blocks(html: str, lenient: bool = False) -> tuple[list[str], np.ndarray]:
+    """A page's text blocks in order, and a row of ``FEATURES`` for each.
+
+    If ``lenient``, a form or an element named like a sidebar that holds most of the page is no
+    longer set apart.
+    """
     texts, rows = [], []
     open_tags: list[tuple[str, bool, int, bool]] = []  # tag, in an article, place in apart or -1, in comments
     apart: list[tuple[int, bool]] = []
     parts: list[str] = []
     state = _TOP
     linked = words_linked = 0
-    has_article = False
 
     def close_block() -> None:
         nonlocal parts, words_linked
@@ -196,9 +205,7 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
             _, inside, mark, comments = open_tags[-1] if open_tags else _TOP
             names = _names(attributes) if tag not in ("html", "body") else set()
             comments |= bool(names & _COMMENTS)
-            if tag in _ARTICLE_TAGS:
-                inside, mark = True, -1
-                has_article = True
+            inside |= tag in _ARTICLE_TAGS
             if comments or tag in _APART_TAGS or names & _APART or not inside and (tag == "header" or "header" in names):
                 apart.append((mark, comments or tag in _APART_TAGS and tag != "form"))
                 mark = len(apart) - 1
@@ -213,7 +220,9 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
         return [], np.zeros((0, len(FEATURES)))
     words, links, inside, marks = np.array(rows, float).T
     around = [np.concatenate(x) for x in (([0], words[:-1]), ([0], links[:-1]), (words[1:], [0]), (links[1:], [0]))]
-    return texts, np.column_stack([words, links, *around, np.where(inside > 0, 1, -int(has_article)), _set_apart(words, marks.astype(np.int64), apart)])
+    aside = _set_apart(words, marks.astype(np.int64), apart, lenient)
+    has_article = bool(((inside > 0) & ~aside).any())  # teasers in a sidebar are articles too, but not the page's
+    return texts, np.column_stack([words, links, *around, np.where(inside > 0, 1, -int(has_article)), aside])
 
 
 @dataclass(frozen=True)
@@ -253,6 +262,19 @@ def fit_blocks(spark: SparkSession, labelled: tuple[tuple[float, ...], ...] = LA
     return BlockTree(feature.astype(np.int64), value, left.astype(np.int64), right.astype(np.int64))
 
 
+def main_blocks(html: str, tree: BlockTree) -> list[str]:
+    """The blocks that the tree takes for the article's.
+
+    Only if there are none may a form or a named element around most of the page hold them.
+    """
+    for lenient in (False, True):
+        texts, rows = text_blocks(html, lenient)
+        kept = tree.label(rows)
+        if kept.any() or not rows[:, -1].any():
+            break
+    return [text for text, own in zip(texts, kept) if own]
+
+
 def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
     """Add ``text`` to ``pages``: the blocks of ``html`` that the tree takes for the article's.
 
@@ -264,10 +286,7 @@ def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for html in batch.column("html"):
-                texts, rows = text_blocks(html.as_py() or "")
-                found.append("\n".join(text for text, kept in zip(texts, tree.label(rows)) if kept))
+            found = ["\n".join(main_blocks(html.as_py() or "", tree)) for html in batch.column("html")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "text"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from keytally.llm.decontamination import find_contamination
-from keytally.llm.main_text import extract_main_text, fit_blocks, text_blocks
+from keytally.llm.main_text import extract_main_text, fit_blocks, main_blocks, text_blocks
 from keytally.llm.pieces import Chunk, Pieces, decode_pieces, edge_states, encode_pieces
 from keytally.llm.quality import fit_quality, score_quality
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
@@ -102,6 +102,27 @@ def test_what_is_around_the_text_does_not_set_it_apart(spark):
         assert list(text_blocks(page)[1][:, -1]) == [0, 1, 1]
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="comment-list"><p>{}</p></div>', '<div id="cookie-banner"><p>{}</p></div>', '<div class="site-footer wide"><p>{}</p></div>',
+        "<aside><article><h3>More</h3><p>{}</p></article></aside>", "<footer><article><p>{}</p></article></footer>",
+        '<div class="newsletter"><p>{0}</p><p>{0}</p><p>{0}</p></div>', '<div class="sidebar"><p>{0} {0} {0}</p></div>', "<form><p>{0}</p><p>{0} {0}</p></form>",
+    ],
+)
+def test_what_is_set_apart_stays_out_however_long_it_is(tree, around):
+    text = "Rivers carry sand and gravel to the sea, where waves sort both by size along the shore."  # made up
+    other = around.format("These words stand beside the article and are not a part of what it says to readers today.")
+    for page in ("<article><p>{0}</p><p>{0}</p></article>", "<div class='content-with-sidebar no-comments'><p>{0}</p><p>{0}</p></div>"):
+        for html in (page.format(text) + other, other + page.format(text)):
+            assert main_blocks(f"<html><body>{html}</body></html>", tree) == [text, text]
+
+
+@pytest.fixture(scope="module")
+def tree(spark):
+    return fit_blocks(spark)
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = random.Random(1)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(80)]
