@@ -13,7 +13,7 @@ from keytally.llm.language_model import fit_language_model, score_texts
 from keytally.llm.main_text import extract_main_text, fit_blocks
 from keytally.llm.near_duplicates import near_duplicate_groups
 from keytally.llm.pieces import encode_pieces
-from keytally.llm.quality import fit_quality, score_quality
+from keytally.llm.quality import fit_quality, quality_features, score_quality
 from keytally.llm.repeated_spans import remove_repeated_spans
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
 from keytally.llm.url_rules import ALLOW, BLOCK, SPAM_WORDS, judge_urls, site_rule, word_rule
@@ -131,9 +131,10 @@ def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the quality of every document; one fold in five is held out of the labels."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
+    documents = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(fold(5) != 0)
-    return score_quality(documents, fit_quality(documents, labels)).select(
+    features = quality_features(documents, labels)
+    return score_quality(features, fit_quality(features)).select(
         "doc_id",
         (fold(5) == 0).alias("held_out"),
         "quality",

@@ -12,7 +12,7 @@ import pytest
 from keytally.llm.decontamination import find_contamination
 from keytally.llm.main_text import extract_main_text, fit_blocks, main_blocks, text_blocks
 from keytally.llm.pieces import Chunk, Pieces, decode_pieces, edge_states, encode_pieces
-from keytally.llm.quality import fit_quality, score_quality
+from keytally.llm.quality import fit_quality, quality_features, score_quality
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
 from keytally.llm.url_rules import ALLOW, BLOCK, judge_urls, site_rule, word_rule
 
@@ -191,12 +191,16 @@ def test_quality_is_learned_from_both_sides(spark):
     for i in range(800):
         good = i % 3 > 0
         words = [rng.choice(("the", "sea", "was", "calm", "and", "blue", "again")) + ("" if good else "$$$") for _ in range(60)]
-        rows.append((i, " ".join(words), "books" if good else "spam", "en"))
+        rows.append((i, " ".join(words), "books" if good else "spam", "en", 300))
         if i < 300:
             labels.append((i, int(good)))
-    rows.append((900, None, None, None))
-    documents = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string")
+    rows += [(900, None, None, None, None), (None, "", "", "", -1), (7, *rows[7][1:])]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string, n_chars int")
     labels = spark.createDataFrame(labels, "doc_id int, label int")
-    scores = {row.doc_id: row.quality for row in score_quality(documents, fit_quality(documents, labels)).collect()}
-    assert len(scores) == 801 and np.mean([(scores[i] >= 0.5) == (i % 3 > 0) for i in range(300, 800)]) > 0.98
-    assert score_quality(documents, fit_quality(documents, labels.limit(0))).where("quality = 0.5").count() == 801
+    features = quality_features(documents, labels.union(labels))
+    scored = score_quality(features, fit_quality(features)).collect()
+    scores = {row.doc_id: row.quality for row in scored}
+    assert len(scored) == 803 and np.mean([(scores[i] >= 0.5) == (i % 3 > 0) for i in range(300, 800)]) > 0.98
+    for rows, expected in ((documents, 803), (documents.limit(0), 0)):
+        features = quality_features(rows, labels.limit(0))
+        assert score_quality(features, fit_quality(features)).where("quality = 0.5").count() == expected
