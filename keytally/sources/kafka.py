@@ -14,7 +14,9 @@ Settings of the counting service:
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +139,36 @@ def source_options(
     return options
 
 
+def partition_options(options: dict[str, str], partitions: dict[str, int], interval: str | int | _dt.timedelta = DEFAULT_INTERVAL) -> list[dict[str, str]]:
+    """Options of one source for every partition, each with an intake cap of its own.
+
+    ``options`` come from :func:`source_options`; ``partitions`` gives each subscribed topic's
+    number of partitions. Every source takes at most 100 records per second of ``interval``.
+    """
+    topics = options["subscribe"].split(",")
+    if missing := [topic for topic in topics if partitions.get(topic, 0) < 1]:
+        raise ValueError(f"give the number of partitions of {', '.join(missing)}")
+    common = {name: value for name, value in options.items() if name != "subscribe"}
+    common["maxOffsetsPerTrigger"] = str(intake_cap(DEFAULT_RATE_PER_PARTITION, interval, 1))
+    return [common | {"assign": json.dumps({topic: [i]})} for topic in topics for i in range(partitions[topic])]
+
+
+def read_capped_stream(
+    spark: SparkSession,
+    options: dict[str, str],
+    partitions: dict[str, int],
+    interval: str | int | _dt.timedelta = DEFAULT_INTERVAL,
+) -> DataFrame:
+    """Records of the subscribed topics, of which no partition brings more than its cap to a batch.
+
+    One capped total, as :func:`read_topic_stream` has it, gives a busy partition more than its
+    share. Here each partition is a source of its own, and the stream is their union. A
+    partition that is added to a topic later needs a new query.
+    """
+    streams = [read_topic_stream(spark, own) for own in partition_options(options, partitions, interval)]
+    return reduce(DataFrame.unionAll, streams)
+
+
 def read_topic_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """A streaming DataFrame of records in the message-bus schema."""
     try:

@@ -62,3 +62,27 @@ def test_missing_connector_gives_a_clear_error(spark):
         assert "spark-sql-kafka" in str(err)
     else:
         pytest.skip("the Kafka connector is installed here")
+
+
+def test_every_partition_gets_a_capped_source_of_its_own():
+    shared = kafka.source_options("b:1", ["gate", "toll"], partitions=3)
+    own = kafka.partition_options(shared, {"gate": 2, "toll": 1, "other": 5})
+    assert [opts["assign"] for opts in own] == ['{"gate": [0]}', '{"gate": [1]}', '{"toll": [0]}']
+    for opts in own:
+        assert opts["maxOffsetsPerTrigger"] == "3000" and "subscribe" not in opts
+        assert opts["startingOffsets"] == shared["startingOffsets"]
+    assert kafka.partition_options(shared, {"gate": 1, "toll": 1}, interval=10)[0]["maxOffsetsPerTrigger"] == "1000"
+    with pytest.raises(ValueError, match="toll"):
+        kafka.partition_options(shared, {"gate": 2})
+
+
+def test_the_capped_stream_is_the_union_of_all_partitions(spark, monkeypatch):
+    read = []
+
+    def stand_in(session, options):
+        read.append(options["assign"])
+        return session.createDataFrame([(len(read),)], "n int")
+
+    monkeypatch.setattr(kafka, "read_topic_stream", stand_in)
+    found = kafka.read_capped_stream(spark, kafka.source_options("b:1", "gate"), {"gate": 3})
+    assert sorted(row.n for row in found.collect()) == [1, 2, 3] and len(set(read)) == 3
