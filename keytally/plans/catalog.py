@@ -50,5 +50,6 @@ JOBS: dict[str, Job] = {
     "running_totals": upkeep.running_totals,
     "latest_per_key": upkeep.latest_per_key,
     "archive_topic": upkeep.archive_topic,
+    "sightings_table": upkeep.sightings_table,
     "batch_step_results": live_log.batch_step_results,
 }

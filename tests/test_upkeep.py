@@ -16,6 +16,7 @@ from keytally.plans import stored_log
 from keytally.schema import RECORD_SCHEMA, RECORD_WITH_HEADERS_SCHEMA
 from keytally.sinks.archive import archive_records, read_archive
 from keytally.sinks.newest import read_newest, store_newest
+from keytally.sinks.sightings import load_sightings, read_rejected, read_sightings
 from keytally.sinks.totals import add_counts, read_totals
 from keytally.sources.files import record_file_stream
 from keytally.streaming import jobs
@@ -152,3 +153,30 @@ def test_every_move_back_is_a_rewind_of_its_own(spark):
     log = _records(spark, [(0, offset, 0, None, None) for offset in (1, 2, 2, 3, 7, 9, 10)])
     found = positions.rewound_reads(table, log).select("from_offset", "to_offset", "records").collect()
     assert sorted(map(tuple, found)) == [(2, 8, 3), (6, 10, 2)]
+
+
+def test_sightings_load_once_whatever_is_loaded_when(spark, tmp_path):
+    root = f"{tmp_path}/table"
+    # Made-up lines, some of them malformed.
+    one = ["\ufeff2026-03-02 10:00:00,X,,a,", "captured_at,make", "2026-02-30 10:00:00,X", "2026-03-02 10:00:00,"]
+    listing = [("b", 2, one), ("a", 2, one[:2]), ("c", 3, one), ("early", 1, one), ("empty", 0, [])]
+
+    def load(paths, rows):
+        chosen = [item for item in listing if item[0] in paths]
+        files = spark.createDataFrame([(p, T0 + dt.timedelta(hours=h)) for p, h, _ in chosen], "path string, modified timestamp")
+        lines = [(p, i, line) for p, _, found in chosen for i, line in enumerate(found, 1)]
+        records = [(0, i, 0, None, value) for i, value in rows]
+        load_sightings(root, _records(spark, records), files, spark.createDataFrame(lines, "path string, line_number int, line string"))
+        found = read_sightings(spark, root).collect()
+        assert all(row.day == "2026-03-02" for row in found)
+        return sorted((row.source, row.position, row.name, row.details) for row in found)
+
+    log = [(1, b"2026-03-02 10:00:01,Y"), (1, b"2026-03-02 10:00:01,Y"), (2, None), (3, b"2026-03-02 23:59:59,,z,,w")]
+    first = [("a", 1, "X", ["", "a"]), ("b", 1, "X", ["", "a"]), ("gate-0", 1, "Y", [])]
+    assert load({"a", "b", "c"}, log[:3]) == first
+    assert load({"a", "b", "c"}, log[:3]) == first
+    assert load({"a", "b", "c", "early", "empty"}, log) == [*first, ("gate-0", 3, "", ["z", "", "w"])]
+    reasons = sorted((row.source, row.position, row.reason) for row in read_rejected(spark, root).collect())
+    assert reasons == [
+        ("a", 2, "no_capture_time"), ("b", 2, "no_capture_time"), ("b", 3, "no_capture_time"), ("b", 4, "no_name"), ("gate-0", 2, "no_name"),
+    ]
