@@ -8,6 +8,8 @@ results to them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +20,39 @@ from keytally.llm.pieces import encode_pieces
 from keytally.llm.queries import piece_model
 from keytally.llm.storage import stored
 from keytally.llm.toxicity import fit_toxicity, score_toxicity
+from keytally.operators.joins import join_checked_small
 from keytally.sources.tables import read_table
 
 
+def _rows_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: str, own: tuple[str, ...]) -> DataFrame:
+    """The rows of ``docs`` for which an operator's result meets a condition, unchanged.
+
+    The operator adds columns named ``own``; columns of ``docs`` with these names are kept apart.
+    """
+    apart = {name: f"kept apart {name}" for name in docs.columns if name in own}
+    found = operator(docs.withColumnsRenamed(apart)).where(condition)
+    return found.select(*[F.col(f"`{apart.get(name, name)}`").alias(name) for name in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on all labels, scores below 0.5."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     classifier = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, classifier).where("toxicity < 0.5").select(docs.columns)
+    return _rows_where(docs, lambda rows: score_toxicity(rows, classifier), "toxicity < 0.5", ("toxicity",))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with equal texts; a row that repeats as a whole stays once.
+    """One document of each group with equal texts; rows with equal ids and texts stay once.
 
     A document without ``doc_id`` can't be told from others without one, so it always stays.
     """
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).distinct()
+    found = stored(exact_duplicates(docs).select("doc_id", "kept"))
+    rest = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return rest
+    once = join_checked_small(rest, repeated, on="doc_id", how="left_semi").dropDuplicates(["doc_id", "text"])
+    return join_checked_small(rest, repeated, on="doc_id", how="left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +63,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with less than a twentieth of their words in benchmark passages."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where("n_hit = 0 or 20 * n_hit < n_words").select(docs.columns)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    own = ("n_words", "n_hit", "hit_items", "hit_places")
+    return _rows_where(docs, lambda rows: find_contamination(rows, benchmark), "n_hit = 0 or 20 * n_hit < n_words", own)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
