@@ -16,7 +16,7 @@ from keytally.operators.batch_step import BatchStep, batch_summary
 from keytally.operators.backlog import DEFAULT_BATCH_CAP
 from keytally.sources.files import record_file_stream
 from keytally.sources.tables import TOPIC_RECORDS, read_topic_records, table_path
-from keytally.streaming.backlog import start_capped_steps, store_batches
+from keytally.streaming.backlog import run_steps, start_capped_steps, store_batches
 from keytally.streaming.jobs import start_count_job, start_tail_job
 
 
@@ -65,8 +65,11 @@ def batch_step_results(
 
     A batch takes at most ``batch_cap`` offsets of each partition; None lifts the cap.
     """
-    batches = store_batches(read_topic_records(spark, tables_dir), new_folder(spark, "batches"), batch_cap)
+    log = read_topic_records(spark, tables_dir)
+    batches = store_batches(log, new_folder(spark, "batches"), batch_cap)
     root = new_folder(spark, "steps")
+    if log.isEmpty():  # a stream without batches has no result to take the columns from
+        return run_steps(spark, batches, step, root)
     start_capped_steps(spark, batches, step, f"{root}/checkpoint", f"{root}/results").awaitTermination()
     results = read_batches(spark, f"{root}/results").drop("batch_id")
     return results.select("batch_index", *[c for c in results.columns if c != "batch_index"])
