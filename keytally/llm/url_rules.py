@@ -3,18 +3,24 @@
 A rule is a regular expression over ``host/path``. It is filed under whichever of its literal
 tokens occurs in the fewest URLs. A URL's own tokens fetch the rules filed under them, and
 only those few expressions run. The rules are part of the configuration and travel inside
-the query; all work on URLs is built-in column expressions, row by row, without a shuffle.
+the query as one constant, dealt into buckets by their tokens' checksums, so that a URL costs
+the same however many rules there are. All work on URLs is built-in column expressions, row by
+row, without a shuffle.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keytally.operators.joins import join_checked_small
+
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _NO_TOKEN = r"[^a-z0-9]+"
@@ -42,7 +48,7 @@ def site_rule(verdict: str, site: str) -> UrlRule:
     The longest matching site rule decides.
     """
     host, slash, path = site.partition("/")
-    pattern = rf"^(?:[^/]*\.)?{_quoted(host)}{_quoted(slash + path)}"
+    pattern = rf"^(?:[^/]*\.)?{_quoted(host)}{_quoted(slash + path) or '(?:/|$)'}"
     whole = path[: path.rfind("/") + 1]  # the last part of a path may go on in a URL
     tokens = re.findall("[a-z0-9]+", f"{host}/{whole}".lower())
     return UrlRule(site, verdict, pattern, tuple(tokens), rank=len(site))
@@ -70,6 +76,22 @@ def _tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.split(F.translate(F.concat(host, path), _UPPER, _LOWER), _NO_TOKEN))
 
 
+_ENTRY = "specific: int, rank: int, blocks: int, name: string, pattern: string, token: string"
+
+
+def _constant(value: list, kind: str) -> Column:
+    """A nested value as a single constant, where ``F.lit`` would build an expression of every element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _token_counts(urls: DataFrame, tokens: list[str]) -> dict[str, int]:
+    """In how many of ``urls`` (``host``, ``path``) each of ``tokens`` occurs."""
+    wanted = urls.sparkSession.range(1).select(F.explode(_constant(tokens, "array<string>")).alias("token"))
+    found = urls.select(F.explode(_tokens(F.col("host"), F.col("path"))).alias("token"))
+    counts = join_checked_small(found, wanted, "token").groupBy("token").count().collect()
+    return dict.fromkeys(tokens, 0) | {row["token"]: row["count"] for row in counts}
+
+
 def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``urls`` (``url``); columns of these names are replaced.
 
@@ -86,28 +108,29 @@ def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
             "path": F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1),
         }
     )
-    wanted = sorted({token for rule in rules for token in rule.tokens})
-    counts = dict.fromkeys(wanted, 0)
-    found = urls.select(F.explode(F.array_intersect(_tokens(F.col("host"), F.col("path")), F.lit(wanted))).alias("token"))
-    counts |= {r["token"]: r["count"] for r in found.groupBy("token").count().collect()} if wanted else {}
-    index: dict[str, list[UrlRule]] = {}
-    for rule in rules:
-        index.setdefault(min(rule.tokens, key=lambda token: (counts[token], token)), []).append(rule)
-    if not index:
+    if not rules:
         return urls.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-
-    def entry(rule: UrlRule) -> Column:
-        return F.struct(
-            F.lit(0 if rule.general else 1).alias("specific"),
-            F.lit(rule.rank).alias("rank"),
-            F.lit(int(rule.verdict == BLOCK)).alias("blocks"),
-            F.lit(rule.name).alias("name"),
-            F.lit(rule.pattern).alias("pattern"),
+    counts = _token_counts(urls, sorted({token for rule in rules for token in rule.tokens}))
+    buckets: list[list[dict]] = [[] for _ in range(2 * len(rules))]
+    for rule in rules:
+        token = min(rule.tokens, key=lambda token: (counts[token], token))
+        buckets[zlib.crc32(token.encode()) % len(buckets)].append(
+            {
+                "specific": int(not rule.general),
+                "rank": rule.rank,
+                "blocks": int(rule.verdict == BLOCK),
+                "name": rule.name,
+                "pattern": rule.pattern,
+                "token": token,
+            }
         )
+    index = _constant(buckets, f"array<array<struct<{_ENTRY}>>>")
+
+    def filed_under(token: Column) -> Column:
+        bucket = F.crc32(token.cast("binary")) % len(buckets)
+        return F.filter(F.get(index, bucket.cast("int")), lambda rule: rule["token"] == token)
 
-    filed = F.create_map(*[x for token, own in index.items() for x in (F.lit(token), F.array(*map(entry, own)))])
-    own_tokens = F.array_intersect(_tokens(F.col("host"), F.col("path")), F.lit(sorted(index)))
-    candidates = F.flatten(F.transform(own_tokens, lambda token: F.element_at(filed, token)))
+    candidates = F.flatten(F.transform(_tokens(F.col("host"), F.col("path")), filed_under))
     site = F.concat("host", "path")
     best = F.array_max(F.filter(candidates, lambda rule: F.regexp_like(site, rule["pattern"])))
     return (
