@@ -2,27 +2,30 @@
 
 Texts are compared by their words: runs of letters and digits, A-Z as a-z. Every run of
 thirteen words of a benchmark item is a pattern; an Aho-Corasick automaton over all patterns
-passes over each document once. A benchmark too large for one automaton is cut into parts, and
-each has its own pass. Places are mapped back to the original text.
+passes over each document once. It reads each word as two letters, which keeps it small.
+A benchmark too large for one automaton is cut into parts, and each has its own pass. Places
+are mapped back to the original text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import uuid
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.llm.storage import stored
 
 WINDOW_WORDS = 13
-#: Most characters of benchmark text in one automaton, which takes some 2 KB of memory for each 10.
-BENCHMARK_CHARS = 4_000_000
+#: Characters of benchmark text in one automaton, which takes some 150 bytes for each.
+BENCHMARK_CHARS = 2_000_000
 
 _ADDED = "n_words long, n_hit long, hit_items array<string>, hit_places array<struct<start: long, end: long>>"
 _NAMES = ("n_words", "n_hit", "hit_items", "hit_places")
@@ -37,42 +40,61 @@ _NORMAL = bytes(
 )
 
 
-def _normal(text: str | None) -> tuple[bytes, str]:
-    """The text's bytes with separators blanked out, and its words with one blank around each.
-
-    The second is text of one character a byte, as the automaton takes text.
-    """
+def _normal(text: str | None) -> tuple[bytes, list[bytes]]:
+    """The text's bytes with separators blanked out, and its words."""
     blanked = (text or "").encode("utf-8", "surrogatepass").translate(_NORMAL)
-    words = blanked.split()
-    return blanked, f" {b' '.join(words).decode('latin-1')} " if words else " "
-
+    return blanked, blanked.split()
 
-def _windows(items: list[tuple[str, str]], length: int) -> dict[str, set[str]]:
-    found = defaultdict(set)
-    for item, text in items:
-        words = _normal(text)[1].split()
-        for i in range(max(1, len(words) - length + 1) if words else 0):
-            found[f" {' '.join(words[i : i + length])} "].add(item)
-    return found
 
+def _letters(number: int) -> str:
+    """Two letters for the word with this number; first and second ones differ, so places stay aligned.
 
-def _automaton(windows: dict[str, set[str]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for window, items in windows.items():
-        automaton.add_word(window, (window.count(" ") - 1, tuple(items)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _stretches(automaton: ahocorasick.Automaton, normal: str) -> tuple[np.ndarray, set[str]]:
-    """First word and end of each stretch of words inside patterns, and the items of these patterns."""
-    found = list(automaton.iter(normal)) if len(automaton) else []
-    if not found:
-        return np.zeros((0, 2), np.int64), set()
-    blanks = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
-    ends = np.searchsorted(blanks, [end for end, _ in found])
-    starts = ends - [length for _, (length, _) in found]
-    return _united(np.column_stack([starts, ends]), len(blanks) - 1), {item for _, (_, items) in found for item in items}
+    The automaton tries the letters that may follow one by one, so there must not be one for each word.
+    """
+    return chr(0x101 + number // 0x100) + chr(1 + number % 0x100)
+
+
+class _Patterns:
+    """An automaton over the windows of ``items`` (id and text)."""
+
+    def __init__(self, items: list[tuple[str, str]], length: int) -> None:
+        self.known: dict[bytes, str] = {}
+        self.automaton = ahocorasick.Automaton()
+        for item, text in items:
+            words = [self.known.setdefault(word, _letters(len(self.known))) for word in _normal(text)[1]]
+            own = (min(length, len(words)), {item})  # shared by the item's windows, so never changed
+            for i in range(max(1, len(words) - length + 1) if words else 0):
+                window = "".join(words[i : i + length])
+                held = self.automaton.get(window, None)
+                if held is None:
+                    self.automaton.add_word(window, own)
+                elif len(held[1]) == 1:
+                    self.automaton.add_word(window, (own[0], held[1] | own[1]))
+                else:
+                    held[1].add(item)
+        self.automaton.make_automaton()
+
+    def stretches(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
+        """First word and end of each stretch of ``words`` inside patterns, and the items of these patterns."""
+        text = "".join(map(self.known.get, words, repeat("\0\0")))
+        found = list(self.automaton.iter(text)) if len(self.automaton) else []
+        if not found:
+            return np.zeros((0, 2), np.int64), set()
+        ends = np.array([end for end, _ in found]) // 2 + 1
+        starts = ends - [length for _, (length, _) in found]
+        items = {id(own): own for _, (_, own) in found}
+        return _united(np.column_stack([starts, ends]), len(words)), set().union(*items.values())
+
+
+_built: dict[str, _Patterns] = {}
+
+
+def _patterns(name: str, items: Broadcast, length: int) -> _Patterns:
+    """The automaton called ``name``, built once by each Python worker, which keeps only the last one."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = _Patterns(items.value, length)
+    return _built[name]
 
 
 def _united(stretches: np.ndarray, n_words: int) -> np.ndarray:
@@ -106,7 +128,7 @@ def _with_results(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
 
 def _pieces(text: str, length: int, chars: int) -> Iterator[str]:
     """Cut a text into pieces of about ``chars`` that have the same windows of ``length`` words."""
-    words = [word.decode("utf-8", "surrogatepass") for word in _normal(text)[0].split()]
+    words = [word.decode("utf-8", "surrogatepass") for word in _normal(text)[1]]
     sizes = np.cumsum([0, *(len(word) + 1 for word in words)])
     start, last = 0, len(words) - length
     while start <= max(0, last):
@@ -116,23 +138,18 @@ def _pieces(text: str, length: int, chars: int) -> Iterator[str]:
 
 
 def _parts(items: DataFrame, length: int, chars: int) -> Iterator[list[tuple[str, str]]]:
-    """All items in lists of at most ``chars``, unless a single window is longer."""
+    """All items in lists of about ``chars``, dealt by hash in pieces far smaller than that."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(*(column.to_pylist() for column in batch.columns)):
-                pieces = list(_pieces(text, length, chars))
+                pieces = list(_pieces(text, length, chars // 100))
                 yield pa.RecordBatch.from_arrays([pa.array([item] * len(pieces), pa.string()), pa.array(pieces, pa.string())], ["item_id", "text"])
 
-    pieces = stored(items.mapInArrow(cut, "item_id string, text string").withColumn("piece", F.monotonically_increasing_id()))
-    sizes = pieces.select("piece", F.length("text").alias("size")).toArrow().sort_by("piece")
-    numbers, ends = sizes["piece"].to_numpy(), np.cumsum(sizes["size"].to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(numbers):
-        before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + chars, "right")))
-        yield [tuple(r) for r in pieces.where(F.col("piece").between(int(numbers[start]), int(numbers[end - 1]))).select("item_id", "text").collect()]
-        start = end
+    pieces = stored(items.mapInArrow(cut, "item_id string, text string"))
+    parts = -(-(pieces.agg(F.sum(F.length("text"))).first()[0] or 0) // chars)
+    for part in range(parts):
+        yield [tuple(r) for r in pieces.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()]
 
 
 def _find_in_parts(documents: DataFrame, parts: Iterator[list[tuple[str, str]]], length: int, schema: str) -> DataFrame:
@@ -141,19 +158,19 @@ def _find_in_parts(documents: DataFrame, parts: Iterator[list[tuple[str, str]]],
     documents = stored(documents.withColumn(_ROW, F.monotonically_increasing_id()))
 
     def hits(part: list[tuple[str, str]]) -> DataFrame:
-        windows = context.broadcast(dict(_windows(part, length)))
+        name, items = uuid.uuid4().hex, context.broadcast(part)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = _automaton(windows.value)
+            patterns = _patterns(name, items, length)
             for batch in batches:
-                found = [(row.as_py(), *_stretches(automaton, _normal(text.as_py())[1])) for row, text in zip(*batch.columns)]
-                found = [(row, stretches.ravel().tolist(), list(items)) for row, stretches, items in found if items]
+                found = [(row.as_py(), *patterns.stretches(_normal(text.as_py())[1])) for row, text in zip(*batch.columns)]
+                found = [(row, stretches.ravel().tolist(), list(hit)) for row, stretches, hit in found if hit]
                 kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()))
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*found) if found else [[]] * 3, kinds)]
                 yield pa.RecordBatch.from_arrays(columns, [_ROW, _STRETCHES, _ITEMS])
 
         found = stored(documents.select(_ROW, "text").mapInArrow(scan, f"{_ROW} long, {_STRETCHES} array<long>, {_ITEMS} array<string>"))
-        windows.unpersist()
+        items.unpersist()
         return found
 
     found = reduce(DataFrame.union, map(hits, parts))
@@ -163,8 +180,8 @@ def _find_in_parts(documents: DataFrame, parts: Iterator[list[tuple[str, str]]],
         for batch in batches:
             rows = []
             for text, stretches, items in zip(*(batch.column(x) for x in ("text", _STRETCHES, _ITEMS))):
-                blanked, normal = _normal(text.as_py())
-                n_words = normal.count(" ") - 1
+                blanked, words = _normal(text.as_py())
+                n_words = len(words)
                 stretches = np.array(stretches.as_py() or [], np.int64).reshape(-1, 2)
                 rows.append(_result(blanked, n_words, _united(stretches, n_words), set(items.as_py() or [])))
             yield _with_results(batch.drop_columns([_STRETCHES, _ITEMS]), rows)
@@ -184,7 +201,7 @@ def find_contamination(
     without ``item_id`` are left out.
 
     The automaton goes to every task. A benchmark of more than ``benchmark_chars`` is searched for
-    in parts of at most that size, with a pass over the documents for each.
+    in parts of about that size, with a pass over the documents for each.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where(
         "item_id is not null and text is not null"
@@ -194,15 +211,15 @@ def find_contamination(
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > benchmark_chars:
         return _find_in_parts(documents, _parts(items, window_words, benchmark_chars), window_words, schema)
-    windows = documents.sparkSession.sparkContext.broadcast(dict(_windows([tuple(r) for r in items.collect()], window_words)))
+    name, items = uuid.uuid4().hex, documents.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(windows.value)
+        patterns = _patterns(name, items, window_words)
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                blanked, normal = _normal(text.as_py())
-                rows.append(_result(blanked, normal.count(" ") - 1, *_stretches(automaton, normal)))
+                blanked, words = _normal(text.as_py())
+                rows.append(_result(blanked, len(words), *patterns.stretches(words)))
             yield _with_results(batch, rows)
 
     return documents.mapInArrow(scan, schema)
