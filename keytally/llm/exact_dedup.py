@@ -6,24 +6,46 @@ one name stands for the whole text. Two texts share it only if they are equal: n
 given to the blocks themselves, never to hashes of them.
 
 Only texts that could have a copy, because another one has the same length and checksum,
-need names at all. Every step is a built-in DataFrame operation.
+need names. Equal blocks are folded where they are read, so that a text with very many copies
+is sent only a few times. Every step is a built-in DataFrame operation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.llm.storage import stored
+from keytally.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 
 BLOCK_CHARS = 4096
+_PLACE = ["size", "mark", "block"]
 
 
-def _named(blocks: DataFrame, content: list[str]) -> DataFrame:
-    """Name each block after the least document that holds the same content at the same place."""
-    place = ["size", "mark", "block", *content]
-    names = blocks.groupBy(*place).agg(F.min("key").alias("name"))
-    return blocks.join(names, place).select("key", "size", "mark", "block", "name")
+def _checksum(content: str) -> Column:
+    return F.xxhash64(content)
+
+
+def _named(parts: DataFrame, content: list[str]) -> DataFrame:
+    """Name each part after the least document that holds the same content at the same place."""
+    place = [*_PLACE, *content]
+    names = stored(parts.groupBy(*place).agg(F.min("key").alias("name")))
+    return parts.join(names, place).select("key", *_PLACE, "name")
+
+
+def _named_blocks(blocks: DataFrame) -> DataFrame:
+    """Name blocks of text.
+
+    Names are given to the texts themselves. A block then finds its name by its checksum, or by
+    its text where different texts share that.
+    """
+    blocks = blocks.withColumn("checksum", _checksum("content"))
+    place = [*_PLACE, "checksum"]
+    contents = blocks.groupBy(*place, "content").agg(F.min("key").alias("name"))
+    names = stored(contents.groupBy(*place).agg(F.count("*").alias("contents"), F.min("name").alias("name")))
+    named = blocks.join(names.where("contents = 1"), place).select("key", *_PLACE, "name")
+    clashing = names.where("contents > 1").select(place)
+    return named if clashing.isEmpty() else named.union(_named(blocks.join(clashing, place), ["content"]))
 
 
 def exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -44,26 +66,31 @@ def exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
     ).withColumns({"size": F.length("normal"), "mark": F.xxhash64("normal")})
 
     rows = stored(texts.select("doc_id", "key", "n_chars", "size", "mark", F.sha2("normal", 256).alias("text_sha256")))
-    alike = rows.groupBy("size", "mark").count().where("count > 1").select("size", "mark")
-    blocks = (
-        texts.join(alike.hint("shuffle_hash"), ["size", "mark"])
-        .select("key", "size", "mark", F.posexplode(F.expr(f"regexp_extract_all(normal, '(?s).{{1,{block_chars}}}', 0)")).alias("block", "content"))
+    alike = stored(rows.groupBy("size", "mark").count().where("count > 1").select("size", "mark"))
+    if alike.count() <= DEFAULT_MAX_BROADCAST_ROWS:  # otherwise all texts get names
+        texts = texts.join(F.broadcast(alike), ["size", "mark"])
+    blocks = texts.select(
+        "key", "size", "mark", F.posexplode(F.expr(f"regexp_extract_all(normal, '(?s).{{1,{block_chars}}}', 0)")).alias("block", "content")
     )
     empty = rows.where("size = 0").select("key", "size", "mark", F.lit(0).alias("block"), F.lit(0).cast("long").alias("name"))
-    names = stored(_named(blocks, ["content"]).union(empty).distinct())
-    most = names.agg(F.max("block")).first()[0] or 0
-    while most > 0:
-        pairs = names.groupBy("key", "size", "mark", F.expr("block div 2").cast("int").alias("block")).agg(
+    names = stored(_named_blocks(blocks).union(empty).distinct())
+    longest, width = names.agg(F.max("size")).first()[0] or 0, block_chars
+    finished = names.where(F.col("size") <= width)
+    while longest > width:
+        pairs = names.where(F.col("size") > width).groupBy("key", "size", "mark", F.expr("block div 2").cast("int").alias("block")).agg(
             F.max(F.expr("if(block % 2 = 0, name, null)")).alias("left"),
             F.coalesce(F.max(F.expr("if(block % 2 = 1, name, null)")), F.lit(-1)).alias("right"),
         )
-        names = stored(_named(pairs, ["left", "right"]))
-        most //= 2
+        names, width = stored(_named(pairs, ["left", "right"])), 2 * width
+        finished = finished.union(names.where(F.col("size") <= width))
 
-    named = rows.join(names.select("key", "size", "mark", "name"), ["key", "size", "mark"], "left")
+    named = rows.join(finished.select("key", "size", "mark", "name"), ["key", "size", "mark"], "left")
     identity = ["size", "mark", "name"]
-    groups = named.where("name is not null").groupBy(*identity).agg(
-        F.count("*").alias("group_size"), F.min(F.struct(-F.col("n_chars"), F.col("key"), F.col("doc_id"))).alias("best")
+    # Written first, so that Spark can split the join back at a group with very many copies.
+    groups = stored(
+        named.where("name is not null")
+        .groupBy(*identity)
+        .agg(F.count("*").alias("group_size"), F.min(F.struct((-F.col("n_chars")).alias("shortness"), "key", "doc_id")).alias("best"))
     )
     return named.join(groups, identity, "left").select(
         "doc_id",
