@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is a star around its least node: every node first hangs its larger neighbours
     on the least node it knows, then its smaller ones. The number of rounds grows with the
     logarithm of the graph, the edge table never grows, and each round starts from a written
-    table. A node with very many edges costs one row per task to summarise; the join back to
-    it is one that adaptive execution splits. Null ends are ignored; an empty table gives an
+    table. A node with very many edges costs one row per task to summarise; the summary is written
+    before the join back to it, since adaptive execution splits only joins without an aggregate. Null ends are ignored; an empty table gives an
     empty result.
     """
     edges = stored(
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checksum = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")))
         larger = (
             edges.select(F.col("b").alias("a"), F.col("a").alias("v"))
             .join(least, "a")

@@ -185,18 +185,19 @@ def near_duplicate_groups(
     classes = compared.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"))
 
     # Shingles in one list only can't lead to a partner. Copies list theirs more than once, so
-    # what is left is counted again by class.
+    # what is left is counted again by class. Counts are written before each join back to them,
+    # so that Spark can split it at a shingle that very many texts share.
     listed = texts.where("doc_id is not null").mapInArrow(
         _listed_shingles(shingle_words, similarity), "doc_id long, shingle long"
     )
-    repeated = listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    repeated = stored(listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"))
     found = stored(
         listed.join(repeated, "shingle")
         .join(compared.select("doc_id", "set_key").distinct(), "doc_id")
         .select("set_key", "shingle")
         .distinct()
     )
-    lists = found.groupBy("shingle").agg(F.count("*").alias("lists"), F.min("set_key").alias("centre")).where("lists > 1")
+    lists = stored(found.groupBy("shingle").agg(F.count("*").alias("lists"), F.min("set_key").alias("centre")).where("lists > 1"))
     # A set shares at least ``common`` listed shingles with any partner, so the two also meet
     # in one that is not among the ``common - 1`` most frequent.
     needed = f"(n_shingles * {similarity.numerator} + {similarity.denominator - 1}) div {similarity.denominator}"
