@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,6 +16,7 @@ from keytally.llm.exact_dedup import exact_duplicates
 from keytally.llm.language_model import fit_language_model, score_texts
 from keytally.llm.near_duplicates import near_duplicate_groups
 from keytally.llm.repeated_spans import remove_repeated_spans
+from keytally.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, set_key int, key int"  # the last two clash with names used inside
 
@@ -146,3 +148,17 @@ def test_language_model_scores_use_every_pair(spark, corpus):
                 chance = by_pair * pairs[before, word] / max(1, words[before]) + by_word * words[word] / model.tokens
                 score += math.log10(chance + new / (model.distinct + 1))
             assert row.score == pytest.approx(score, rel=1e-5)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def files():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in found.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = files()
+    table = stored(spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 20
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 1000
