@@ -7,10 +7,12 @@ similarity reaches the threshold, and linked documents form groups.
 2. Two similar sets share many of the shingles that come first in any fixed order, here the
    order of their hashes. Each class lists only those first ones. A class of which too few
    are listed by others has no partner; most documents end here.
-3. Classes that share one of their rarest listed shingles may be similar. They are gathered
-   into neighbourhoods, and each is searched by T-occurrence: the short inverted lists of a
-   document's shingles are merged, candidates found often enough are looked up in the long
-   lists by binary search, and those that reach the required overlap are links.
+3. Classes that share one of their rarest listed shingles may be similar. All that list a
+   shingle meet in the neighbourhood of the least class among them, so that a class is in as
+   many neighbourhoods as its own shingles lead to, however large the table is. Each
+   neighbourhood is searched by T-occurrence: the short inverted lists of a document's
+   shingles are merged, candidates found often enough are looked up in the long lists by
+   binary search, and those that reach the required overlap are links.
 """
 
 from __future__ import annotations
@@ -164,26 +166,11 @@ def _search(similarity: Fraction):
     return run
 
 
-def near_duplicate_groups(
-    documents: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    similarity: Fraction = SIMILARITY,
-    block_shingles: int = BLOCK_SHINGLES,
-) -> DataFrame:
-    """Group ``documents`` (``doc_id``, ``text``; other columns are ignored) by similarity.
+def _neighbourhoods(texts: DataFrame, compared: DataFrame, classes: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
+    """Where to look for partners: two classes that may be similar share at least one ``hood``.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles`` (the size of its set) and
-    ``component_id``, the least ``doc_id`` that links lead to, itself included. Letters A-Z
-    count as a-z. A text of fewer words than a shingle is one shingle as a whole; a null or
-    empty one, or one of white space, has none and links with nothing. Rows that repeat a
-    ``doc_id`` count as one document. A row without ``doc_id`` gets the component of the equal
-    documents, or null.
+    Returns ``doc_id`` (of a class), ``hood`` and ``shingles``, the size of all sets in the hood.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = stored(texts.mapInArrow(_set_keys(shingle_words), "doc_id long, n_shingles long, set_key long"))
-    compared = rows.where("n_shingles > 0 and doc_id is not null")
-    classes = compared.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"))
-
     # Shingles in one list only can't lead to a partner. Copies list theirs more than once, so
     # what is left is counted again by class. Counts are written before each join back to them,
     # so that Spark can split it at a shingle that very many texts share.
@@ -202,26 +189,56 @@ def near_duplicate_groups(
     # in one that is not among the ``common - 1`` most frequent.
     needed = f"(n_shingles * {similarity.numerator} + {similarity.denominator - 1}) div {similarity.denominator}"
     common = F.expr(f"cast(({needed}) div 10 + 1 as int)")
-    meetings = (
+    meetings = stored(
         found.join(lists, "shingle")
         .groupBy("set_key")
         .agg(F.array_sort(F.collect_list(F.struct("lists", "shingle", "centre"))).alias("found"))
         .join(classes, "set_key")
         .where(F.size("found") >= common)
-        .select("set_key", F.explode(F.slice("found", F.lit(1), F.size("found") - common + 1)).alias("found"))
-        .select(F.col("set_key").alias("a"), F.col("found.centre").alias("b"))
+        .select("class_id", "n_shingles", F.explode(F.slice("found", F.lit(1), F.size("found") - common + 1)).alias("found"))
+        .select(F.col("class_id").alias("doc_id"), "n_shingles", F.col("found.centre").alias("hood"))
+        .distinct()
     )
-    neighbourhoods = connected_components(meetings)
+    sizes = stored(meetings.groupBy("hood").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles")).where("sets > 1"))
+    return meetings.join(sizes.drop("sets"), "hood").select("doc_id", "hood", "shingles")
 
-    members = neighbourhoods.join(classes, neighbourhoods.node == F.col("set_key")).select(
-        F.col("class_id").alias("doc_id"), "n_shingles", F.col("component").alias("hood")
+
+def near_duplicate_groups(
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: Fraction = SIMILARITY,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """Group ``documents`` (``doc_id``, ``text``; other columns are ignored) by similarity.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles`` (the size of its set) and
+    ``component_id``, the least ``doc_id`` that links lead to, itself included. Letters A-Z
+    count as a-z. A text of fewer words than a shingle is one shingle as a whole; a null or
+    empty one, or one of white space, has none and links with nothing. Rows that repeat a
+    ``doc_id`` count as one document. A row without ``doc_id`` gets the component of the equal
+    documents, or null.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = stored(texts.mapInArrow(_set_keys(shingle_words), "doc_id long, n_shingles long, set_key long"))
+    compared = rows.where("n_shingles > 0 and doc_id is not null")
+    classes = compared.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"))
+
+    members = (
+        _neighbourhoods(texts, compared, classes, shingle_words, similarity)
+        .withColumn("blocks", F.ceil(2 * F.col("shingles") / block_shingles))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("hood", "blocks", "block")).alias("hoods"))
+    )
+    sets = texts.join(members.hint("shuffle_hash"), "doc_id").select("doc_id", "hoods", "text")
+    sets = (
+        sets.mapInArrow(
+            _full_sets(shingle_words),
+            "doc_id long, hoods array<struct<hood: long, blocks: long, block: long>>, shingles array<long>",
+        )
+        .select("doc_id", "shingles", F.inline("hoods"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("blocks") - 1))))
     )
-    blocks = members.groupBy("hood").agg(F.ceil(2 * F.sum("n_shingles") / block_shingles).alias("blocks"))
-    members = members.join(blocks, "hood").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    sets = texts.join(members.hint("shuffle_hash"), "doc_id").select("doc_id", "hood", "blocks", "block", "text")
-    sets = sets.mapInArrow(
-        _full_sets(shingle_words), "doc_id long, hood long, blocks long, block long, shingles array<long>"
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("blocks") - 1))))
     links = (
         sets.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("hood", "low", "high")

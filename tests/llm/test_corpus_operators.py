@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from keytally.llm import near_duplicates
 from keytally.llm.exact_dedup import exact_duplicates
 from keytally.llm.language_model import fit_language_model, score_texts
 from keytally.llm.near_duplicates import near_duplicate_groups
@@ -150,6 +151,22 @@ def test_language_model_scores_use_every_pair(spark, corpus):
             assert row.score == pytest.approx(score, rel=1e-5)
 
 
+def test_a_chain_of_overlapping_texts_is_not_compared_as_a_whole(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60 * 40 + 100)]
+    texts = [(i, " ".join(words[40 * i : 40 * i + 100])) for i in range(60)]
+    searched = []
+
+    def components(edges):
+        searched.append(edges.count())
+        return connected_components(edges)
+
+    connected_components = near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", components)
+    found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), block_shingles=500).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, i) for i, _ in texts]
+    assert searched[-1] < 6 * len(texts)  # each text meets its neighbours, not all 59 others
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def files():
         found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
