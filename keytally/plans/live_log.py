@@ -6,6 +6,8 @@ checkpoint and output are new folders below the session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,12 @@ def batch_step_results(
     root = new_folder(spark, "steps")
     if log.isEmpty():  # a stream without batches has no result to take the columns from
         return run_steps(spark, batches, step, root)
-    start_capped_steps(spark, batches, step, f"{root}/checkpoint", f"{root}/results").awaitTermination()
-    results = read_batches(spark, f"{root}/results").drop("batch_id")
+    queries = start_capped_steps(spark, batches, step, f"{root}/checkpoint", f"{root}/results")
+    try:
+        for query in queries.values():
+            query.awaitTermination()
+    finally:
+        for query in queries.values():  # after a failure the others would go on
+            query.stop()
+    results = reduce(DataFrame.unionByName, [read_batches(spark, folder).drop("batch_id") for folder in queries])
     return results.select("batch_index", *[c for c in results.columns if c != "batch_index"])

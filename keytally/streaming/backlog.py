@@ -41,18 +41,28 @@ def store_batches(records: DataFrame, folder: str, batch_cap: int | None = DEFAU
 
 def start_capped_steps(
     spark: SparkSession, batches: str, step: BatchStep, checkpoint_location: str, output_folder: str
-) -> StreamingQuery:
-    """Stream stored batches one by one through a caller's step; each result keeps its ``batch_index``."""
+) -> dict[str, StreamingQuery]:
+    """Stream stored batches one by one through a caller's step; each result keeps its ``batch_index``.
+
+    Most of a small batch's time is spent on starting it, so the batches are shared out by their
+    last digit to streams that run side by side. Returns each stream by the folder of its results.
+    """
 
     def indexed(batch: DataFrame) -> DataFrame:
-        index = batch.agg(F.max("batch_index")).scalar()
-        return step(batch.drop("batch_index")).withColumn("batch_index", index)
+        index = batch.select("batch_index").first()[0]
+        return step(batch.drop("batch_index")).withColumn("batch_index", F.lit(index).cast("long"))
 
     schema = RECORD_SCHEMA.__class__([*RECORD_SCHEMA.fields]).add("batch_index", "long")
-    stream = record_file_stream(spark, f"{batches}/batch=*", max_files_per_trigger=1, schema=schema)
-    return start_batch_step_job(
-        stream, indexed, checkpoint_location, output_folder, available_now=True, keep=("batch_index",)
-    )
+    last = spark.read.schema(_BATCH_SCHEMA).parquet(batches).agg(F.max("batch_index")).first()[0] or 0
+    queries = {}
+    for digit in range(min(last, 9) + 1):
+        ends = f"[{digit}_]" if digit == 0 else digit  # records without an offset are in a folder that ends with _
+        stream = record_file_stream(spark, f"{batches}/batch=*{ends}", max_files_per_trigger=1, schema=schema)
+        results = f"{output_folder}/{digit}"
+        queries[results] = start_batch_step_job(
+            stream, indexed, f"{checkpoint_location}/{digit}", results, available_now=True, keep=("batch_index",)
+        )
+    return queries
 
 
 def run_steps(spark: SparkSession, batches: str, step: BatchStep, output_folder: str) -> DataFrame:

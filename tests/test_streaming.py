@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keytally.operators.batch_step import active_cameras
+from keytally.operators.batch_step import active_cameras, batch_summary
+from keytally.plans.live_log import batch_step_results
 from keytally.sinks import folders
 from keytally.sinks import positions as position_table
 from keytally.sinks.versions import versions
@@ -374,3 +376,15 @@ def test_count_job_sets_malformed_records_aside_instead_of_failing(spark, tmp_pa
     assert rows == [(1, "bad", "missing_field"), (2, "t,", "missing_field")]
     with pytest.raises(ValueError):
         jobs.start_count_job(stream, f"{tmp_path}/ckpt2", quarantine_folder=quarantine)
+
+
+def test_backlog_steps_run_side_by_side(spark, tmp_path):
+    _write_records(str(tmp_path / "topic_records.parquet"), 0, ["t,Toyota"] * 5)
+    together = threading.Barrier(2, timeout=60)
+
+    def step(batch):
+        together.wait()  # breaks unless the other batch's step starts meanwhile
+        return batch_summary(batch)
+
+    found = batch_step_results(spark, str(tmp_path), step, batch_cap=3)
+    assert sorted((r.batch_index, r.records) for r in found.collect()) == [(0, 3), (1, 2)]
