@@ -7,65 +7,76 @@ counts from which the predicted word itself is held out, so a word seen once cou
 
 Counts of words and pairs cover the whole training text and stay distributed. What each task
 holds is bounded by shares of the corpus: at most ``n`` words can make up one token in ``n``.
-Rarer words and pairs are looked up in joins.
 
-A pair's part in a score is a gain: how much likelier the pair count makes the word than the
-other two estimates alone. It depends on nothing but the pair, and pairs never seen have none,
-so that a join with the pairs seen in training completes the scores.
+Texts are cut into chunks of about half a million tokens. A chunk names each of its distinct pairs
+and rare words once, split by hash into buckets. A bucket adds up what all chunks have sent and
+answers each with the totals in the order of its names, so that no text, document or name
+travels with a count. With the answers a chunk has all it needs to score its texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.llm.storage import stored
-from keytally.llm.words import Words, hashed_words, mixed
+from keytally.llm.words import Words, hashed_words, mixed, portions
 
 #: A word (a pair) is held by every task if it is at least one token in so many.
 COMMON_WORDS = 1 << 21
 COMMON_PAIRS = 1 << 20
+#: Tokens of a chunk, unless a single text has more.
+CHUNK_TOKENS = 1 << 19
+#: There is a bucket for so many tokens.
+BUCKET_TOKENS = 1 << 20
 _END = np.uint64(0)
-_FLUSH = 1 << 22
 
-
-#: Pairs of two common words are their places, ``context << 32 | word``; others are negative hashes.
+#: Keys of pairs of two common words are their places, ``context << 32 | word``. Other keys are
+#: hashes with the highest bit set; the lowest bit tells pairs from words.
 _HASHED = np.uint64(1 << 63)
-_PAIR = ("pair", "context", "word", "n_context", "n_word")
-_PAIR_FIELDS = ", ".join(f"{name} long" for name in _PAIR)
+_PAIR = np.uint64(1)
+_NO_PAIRS = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+_CHUNK = "learned boolean, doc_id array<long>, n_tokens array<long>, words binary, tokens binary"
+_COUNTS = "chunk long, bucket int, keys binary, n binary"
 #: Bins of pairs by the sizes of context, pair and word, for learning the weights.
 _BINS = (66, 132, 132)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``words`` (ascending hashes) are common; ``pairs`` (ascending) are common ones with their ``gains``.
+    """``words`` (ascending hashes) are common ones, seen ``word_counts`` times.
 
     ``weights[b]`` holds the shares of pair, word and uniform estimate for contexts seen at
     least ``2 ** (b - 1)`` times; bucket 0 is for contexts never seen. ``counts`` has every
-    training word (``word``, ``n``), ``pair_counts`` every pair (``pair``, ``n``, ``n_context``,
-    ``n_word``; the last two are 0 where ``pair`` names places in ``words``).
+    pair and every word that is not common, packed by bucket; ``pair_counts`` has a row for
+    every pair (``pair``, ``n``). ``chunks`` are the texts that the model was fitted with, and
+    ``answers`` what they have looked up in ``buckets`` buckets.
     """
 
     words: np.ndarray
     word_counts: np.ndarray
-    pairs: np.ndarray
-    gains: np.ndarray
     weights: np.ndarray
     tokens: int
     distinct: int
+    common_pairs: int
     counts: DataFrame
-    pair_counts: DataFrame
-    common_words: int
+    chunks: DataFrame
+    answers: DataFrame
+    buckets: int
+
+    @property
+    def pair_counts(self) -> DataFrame:
+        return _rows(self.counts, lambda keys, _: (keys < _HASHED) | (keys & _PAIR > 0)).withColumnRenamed("key", "pair")
 
 
 def _buckets(counts: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(counts, 1)).astype(np.int64) + 1
+    return np.frexp(counts.astype(float))[1]
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -82,75 +93,182 @@ def _places(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(values[place] == wanted, place, -1)
 
 
-def _pairs(hashes: np.ndarray, places: np.ndarray, word_counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's context as a place, its pair, and rows of ``_PAIR`` for pairs with a rare word.
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers without the high bytes that none of them uses; equal bytes stand together and compress well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + b"".join((values >> 8 * i).astype(np.uint8).tobytes() for i in range(width))
 
-    The rows have a count of 0 for a word that is to be looked up. In place of a common word they
-    name the pair, which finds nothing, so that no task of the join gets all pairs of that word.
-    """
-    before = np.concatenate(([end], places[:-1]))  # a text begins where another has ended
-    pairs = before << 32 | places
-    rare = np.flatnonzero((before < 0) | (places < 0))
-    context, word = np.concatenate(([_END], hashes[:-1]))[rare], hashes[rare]
-    pairs[rare] = (mixed(mixed(context) + word) | _HASHED).view(np.int64)
-    own, before_own, places_own = pairs[rare], before[rare], places[rare]
-    counts = np.append(word_counts, 0)
-    return before, pairs, np.stack([
-        own,
-        np.where(before_own < 0, context.view(np.int64), own),
-        np.where(places_own < 0, word.view(np.int64), own),
-        counts[before_own],
-        counts[places_own],
-    ])
-
-
-def _counted(names: tuple[str, ...], keys_of):
-    """Count keys in each task before they are shuffled; ``keys_of`` gives those of some words.
-
-    A key is a column of the array that ``keys_of`` returns, and the first row tells keys apart.
+
+def _unpacked(value: pa.BinaryScalar) -> np.ndarray:
+    data = np.frombuffer(value.as_buffer(), np.uint8)
+    parts = data[1:].reshape(data[0], -1)
+    values = parts[0].astype(np.uint64)
+    for i in range(1, len(parts)):
+        values |= parts[i].astype(np.uint64) << 8 * i
+    return values
+
+
+def _unpacked_keys(value: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(_unpacked(value), dtype=np.uint64)
+
+
+def _chunks(texts: DataFrame, doc_id: Column, learned: Column) -> DataFrame:
+    """Texts in chunks, of which all or none are ``learned``.
+
+    ``words`` are the distinct ones as ascending hashes, and ``tokens`` their places there.
     """
 
-    def batch(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.concatenate(parts, axis=1)
-        _, first, counts = np.unique(keys[0], return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in keys), pa.array(counts)], [*names, "n"])
+    def chunk(learned: bool, ids: list[pa.Array], sizes: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
+        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+        lists = [pa.array([x], pa.list_(pa.int64())) for x in (pa.concat_arrays(ids), np.concatenate(sizes))]
+        packed = [pa.array([_packed(x)], pa.binary()) for x in (np.diff(words, prepend=_END), tokens)]
+        return pa.RecordBatch.from_arrays([pa.array([learned]), *lists, *packed], ["learned", "doc_id", "n_tokens", "words", "tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for texts in batches:
-            for words in hashed_words(texts.column(0), fold_case=True):
-                parts.append(keys_of(words))
-                held += parts[-1].size
-                if held >= _FLUSH:
-                    yield batch(parts)
-                    parts, held = [], 0
-        if parts:
-            yield batch(parts)
-
-    return run
-
-
-def _looked_up(pairs: DataFrame, rare: DataFrame) -> DataFrame:
-    """Fill in ``n_context`` and ``n_word`` where they are 0; words never seen keep that."""
-    for name in ("context", "word"):
-        found = rare.select(F.col("word").alias(name), F.col("n").alias("found"))
-        n = F.when(F.col(f"n_{name}") > 0, F.col(f"n_{name}")).otherwise(F.coalesce("found", F.lit(0)))
-        pairs = pairs.join(found, name, "left").withColumn(f"n_{name}", n).drop(name, "found")
-    return pairs
-
-
-def _pair_sizes(batch: pa.RecordBatch, word_counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pairs with how often they, their contexts and their words occur; ``word_counts`` ends with a 0."""
-    pair, n, n_context, n_word = (batch.column(x).to_numpy() for x in ("pair", "n", "n_context", "n_word"))
-    common = pair >= 0
-    return (
-        pair,
-        n,
-        np.where(common, word_counts[np.where(common, pair >> 32, -1)], n_context),
-        np.where(common, word_counts[np.where(common, pair & 0xFFFFFFFF, -1)], n_word),
+        held = {True: ([], [], []), False: ([], [], [])}
+        sizes = {True: 0, False: 0}
+        for batch in portions(batches):
+            for which in held:
+                part = batch.filter(pc.equal(batch.column(2), which))
+                for own in hashed_words(part.column(1), fold_case=True):
+                    hashes, offsets = _tokens(own)
+                    for values, x in zip(held[which], (part.column(0).slice(own.first_row, len(own)), np.diff(offsets), hashes)):
+                        values.append(x)
+                    sizes[which] += len(hashes)
+                    if sizes[which] >= CHUNK_TOKENS:
+                        yield chunk(which, *held[which])
+                        held[which], sizes[which] = ([], [], []), 0
+        for which in held:
+            if sizes[which]:
+                yield chunk(which, *held[which])
+
+    texts = texts.select(doc_id.cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
+    return stored(texts.mapInArrow(run, _CHUNK).withColumn("chunk", F.monotonically_increasing_id()))
+
+
+def _n_tokens(chunks: DataFrame) -> int:
+    return chunks.agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda x, y: x + y))).first()[0] or 0
+
+
+class _Pairs:
+    """The distinct pairs of a chunk, and the keys under which it looks up pairs and rare words."""
+
+    def __init__(self, words: pa.BinaryScalar, tokens: pa.BinaryScalar, common: np.ndarray, held: np.ndarray) -> None:
+        hashes, self.tokens = _unpacked_keys(words), _unpacked(tokens).view(np.int64)
+        before = np.concatenate(([0], self.tokens[:-1]))  # a text begins where another has ended; the end's hash is least
+        pairs, self.pair_of, self.times = np.unique(before * len(hashes) + self.tokens, return_inverse=True, return_counts=True)
+        self.context, self.word = np.divmod(pairs, len(hashes))
+        self.places = _places(common, hashes)
+        self.rare = np.flatnonzero(self.places < 0)
+        context, word = self.places[self.context], self.places[self.word]
+        hashed = mixed(mixed(hashes[self.context]) + hashes[self.word]) | _HASHED | _PAIR
+        keys = np.where((context < 0) | (word < 0), hashed, (context << 32 | word).view(np.uint64))
+        self.keys = np.concatenate([(hashes[self.rare] | _HASHED) & ~_PAIR, keys])
+        self.held = _places(held, self.keys)
+        self.asked = np.flatnonzero(self.held < 0)
+
+    def counts(self, answers: pa.Table, buckets: int, word_counts: np.ndarray, pair_numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word and each pair of the chunk occur in the training text."""
+        found = np.append(pair_numbers, 0)[self.held]
+        order, _ = _by_bucket(self.keys[self.asked], buckets)
+        answers = answers.sort_by("bucket")["n"]
+        found[self.asked[order]] = np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, answers)])
+        words = np.append(word_counts, 0)[self.places]
+        words[self.rare] = found[: len(self.rare)]
+        return words, found[len(self.rare) :]
+
+
+def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of ``keys`` by bucket and key, and the bucket of each key in that order."""
+    bucket = ((mixed(keys) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((keys, bucket))
+    return order, bucket[order]
+
+
+def _split(chunk: int | None, keys: np.ndarray, n: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_COUNTS``, one for each bucket that has any of ``keys``."""
+    order, bucket = _by_bucket(keys, buckets)
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    starts = np.concatenate(([0], cuts)) if len(keys) else cuts
+    parts = [[_packed(np.diff(x, prepend=_END)) for x in np.split(keys[order], cuts)], [_packed(x) for x in np.split(n[order], cuts)]]
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array([chunk] * len(starts), pa.int64()),
+            pa.array(bucket[starts], pa.int32()),
+            *(pa.array(x[: len(starts)], pa.binary()) for x in parts),
+        ],
+        ["chunk", "bucket", "keys", "n"],
     )
 
 
+def _sent(chunks: DataFrame, held, buckets: int) -> DataFrame:
+    """What each chunk looks up, with how often it adds to the training text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, _, pairs, _ = held.value
+        for batch in batches:
+            for chunk, learned, words, tokens in zip(*batch.columns):
+                own = _Pairs(words, tokens, common, pairs)
+                n = np.concatenate([np.bincount(own.tokens)[own.rare], own.times]) * learned.as_py()
+                yield from _split(chunk.as_py(), own.keys[own.asked], n[own.asked], buckets)
+
+    return chunks.select("chunk", "learned", "words", "tokens").mapInArrow(run, _COUNTS)
+
+
+def _answers(sent: DataFrame, with_totals: bool) -> DataFrame:
+    """Add up the counts of every key; each chunk gets the sums of the keys it has sent, in their order.
+
+    Rows without a chunk are counts that nobody waits for. ``with_totals`` adds such rows with all keys of the training text.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        parts = [_unpacked_keys(x) for x in rows["keys"]]
+        ends, keys = np.cumsum([len(x) for x in parts]), np.concatenate(parts)
+        del parts
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+        totals = np.add.reduceat(np.concatenate([_unpacked(n) for n in rows["n"]])[order], starts)
+        answers = np.empty(len(keys), np.uint64)
+        answers[order] = np.repeat(totals, np.diff(starts, append=len(keys)))
+        keys = keys[starts]
+        found = [(chunk, None, _packed(n)) for chunk, n in zip(rows["chunk"].to_pylist(), np.split(answers, ends[:-1])) if chunk is not None]
+        if with_totals:
+            seen = totals > 0
+            found.append((None, _packed(np.diff(keys[seen], prepend=_END)), _packed(totals[seen])))
+        chunk, keys, n = zip(*found) if found else ((), (), ())
+        bucket = pa.array([rows["bucket"][0].as_py()] * len(found), pa.int32())
+        return pa.table({"chunk": pa.array(chunk, pa.int64()), "bucket": bucket, "keys": pa.array(keys, pa.binary()), "n": pa.array(n, pa.binary())})
+
+    return stored(sent.groupBy("bucket").applyInArrow(run, _COUNTS))
+
+
+def _with_answers(chunks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    answers = answers.select("chunk", "bucket", "n").join(F.broadcast(chunks.select("chunk")), "chunk", "left_semi")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(use, schema)
+
+
+def _rows(counts: DataFrame, kept: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """A row (``key``, ``n``) for each packed count that is ``kept``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, n in zip(batch.column("keys"), batch.column("n")):
+                keys, n = _unpacked_keys(keys), _unpacked(n).view(np.int64)
+                which = kept(keys, n)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[which].view(np.int64)), pa.array(n[which])], ["key", "n"])
+
+    return counts.mapInArrow(run, "key long, n long")
+
+
+def _held(counts: DataFrame, kept: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys of the ``kept`` counts, and these."""
+    found = _rows(counts, kept).toArrow()
+    keys, n = found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], n[order]
+
+
 def _mixture(estimates: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Weights of the columns of ``estimates`` that make events seen ``times`` most likely."""
     weights = np.full(estimates.shape[1], 1 / estimates.shape[1])
@@ -163,156 +281,111 @@ def _mixture(estimates: np.ndarray, times: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _learned_weights(pair_counts: DataFrame, word_counts, tokens: int, distinct: int) -> np.ndarray:
+def _learned_weights(chunks: DataFrame, answers: DataFrame, held, buckets: int, tokens: int, distinct: int) -> np.ndarray:
     """The mixture for each size of context, from all pairs without the token that is predicted."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.append(word_counts.value, 0)
-        sums = np.zeros((3, np.prod(_BINS)))
-        for batch in batches:
-            _, n, n_context, n_word = _pair_sizes(batch, counts)
-            halves = [np.round(2 * np.log2(x)).astype(np.int64) for x in (n, n_word)]
-            bins = np.ravel_multi_index((_buckets(n_context), *halves), _BINS)
-            np.add.at(sums[0], bins, n)
-            np.add.at(sums[1], bins, n * ((n - 1) / np.maximum(n_context - 1, 1)))
-            np.add.at(sums[2], bins, n * ((n_word - 1) / max(1, tokens - 1)))
-        used = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *sums[:, used])], ["bin", "n", "by_pair", "by_word"])
-
-    found = pair_counts.mapInArrow(run, "bin long, n double, by_pair double, by_word double")
-    found = found.groupBy("bin").agg(*(F.sum(x).alias(x) for x in ("n", "by_pair", "by_word"))).toArrow()
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        common, word_counts, pairs, pair_numbers = held.value
+        own = _Pairs(chunk["words"][0], chunk["tokens"][0], common, pairs)
+        words, n = own.counts(answers, buckets, word_counts, pair_numbers)
+        n_context, n_word = words[own.context], words[own.word]
+        halves = [np.round(2 * np.log2(x)).astype(np.int64) for x in (n, n_word)]
+        used, bins = np.unique(np.ravel_multi_index((_buckets(n_context), *halves), _BINS), return_inverse=True)
+        shares = (1, (n - 1) / np.maximum(n_context - 1, 1), (n_word - 1) / max(1, tokens - 1))
+        return pa.table([used, *(np.bincount(bins, own.times * x) for x in shares)], ["bin", "n", "by_pair", "by_word"])
+
+    found = _with_answers(chunks, answers, run, "bin long, n double, by_pair double, by_word double")
+    found = stored(found.groupBy("bin").agg(*(F.sum(x).alias(x) for x in ("n", "by_pair", "by_word")))).toArrow()
     bins, times, by_pair, by_word = (x.to_numpy() for x in found.columns)
     weights = np.zeros((_BINS[0], 3))
     weights[0, 2] = 1
     if len(bins):
-        buckets = np.unravel_index(bins, _BINS)[0]
+        sizes = np.unravel_index(bins, _BINS)[0]
         estimates = np.column_stack([by_pair / times, by_word / times, np.full(len(bins), 1 / (distinct + 1))])
         weights[0, 1:] = _mixture(estimates[:, 1:], times)
-        for bucket in np.unique(buckets):
-            weights[bucket] = _mixture(estimates[buckets == bucket], times[buckets == bucket])
+        for size in np.unique(sizes):
+            weights[size] = _mixture(estimates[sizes == size], times[sizes == size])
     return weights
 
 
-def _gains(sizes: tuple[np.ndarray, ...], weights: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
-    _, n, n_context, n_word = sizes
-    by_pair, by_word, new = weights[_buckets(n_context)].T
-    return np.log10(1 + by_pair * n / n_context / (by_word * n_word / tokens + new / (distinct + 1)))
+def _word_counts(chunks: DataFrame, buckets: int) -> DataFrame:
+    """Packed counts of all words."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, tokens in zip(*batch.columns):
+                yield from _split(None, _unpacked_keys(words), np.bincount(_unpacked(tokens).view(np.int64)), buckets)
 
-def fit_language_model(texts: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS) -> LanguageModel:
-    """Learn from every ``text`` of ``texts``. Null texts count as empty ones: each has just an end."""
-    sc = texts.sparkSession.sparkContext
-    texts = texts.select(F.col("text").cast("string").alias("text"))
-    counts = stored(
-        texts.mapInArrow(_counted(("word",), lambda words: _tokens(words)[0][None]), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    )
-    tokens, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    common = counts.where(F.col("n") * common_words >= tokens).toArrow()
-    words, word_counts = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(words)
-    words, word_counts = words[order], word_counts[order]
-    end = int(_places(words, np.array([_END]))[0])
-    shared, shared_counts = sc.broadcast(words), sc.broadcast(word_counts)
-
-    def held_pairs(own: Words) -> np.ndarray:
-        hashes, _ = _tokens(own)
-        _, pairs, rare = _pairs(hashes, _places(shared.value, hashes), shared_counts.value, end)
-        keys = np.zeros((len(_PAIR), len(pairs)), np.int64)
-        keys[0] = pairs
-        keys[:, pairs < 0] = rare
-        return keys
-
-    found = stored(texts.mapInArrow(_counted(_PAIR, held_pairs), f"{_PAIR_FIELDS}, n long").groupBy(*_PAIR).agg(F.sum("n").alias("n")))
-    rare = stored(_looked_up(found.where("pair < 0"), counts.where(F.col("n") * common_words < tokens)))
-    pair_counts = found.where("pair >= 0").select(rare.columns).union(rare)
-    weights = _learned_weights(pair_counts, shared_counts, tokens, distinct)
-
-    frequent = found.where(F.col("n") * common_pairs >= tokens).where("pair >= 0").select(rare.columns).toArrow().combine_chunks()
-    frequent = pa.RecordBatch.from_arrays([pa.array(x.to_numpy()) for x in frequent.columns], frequent.column_names)
-    sizes = _pair_sizes(frequent, np.append(word_counts, 0))
-    order = np.argsort(sizes[0])
-    gains = _gains(sizes, weights, tokens, distinct)
-    return LanguageModel(words, word_counts, sizes[0][order], gains[order], weights, tokens, distinct, counts, pair_counts, common_words)
-
-
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    return _answers(chunks.select("words", "tokens").mapInArrow(run, _COUNTS), with_totals=True)
+
+
+def fit_language_model(
+    texts: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS, learned: Column | None = None
+) -> LanguageModel:
+    """Learn from every ``text`` of ``texts``. Null texts count as empty ones: each has just an end.
+
+    If only some texts are to be learned from, but all are to be scored, ``learned`` marks the
+    former. The others are then looked up along with the counting, for ``score_texts(None, model)``.
+    """
+    chunks = _chunks(texts, F.lit(None) if learned is None else F.col("doc_id"), F.lit(True) if learned is None else learned)
+    own = chunks.where("learned")
+    buckets = _n_tokens(chunks) // BUCKET_TOKENS + 1
+    all_words = _word_counts(own, buckets)
+    tokens, distinct = (int(x or 0) for x in _rows(all_words, lambda _, n: n > 0).agg(F.sum("n"), F.count("*")).first())
+    words, word_counts = _held(all_words, lambda _, n: n * common_words >= tokens)
+    held = texts.sparkSession.sparkContext.broadcast((words, word_counts, *_NO_PAIRS))
+    answers = _answers(_sent(chunks, held, buckets), with_totals=True)
+    weights = _learned_weights(own, answers, held, buckets, tokens, distinct)
+    counts = answers.where("chunk is null")
+    return LanguageModel(words, word_counts, weights, tokens, distinct, common_pairs, counts, chunks, answers, buckets)
+
+
+def _looked_up(documents: DataFrame, model: LanguageModel):
+    """Chunks of ``documents`` with their answers; pairs that are common in the training text are held, not sent."""
+    tokens, common_pairs = model.tokens, model.common_pairs
+    chunks = _chunks(documents, F.col("doc_id"), F.lit(False))
+    buckets = (tokens + _n_tokens(chunks)) // BUCKET_TOKENS + 1
+    pairs, n = _held(model.counts, lambda keys, n: (keys < _HASHED) & (n * common_pairs >= tokens))
+    held = documents.sparkSession.sparkContext.broadcast((model.words, model.word_counts, pairs, n))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, n in zip(batch.column("keys"), batch.column("n")):
+                yield from _split(None, _unpacked_keys(keys), _unpacked(n), buckets)
+
+    sent = _sent(chunks, held, buckets).union(model.counts.mapInArrow(known, _COUNTS))
+    return chunks, _answers(sent, with_totals=False), held, buckets
+
+
+def score_texts(documents: DataFrame | None, model: LanguageModel) -> DataFrame:
     """Score every whole text of ``documents`` (``doc_id``, ``text``; other columns are ignored).
 
+    Without ``documents``, those are scored that the model was fitted with, ``learned`` or not.
+
     Returns one row per input row: ``doc_id``, ``n_tokens`` (words and the end), ``n_known``
     (those seen in training), ``base_score`` (smoothed word counts alone) and ``score``, both
     log10 probabilities of the text. A null text is an empty one.
     """
     weights, distinct, tokens = model.weights, model.distinct, max(1, model.tokens)
     total = model.tokens + 0.5 * (distinct + 1)
-    held = documents.sparkSession.sparkContext.broadcast((model.words, model.word_counts, model.pairs, model.gains))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, word_counts, pairs, gains = held.value
-        end = int(_places(words, np.array([_END]))[0])
-        buckets = np.append(_buckets(word_counts), 0)  # the last entry is for places of -1
-        counts, gains = np.append(word_counts, 0), np.append(gains, 0.0)
-        for batch in batches:
-            for own in hashed_words(batch.column(1), fold_case=True):
-                hashes, offsets = _tokens(own)
-                places = _places(words, hashes)
-                before, keys, rare = _pairs(hashes, places, word_counts, end)
-                _, by_word, new = weights[buckets[before]].T
-                together = _places(pairs, keys)
-                common = places >= 0
-                chance = by_word * counts[places] / tokens + new / (distinct + 1)
-                logs = np.where(keys >= 0, np.log10(np.maximum(chance, 1e-300)) + gains[together], 0)
-                base = np.where(common, np.log10((counts[places] + 0.5) / total), 0)
-                sums = [pa.array(np.add.reduceat(x, offsets[:-1])) for x in (common.astype(np.int64), base, logs)]
-                lists = []
-                for places_of, values in (
-                    (np.flatnonzero((keys >= 0) & (together < 0)), lambda at: pa.array(keys[at])),
-                    (np.flatnonzero(keys < 0), lambda _: pa.StructArray.from_arrays([pa.array(x) for x in rare], list(_PAIR))),
-                ):
-                    ends = pa.array(np.searchsorted(places_of, offsets).astype(np.int32))
-                    lists.append(pa.ListArray.from_arrays(ends, values(places_of)))
-                ids = batch.column(0).slice(own.first_row, len(own))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.diff(offsets)), *sums, *lists],
-                    ["doc_id", "n_tokens", "common", "common_base", "common_score", "pairs", "rare"],
-                )
-
-    def with_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, word_counts, pairs, _ = held.value
-        word_counts = np.append(word_counts, 0)
-        for batch in batches:
-            sizes = _pair_sizes(batch, word_counts)
-            looked_up = _places(pairs, sizes[0]) < 0
-            gains = _gains(sizes, weights, tokens, distinct).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array(x[looked_up]) for x in (sizes[0], gains)], ["pair", "gain"])
-
-    schema = (
-        "doc_id long, n_tokens long, common long, common_base double, common_score double, "
-        f"pairs array<long>, rare array<struct<{_PAIR_FIELDS}>>"
-    )
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = stored(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
-
-    # Tokens with a rare word in their pair: what is known of them without the pair.
-    rare = rows.select("row", F.explode("rare").alias("r")).select("row", "r.*").withColumn("common", F.col("n_word") > 0)
-    rare = _looked_up(rare, model.counts.where(F.col("n") * model.common_words < model.tokens))
-    bucket = F.when(F.col("n_context") > 0, F.floor(F.log2("n_context")) + 1).otherwise(0).cast("int")
-    by_word, new = (F.get(F.array(*map(F.lit, map(float, weights[:, i]))), bucket) for i in (1, 2))
-    chance = by_word * F.col("n_word") / tokens + new / (distinct + 1)
-    own = F.when(~F.col("common"), F.log10((F.col("n_word") + 0.5) / total))
-    rare_sums = rare.groupBy("row").agg(
-        F.count_if(~F.col("common") & (F.col("n_word") > 0)).alias("known"),
-        F.sum(own).alias("base"),
-        F.sum(F.log10(F.greatest(chance, F.lit(1e-300)))).alias("rare_score"),
-    )
-
-    sought = rows.select("row", F.explode(F.concat("pairs", "rare.pair")).alias("pair"))
-    gains = model.pair_counts.mapInArrow(with_gains, "pair long, gain float")
-    gained = sought.join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("gain"))
-    zero = F.lit(0.0)
-    return rows.drop("pairs", "rare").join(rare_sums, "row", "left").join(gained, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("common_base") + F.coalesce("base", zero)).alias("base_score"),
-        (F.col("common_score") + F.coalesce("rare_score", zero) + F.coalesce("gain", zero)).alias("score"),
-    )
+    if documents is None:
+        held = model.chunks.sparkSession.sparkContext.broadcast((model.words, model.word_counts, *_NO_PAIRS))
+        chunks, answers, buckets = model.chunks, model.answers, model.buckets
+    else:
+        chunks, answers, held, buckets = _looked_up(documents, model)
+
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        common, word_counts, pairs, pair_numbers = held.value
+        own = _Pairs(chunk["words"][0], chunk["tokens"][0], common, pairs)
+        words, n = own.counts(answers, buckets, word_counts, pair_numbers)
+        n_context = words[own.context]
+        by_pair, by_word, new = weights[_buckets(n_context)].T
+        chance = by_pair * n / np.maximum(n_context, 1) + by_word * words[own.word] / tokens + new / (distinct + 1)
+        logs = np.log10(np.maximum(chance, 1e-300))[own.pair_of]
+        base = np.log10((words + 0.5) / total)[own.tokens]
+        n_tokens = chunk["n_tokens"][0].values
+        starts = np.cumsum(n_tokens.to_numpy()) - n_tokens.to_numpy()
+        sums = [np.add.reduceat(x, starts) for x in ((words > 0).astype(np.int64)[own.tokens], base, logs)]
+        return pa.table([chunk["doc_id"][0].values, n_tokens, *sums], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return _with_answers(chunks, answers, run, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -110,8 +110,8 @@ def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document; one fold in five is held out of training."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = fit_language_model(documents.where(fold(5) != 1))
-    return score_texts(documents, model).select(
+    model = fit_language_model(documents, learned=fold(5) != 1)
+    return score_texts(None, model).select(
         "doc_id",
         (fold(5) == 1).alias("held_out"),
         "n_tokens",

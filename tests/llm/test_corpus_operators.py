@@ -8,11 +8,13 @@ import random
 import re
 import time
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from keytally.llm import near_duplicates
+from keytally.llm import language_model, near_duplicates
 from keytally.llm.exact_dedup import exact_duplicates
 from keytally.llm.language_model import fit_language_model, score_texts
 from keytally.llm.near_duplicates import near_duplicate_groups
@@ -49,6 +51,11 @@ def corpus() -> list[tuple[int, str | None]]:
     return list(zip(order, texts))
 
 
+def _pairs_of(text: str | None) -> list[tuple[str | None, str | None]]:
+    words = [None, *_words((text or "").lower()), None]
+    return list(zip(words, words[1:]))
+
+
 def _table(spark, corpus):
     return spark.createDataFrame([(i, text, 0, 0) for i, text in corpus], SCHEMA)
 
@@ -151,6 +158,26 @@ def test_language_model_scores_use_every_pair(spark, corpus):
             assert row.score == pytest.approx(score, rel=1e-5)
 
 
+def test_language_model_looks_up_texts_while_it_counts(spark, corpus, monkeypatch):
+    """Texts scored along with the fit get the same scores, and a pair is sent once by a chunk, not by each text."""
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 1000)
+    sent, send = [], language_model._sent
+    monkeypatch.setattr(language_model, "_sent", lambda *what: sent.append(send(*what)) or sent[-1])
+    table = _table(spark, [(i, text) for i, text in corpus for _ in range(2)]).coalesce(1)
+    model = fit_language_model(table, learned=F.col("doc_id") % 3 > 0)
+    together = sorted(score_texts(None, model).collect())
+    assert len(sent) == 1
+    kinds = [{p for i, text in corpus if (i % 3 > 0) == learned for p in _pairs_of(text)} for learned in (True, False)]
+    assert replace(model, counts=sent[0]).pair_counts.count() == sum(map(len, kinds))
+    counts = Counter(p for i, text in corpus if i % 3 > 0 for p in _pairs_of(text) * 2)
+    assert sorted(row.n for row in model.pair_counts.collect()) == sorted(counts.values())
+    apart = sorted(score_texts(table, fit_language_model(table.where("doc_id % 3 > 0"))).collect())
+    assert len(together) == len(apart) == 2 * len(corpus)
+    for one, other in zip(together, apart):
+        assert one[:3] == other[:3]
+        assert one[3:] == pytest.approx(other[3:])
+
+
 def test_a_chain_of_overlapping_texts_is_not_compared_as_a_whole(spark, monkeypatch):
     words = [f"w{i}" for i in range(60 * 40 + 100)]
     texts = [(i, " ".join(words[40 * i : 40 * i + 100])) for i in range(60)]
